@@ -1,0 +1,226 @@
+"""Spreadsheet workbooks (.xlsx): reports out, hand-edited listing tables back in.
+
+Spark has no Excel source, and no Excel library is assumed.  An ``.xlsx``
+file is a zip of XML parts, so reading and writing plain cell values needs
+only ``zipfile`` and ``xml.etree``: enough for tables of text and numbers
+(no styles or formulas).  Reading runs per file inside ``mapInArrow`` over a
+``binaryFile`` scan; writing runs per workbook inside ``applyInPandas``.
+"""
+
+from __future__ import annotations
+
+import io
+import math
+import re
+import zipfile
+from xml.etree import ElementTree as ET
+from xml.sax.saxutils import escape
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_RNS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_RNS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+EXCEL_MAX_ROWS = 1_048_576
+_INVALID_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
+
+
+def _col_letter(i: int) -> str:
+    s = ""
+    i += 1
+    while i:
+        i, r = divmod(i - 1, 26)
+        s = chr(65 + r) + s
+    return s
+
+
+def _cell(ref: str, v) -> str:
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return ""
+    if isinstance(v, bool):
+        return f'<c r="{ref}" t="b"><v>{int(v)}</v></c>'
+    if isinstance(v, (int, float)) and math.isfinite(v):
+        return f'<c r="{ref}"><v>{v!r}</v></c>'
+    text = escape(_INVALID_XML.sub("", str(v)))
+    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+
+
+def _sheet_xml(columns, rows) -> str:
+    out = ['<?xml version="1.0" encoding="UTF-8" standalone="yes"?>',
+           f'<worksheet xmlns="{_NS[1:-1]}"><sheetData>']
+    for r, values in enumerate([list(columns)] + [list(x) for x in rows], start=1):
+        cells = "".join(_cell(f"{_col_letter(c)}{r}", v) for c, v in enumerate(values))
+        out.append(f'<row r="{r}">{cells}</row>')
+    out.append("</sheetData></worksheet>")
+    return "".join(out)
+
+
+def workbook_bytes(sheets: list[tuple[str, list[str], list]]) -> bytes:
+    """Build an .xlsx file from ``[(sheet name, header, rows), ...]``."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        overrides = "".join(
+            f'<Override PartName="/xl/worksheets/sheet{i}.xml" '
+            'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
+            for i in range(1, len(sheets) + 1)
+        )
+        z.writestr("[Content_Types].xml", (
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+            '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+            '<Default Extension="xml" ContentType="application/xml"/>'
+            '<Override PartName="/xl/workbook.xml" '
+            'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
+            f"{overrides}</Types>"))
+        z.writestr("_rels/.rels", (
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            f'<Relationships xmlns="{_PKG_RNS[1:-1]}">'
+            '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument" '
+            'Target="xl/workbook.xml"/></Relationships>'))
+        sheet_tags, rels = [], []
+        for i, (name, _, _) in enumerate(sheets, start=1):
+            safe = escape(re.sub(r"[\\/*?:\[\]]", "_", str(name))[:31] or f"Sheet{i}")
+            sheet_tags.append(f'<sheet name="{safe}" sheetId="{i}" r:id="rId{i}"/>')
+            rels.append(f'<Relationship Id="rId{i}" '
+                        'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
+                        f'Target="worksheets/sheet{i}.xml"/>')
+        z.writestr("xl/workbook.xml", (
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            f'<workbook xmlns="{_NS[1:-1]}" xmlns:r="{_RNS[1:-1]}"><sheets>{"".join(sheet_tags)}</sheets></workbook>'))
+        z.writestr("xl/_rels/workbook.xml.rels", (
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            f'<Relationships xmlns="{_PKG_RNS[1:-1]}">{"".join(rels)}</Relationships>'))
+        for i, (_, header, rows) in enumerate(sheets, start=1):
+            z.writestr(f"xl/worksheets/sheet{i}.xml", _sheet_xml(header, rows))
+    return buf.getvalue()
+
+
+def _ref_col(ref: str) -> int:
+    n = 0
+    for ch in ref:
+        if not ch.isalpha():
+            break
+        n = n * 26 + (ord(ch.upper()) - 64)
+    return n - 1
+
+
+def read_sheet(data: bytes, sheet: str | None = None) -> tuple[list[str], list[list[str | None]]]:
+    """Header and rows (cell values as text) of one sheet: the first, or the named one."""
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{_NS}si"):
+                shared.append("".join(t.text or "" for t in si.iter(f"{_NS}t")))
+        wb = ET.fromstring(z.read("xl/workbook.xml"))
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_PKG_RNS}Relationship")}
+        chosen = None
+        for s in wb.iter(f"{_NS}sheet"):
+            if sheet is None or s.get("name") == sheet:
+                chosen = targets[s.get(f"{_RNS}id")]
+                break
+        if chosen is None:
+            raise KeyError(f"sheet {sheet!r} not found")
+        part = chosen.lstrip("/")
+        part = part if part.startswith("xl/") else "xl/" + part
+        rows = []
+        for row in ET.fromstring(z.read(part)).iter(f"{_NS}row"):
+            values: dict[int, str | None] = {}
+            for i, c in enumerate(row.iter(f"{_NS}c")):
+                col = _ref_col(c.get("r")) if c.get("r") else i
+                t = c.get("t")
+                if t == "inlineStr":
+                    v = "".join(x.text or "" for x in c.iter(f"{_NS}t"))
+                else:
+                    node = c.find(f"{_NS}v")
+                    v = node.text if node is not None else None
+                    if t == "s" and v is not None:
+                        v = shared[int(v)]
+                values[col] = v
+            width = max(values) + 1 if values else 0
+            rows.append([values.get(i) for i in range(width)])
+    if not rows:
+        return [], []
+    header = [str(h) if h is not None else f"column_{i}" for i, h in enumerate(rows[0])]
+    body = [r + [None] * (len(header) - len(r)) for r in rows[1:]]
+    return header, [r[: len(header)] for r in body]
+
+
+def workbook_scan(spark: SparkSession, path: str, schema: T.StructType, sheet: str | None = None,
+                  glob: str = "*.xlsx") -> DataFrame:
+    """Read a folder of workbooks as one table with the given schema.
+
+    Columns are matched by header name (missing ones are NULL); text cells are
+    cast to the schema's types with ``try_cast``.  Adds ``source_file``.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option(
+        "recursiveFileLookup", "true").load(path)
+    names = [f.name for f in schema.fields]
+    raw_schema = T.StructType([T.StructField("source_file", T.StringType())]
+                              + [T.StructField(n, T.StringType()) for n in names])
+
+    def run(batches):
+        for b in batches:
+            out = {n: [] for n in ["source_file"] + names}
+            for p, content in zip(b.column("path").to_pylist(), b.column("content").to_pylist()):
+                header, rows = read_sheet(content, sheet)
+                idx = {h: i for i, h in enumerate(header)}
+                for r in rows:
+                    out["source_file"].append(p)
+                    for n in names:
+                        i = idx.get(n)
+                        out[n].append(r[i] if i is not None and i < len(r) else None)
+            yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.string()) for k, v in out.items()})
+
+    raw = files.select("path", "content").mapInArrow(run, raw_schema)
+    return raw.select("source_file", *[
+        (F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
+
+
+def report_workbooks(detail: DataFrame, stats: DataFrame, by: list[str], max_rows: int = 1_000_000) -> DataFrame:
+    """One workbook per group of ``by`` (for example round and city) and part.
+
+    The ``data`` sheet holds the group's detail rows; part 0 also carries one
+    sheet per dimension of ``stats`` (columns: *by, dimension, ...).  Groups
+    larger than ``max_rows`` are split into parts by a hash of all columns,
+    so no workbook passes Excel's row limit and no task holds an unbounded
+    group.  Columns: *by, part, file_name, content.
+    """
+    max_rows = min(max_rows, EXCEL_MAX_ROWS - 1)
+    sizes = detail.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    parts = F.ceil(F.col("_n") / F.lit(max_rows)).cast("int")
+    d = detail.join(sizes, by, "left").withColumn(
+        "part", F.pmod(F.xxhash64(*detail.columns), parts).cast("int")).drop("_n")
+    d = d.withColumn("_kind", F.lit("data")).withColumn("_payload", F.to_json(F.struct(*detail.columns)))
+    s = stats.withColumn("part", F.lit(0)).withColumn("_kind", F.col("dimension")).withColumn(
+        "_payload", F.to_json(F.struct(*[c for c in stats.columns if c not in by])))
+    both = d.select(*by, "part", "_kind", "_payload").unionByName(s.select(*by, "part", "_kind", "_payload"))
+    detail_cols = detail.columns
+    stat_cols = [c for c in stats.columns if c not in by]
+    key_types = {f.name: f.dataType for f in detail.schema.fields if f.name in by}
+    out_schema = T.StructType([T.StructField(b, key_types[b]) for b in by] + [
+        T.StructField("part", T.IntegerType()), T.StructField("file_name", T.StringType()),
+        T.StructField("content", T.BinaryType())])
+
+    def build(pdf: pd.DataFrame) -> pd.DataFrame:
+        import json
+
+        keys = {b: pdf[b].iloc[0] for b in by}
+        part = int(pdf["part"].iloc[0])
+        sheets = []
+        data = pdf[pdf["_kind"] == "data"]["_payload"].map(json.loads)
+        sheets.append(("data", detail_cols, [[r.get(c) for c in detail_cols] for r in data]))
+        for dim, grp in pdf[pdf["_kind"] != "data"].groupby("_kind", sort=True):
+            recs = [json.loads(x) for x in grp["_payload"]]
+            sheets.append((str(dim), stat_cols, [[r.get(c) for c in stat_cols] for r in recs]))
+        name = "_".join(str(keys[b]) for b in by) + (f"_part{part}" if part else "") + ".xlsx"
+        row = dict(keys, part=part, file_name=name, content=workbook_bytes(sheets))
+        return pd.DataFrame([row])
+
+    return both.groupBy(*by, "part").applyInPandas(build, out_schema)
