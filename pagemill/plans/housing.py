@@ -196,3 +196,23 @@ def listing_upsert(spark: SparkSession, root: str) -> DataFrame:
     merged = tb.keyed_upsert(base, updates, "url")
     return merged.select("url", "city", "district", "area", "progress", "total_price", "usable_area",
                          "built_area", "community", "usable_unit_price")
+
+
+def report_workbooks(spark: SparkSession, root: str, max_rows: int = 1_000_000) -> DataFrame:
+    """Sale detail rows and per-dimension means as one workbook per round and city (and part)."""
+    from pagemill.sources.workbook import report_workbooks as build
+
+    h = sale_harvest_full(spark, root).filter(F.col("progress") == 1)
+    detail = h.select(*hs.SALE_HARVEST_COLUMNS)
+    stats = an.mean_by_dimensions(
+        h, SALE_DIMENSIONS, {"mean_built_unit_price": "built_unit_price",
+                             "mean_usable_unit_price": "usable_unit_price"},
+        by=["crawl_date", "city"], count_name="listings", empty_is_null=True,
+    )
+    return build(detail, stats, ["crawl_date", "city"], max_rows)
+
+
+def report_export(spark: SparkSession, root: str) -> DataFrame:
+    """Workbook per crawl round and city: file name, sheet-row counts and size in bytes."""
+    wb = report_workbooks(spark, root)
+    return wb.select("crawl_date", "city", "part", "file_name", F.length("content").alias("bytes"))
