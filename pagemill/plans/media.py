@@ -53,3 +53,23 @@ def resize_images(spark: SparkSession, root: str, transcoder=md.signature_check)
     return md.resize_images(planned, transcoder).select(
         "file_id", "destination", "target_width", "target_height", "ok", "error", "output_length"
     )
+
+
+# Reference SQL (DuckDB dialect) stating the same results as the jobs above.
+ASSET_SCAN_SQL = """
+SELECT file_id,
+       string_split(path, '/')[-2] AS folder_from_path,
+       file_name,
+       CASE WHEN contains(file_name, '.') THEN lower(string_split(file_name, '.')[-1]) END AS extension,
+       coalesce(CASE WHEN contains(file_name, '.') THEN lower(string_split(file_name, '.')[-1]) END
+                IN ('jpg', 'jpeg', 'png', 'webp'), false)
+         AND width IS NOT NULL AND height IS NOT NULL AS is_image,
+       length
+FROM image_files
+"""
+
+ASSET_SEQUENCE_SQL = """
+SELECT file_id, folder, file_name,
+       (row_number() OVER (PARTITION BY folder ORDER BY file_name::BLOB, file_id) - 1)::INTEGER AS seq
+FROM image_files
+"""

@@ -92,3 +92,16 @@ def html_export(spark: SparkSession, root: str) -> DataFrame:
 
     docs = render_articles(spark, root).unionByName(render_digest(spark, root))
     return docs.select("doc", "page", html_file_name(F.col("doc"), F.col("page")).alias("file_name"), "entries", "html")
+
+
+# Reference SQL (DuckDB dialect) stating the same result as ``ranked_lists``.
+RANKED_LISTS_SQL = """
+WITH latest AS (
+    SELECT list_name, title_url, sort_key,
+           row_number() OVER (PARTITION BY list_name, title_url ORDER BY edited_at DESC, entry_id DESC) AS rn
+    FROM curated_lists WHERE contains(list_name, 'A_')
+)
+SELECT list_name, title_url, sort_key,
+       (row_number() OVER (PARTITION BY list_name ORDER BY sort_key, title_url))::INTEGER AS rank
+FROM latest WHERE rn = 1 AND sort_key IS NOT NULL
+"""

@@ -38,3 +38,24 @@ def incremental_sale_enrich(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _paths(spark, "sale-enrich")
     jobs.start_sale_enrich(spark, root, out, ckpt).awaitTermination()
     return jobs.read_sale_enrich(spark, out)
+
+
+# Reference SQL (DuckDB dialect): the final results the streams must reach.
+STREAM_CRAWL_HEALTH_SQL = """
+SELECT crawl_date, page_kind,
+       count(DISTINCT fetch_id) AS attempts,
+       count(DISTINCT fetch_id) FILTER (WHERE ok AND html IS NOT NULL) AS usable,
+       count(DISTINCT fetch_id) FILTER (WHERE http_status IN (403, 503)) AS blocked
+FROM fetch_log GROUP BY crawl_date, page_kind
+"""
+
+STREAM_PAGE_SNAPSHOTS_SQL = """
+WITH keys AS (SELECT DISTINCT url, crawl_date FROM fetch_log),
+chosen AS (
+    SELECT url, crawl_date, fetch_id, attempt,
+           row_number() OVER (PARTITION BY url, crawl_date ORDER BY attempt, fetch_id) AS rn
+    FROM fetch_log WHERE ok AND html IS NOT NULL AND attempt BETWEEN 1 AND 10
+)
+SELECT k.url, k.crawl_date, c.fetch_id AS chosen_fetch_id, c.attempt, c.fetch_id IS NULL AS pending
+FROM keys k LEFT JOIN chosen c ON k.url = c.url AND k.crawl_date = c.crawl_date AND c.rn = 1
+"""

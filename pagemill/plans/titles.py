@@ -176,3 +176,49 @@ def title_catalogue(spark: SparkSession, root: str) -> DataFrame:
         "url", "title_id", "cn_name", "en_name", "genre", "genre_en", "year", "season", "ep", "rating",
         "actors", "actors_en", *PROVIDER_COLUMNS.values(), "cn_wikipedia", "imdb_link",
     )
+
+
+def title_crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per title, which stages have data: search page, matched sites, providers, images, lists."""
+    from pagemill.operators import media as md
+    from pagemill.operators import publish as pb
+
+    t = parsed_titles(spark, root)
+    ids = t.select("url", "title_id")
+    search = latest_snapshots(fetch_log(spark, root, ["search"])).select(
+        tx.query_param("url", "t").try_cast("bigint").alias("title_id")).distinct().withColumn("has_search", F.lit(True))
+    sites = search_link_matches(spark, root).groupBy("title_id").agg(F.count(F.lit(1)).alias("matched_sites"))
+    prov = tt.provider_links(t.select("url", "buttons"), redirect_resolution(spark, root)).join(
+        read_table(spark, root, "redirect_log").filter(F.col("final_url").isNotNull())
+        .select(F.col("url").alias("href")).distinct().withColumn("_resolved", F.lit(1)), "href", "left",
+    ).groupBy("url").agg(F.count(F.lit(1)).alias("providers"), F.count("_resolved").alias("resolved"))
+    readings = read_table(spark, root, "readings")
+    slugs = md.romanize(t.select("url", tx.safe_name("cn_name").alias("safe_name")), readings, "safe_name")
+    manifest = md.image_manifest(read_table(spark, root, "image_files"), readings)
+    images = md.asset_matching(slugs.select("url", "slug"), manifest.select("slug", "file_id", "destination"), "") \
+        .groupBy("url").agg(F.count(F.lit(1)).alias("images"))
+    lists = pb.ranked_lists(read_table(spark, root, "curated_lists")).groupBy(F.col("title_url").alias("url")).agg(
+        F.count(F.lit(1)).alias("lists"))
+    out = (ids.join(search, "title_id", "left").join(sites, "title_id", "left").join(prov, "url", "left")
+           .join(images, "url", "left").join(lists, "url", "left"))
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "url", F.coalesce("has_search", F.lit(False)).alias("has_search"),
+        F.coalesce("matched_sites", zero).alias("matched_sites"), F.coalesce("providers", zero).alias("providers"),
+        F.coalesce("resolved", zero).alias("resolved"), F.coalesce("images", zero).alias("images"),
+        F.coalesce("lists", zero).alias("lists"),
+    )
+
+
+# Reference SQL (DuckDB dialect) stating the same result as ``redirect_resolution``.
+REDIRECT_RESOLUTION_SQL = """
+WITH ranked AS (
+    SELECT url, final_url,
+           row_number() OVER (PARTITION BY url ORDER BY resolved_at DESC, redirect_id DESC) AS rn
+    FROM redirect_log WHERE final_url IS NOT NULL
+), counts AS (
+    SELECT url, count(*) AS records FROM redirect_log GROUP BY url
+)
+SELECT c.url, r.final_url, c.records
+FROM counts c LEFT JOIN ranked r ON c.url = r.url AND r.rn = 1
+"""
