@@ -101,12 +101,54 @@ class Element:
 
 
 class Document(Element):
-    """Root of a parsed page."""
+    """Root of a parsed page.
 
-    __slots__ = ()
+    Selections from the root use per-page indexes (by tag, class and id) built
+    on first use, so each selector only tests the elements that can match its
+    last step instead of walking the whole tree.
+    """
+
+    __slots__ = ("_order", "_by_tag", "_by_class", "_by_id", "_attr_owners")
 
     def __init__(self):
         super().__init__("#document", {}, None)
+        self._order = None
+
+    def _index(self):
+        order, by_tag, by_class, by_id, owners = [], {}, {}, {}, {}
+        stack = list(reversed(self.elements()))
+        while stack:
+            el = stack.pop()
+            order.append(el)
+            by_tag.setdefault(el.tag, []).append(el)
+            for c in el.classes:
+                by_class.setdefault(c, []).append(el)
+            ident = el.attrs.get("id")
+            if ident is not None:
+                by_id.setdefault(ident, []).append(el)
+            for a in el.attrs:
+                owners.setdefault(a, []).append(el)
+            stack.extend(reversed(el.elements()))
+        self._order, self._by_tag, self._by_class, self._by_id, self._attr_owners = (
+            order, by_tag, by_class, by_id, owners)
+
+    def select(self, selector: str):
+        if self._order is None:
+            self._index()
+        steps = parse_selector(selector)
+        _, tag, ident, classes, attrs = steps[-1]
+        if ident is not None:
+            cands = self._by_id.get(ident, ())
+        elif classes:
+            cands = min((self._by_class.get(c, ()) for c in classes), key=len)
+        elif tag is not None:
+            cands = self._by_tag.get(tag, ())
+        elif attrs:
+            cands = self._attr_owners.get(attrs[0][0], ())
+        else:
+            cands = self._order
+        last = len(steps) - 1
+        return [el for el in cands if _matches(el, steps, last, self)]
 
 
 def parse(markup: str | None) -> Document:

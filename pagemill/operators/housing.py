@@ -223,25 +223,12 @@ def _pairs(keys: Column, values: Column) -> Column:
     )
 
 
-def _last_key_wins(entries: Column) -> Column:
-    """Keep only the last entry of each key (map keys must be unique)."""
-    return F.filter(
-        entries,
-        lambda x, i: ~F.exists(
-            F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(1))),
-            lambda y: y["k"] == x["k"],
-        )
-        | (i + 1 == F.size(entries)),
-    )
-
-
-def attribute_map(base_spans, base_items, tx_spans) -> Column:
-    """Label → value map from the base list and the alternating transaction spans.
+def attribute_entries(base_spans, base_items, tx_spans) -> Column:
+    """Label/value pairs in page order: the base list, then the transaction spans.
 
     Base labels pair with list items by position (the value is the item text
     without the label); transaction spans alternate label, value, dropping an
-    unpaired last label.  Transaction pairs override base pairs; within a list
-    the later pair wins.
+    unpaired last label.
     """
     base = F.transform(
         _pairs(base_spans, base_items),
@@ -250,8 +237,30 @@ def attribute_map(base_spans, base_items, tx_spans) -> Column:
     labels = F.filter(tx_spans, lambda x, i: i % 2 == 0)
     values = F.filter(tx_spans, lambda x, i: i % 2 == 1)
     trans = F.transform(_pairs(labels, values), lambda p: F.struct(p["k"].alias("k"), p["v"].alias("v")))
-    entries = F.filter(F.concat(base, trans), lambda e: e["k"].isNotNull())
-    return F.map_from_entries(_last_key_wins(entries))
+    return F.filter(F.concat(base, trans), lambda e: e["k"].isNotNull())
+
+
+def last_key_map(entries: Column) -> Column:
+    """Map of (k, v) entries in which a later entry wins over an earlier one with the same key.
+
+    Pass a plain column reference: the array is read twice.
+    """
+    rev = F.reverse(entries)
+    keys = F.transform(rev, lambda e: e["k"])
+    return F.map_from_entries(F.filter(rev, lambda x, i: F.array_position(keys, x["k"]) == i + 1))
+
+
+def with_attribute_map(df: DataFrame, name: str = "attrs") -> DataFrame:
+    """Add the label → value map of a parsed sale page.
+
+    Transaction pairs override base pairs with the same label; within a list
+    the later pair wins.  The pairs are materialised in their own projection
+    so the map expression reads them once.
+    """
+    staged = df.withColumn(
+        "_entries", attribute_entries(F.col("base_spans"), F.col("base_items"), F.col("tx_spans"))
+    )
+    return staged.withColumn(name, last_key_map(F.col("_entries"))).drop("_entries")
 
 
 def sum_extracted(cells: Column) -> Column:
@@ -278,21 +287,13 @@ def nearest_station_cols(missing: float = 99999.0) -> dict[str, Column]:
     }
 
 
-def sale_attribute_cols() -> dict[str, Column]:
-    attrs = attribute_map(F.col("base_spans"), F.col("base_items"), F.col("tx_spans"))
-    out = {"attrs": attrs}
-    return out
-
-
 def sale_records(fields: DataFrame, missing_distance: float = 99999.0) -> DataFrame:
     """Typed sale record per parsed page (see ``sale_page_fields``).
 
     ``as_of`` is the crawl date.  Defaults follow the listing spreadsheet:
     price 0, usable area 0, build year 0, counts 0, days listed 1.
     """
-    with_attrs = fields.withColumn(
-        "attrs", attribute_map(F.col("base_spans"), F.col("base_items"), F.col("tx_spans"))
-    )
+    with_attrs = with_attribute_map(fields)
     a = F.col("attrs")
     total_price = F.coalesce(
         tx.strip_text(tx.ascii_digits(_first("total_text"))).try_cast("double"), F.lit(0.0)

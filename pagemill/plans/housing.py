@@ -58,8 +58,7 @@ def sale_attributes(spark: SparkSession, root: str) -> DataFrame:
         {k: hs.SALE_FIELDS[k] for k in ("base_spans", "base_items", "tx_spans")},
         ["url", "crawl_date"],
     )
-    attrs = hs.attribute_map(F.col("base_spans"), F.col("base_items"), F.col("tx_spans"))
-    out = fields.select("url", "crawl_date", attrs.alias("attrs"))
+    out = hs.with_attribute_map(fields).select("url", "crawl_date", "attrs")
     return out.select(
         "url", "crawl_date", "attrs",
         *[F.try_element_at("attrs", F.lit(label)).alias(name) for name, label in hs.ATTRIBUTE_COLUMNS.items()],
