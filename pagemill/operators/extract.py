@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from pagemill.functions.html import parse
+from pagemill.session import ship_package
 
 
 @dataclass(frozen=True)
@@ -137,4 +138,5 @@ def extract(
                 arrays.append(pa.array(c, type=arrow_schema.field(f.name).type))
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
+    ship_package(src.sparkSession)
     return src.mapInArrow(run, out_schema)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagemill.functions import text as tx
+from pagemill.session import ship_package
 
 IMAGE_EXTENSIONS = ("jpg", "jpeg", "png", "webp")
 TARGET_WIDTH = 1000
@@ -174,4 +175,5 @@ def resize_images(planned: DataFrame, transcoder: Callable[[bytes, int, int], by
             })
 
     cols = planned.select("file_id", "destination", "target_width", "target_height", "content")
+    ship_package(cols.sparkSession)
     return cols.mapInArrow(run, schema)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -36,11 +37,18 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a scratch one only when unset."""
+    """The session's checkpoint folder.
+
+    On a cluster this must be a shared folder named in ``spark.checkpoint.dir``;
+    a missing setting is an error there.  Only a ``local`` master, whose one
+    machine is the whole cluster, gets a scratch folder when none is set.
+    """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return conf
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="pagemill-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
@@ -51,3 +59,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the session's checkpoint folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Jobs that run Python on executors (page parsing, workbooks, file writes)
+    call this first.  The package's modules are zipped once per application
+    and handed to ``addPyFile``, which copies the archive to every executor,
+    so a cluster needs no separate install.  The archive is built on the
+    driver only.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="pagemill-pyfiles-")
+    archive = os.path.join(out_dir, "pagemill.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("pagemill", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagemill.session import ship_package
+
 POINTER = "_CURRENT"  # pointer files are named _CURRENT.{version}
 
 
@@ -125,6 +127,7 @@ def write_files(df: DataFrame, root: str, name_col: str, content_col: str) -> Da
                 {"name": names, "path": paths, "bytes": pa.array(sizes, pa.int64())}
             )
 
+    ship_package(df.sparkSession)
     return df.select(name_col, content_col).mapInArrow(run, out_schema)
 
 

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagemill.session import ship_package
+
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _RNS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_RNS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -176,6 +178,7 @@ def workbook_scan(spark: SparkSession, path: str, schema: T.StructType, sheet: s
                         out[n].append(r[i] if i is not None and i < len(r) else None)
             yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.string()) for k, v in out.items()})
 
+    ship_package(files.sparkSession)
     raw = files.select("path", "content").mapInArrow(run, raw_schema)
     return raw.select("source_file", *[
         (F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType)).alias(f.name)
@@ -223,4 +226,5 @@ def report_workbooks(detail: DataFrame, stats: DataFrame, by: list[str], max_row
         row = dict(keys, part=part, file_name=name, content=workbook_bytes(sheets))
         return pd.DataFrame([row])
 
+    ship_package(both.sparkSession)
     return both.groupBy(*by, "part").applyInPandas(build, out_schema)
