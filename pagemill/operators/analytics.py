@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagemill.operators.ranking import number_rows
+
 
 def mean_by_dimensions(
     df: DataFrame,
@@ -45,8 +47,8 @@ def mean_by_dimensions(
         *[F.avg(F.col(c)).alias(name) for name, c in measures.items()],
     )
     if rank_by:
-        w = Window.partitionBy(*by, "dimension").orderBy(F.col(rank_by).asc_nulls_last(), F.col("value"))
-        out = out.withColumn("rank", F.row_number().over(w).cast("int"))
+        out = number_rows(out, [F.col(rank_by).asc_nulls_last(), F.col("value").asc()],
+                          [*by, "dimension"], "rank", type="int")
     return out
 
 
@@ -80,7 +82,9 @@ def peer_relative_price(
     mean.  The ratio is NULL when either side is NULL or the mean is 0.  The
     group means are an aggregate (tiny next to the rows), joined back; AQE
     broadcasts it when its measured size is under the broadcast threshold and
-    falls back to a shuffle join otherwise.
+    falls back to a shuffle join otherwise.  Ranks are numbered with
+    ``number_rows``, so a city holding most listings is still ranked by many
+    tasks.
     """
     keyed = F.lit(True)
     for g in group:
@@ -93,8 +97,8 @@ def peer_relative_price(
     joined = rows.join(means, group, "left")
     ratio = F.when(F.col("peer_mean") != 0, F.try_divide(F.col(value), F.col("peer_mean")))
     out = joined.withColumn("peer_ratio", ratio)
-    w = Window.partitionBy(rank_partition).orderBy(F.col("peer_ratio").asc_nulls_last(), F.col(tiebreak))
-    return out.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    order = [F.col("peer_ratio").asc_nulls_last(), F.col(tiebreak).asc()]
+    return number_rows(out, order, [rank_partition], "rank")
 
 
 def round_changes(df: DataFrame, key: str, order: str, value: str) -> DataFrame:

@@ -105,16 +105,30 @@ def area_listing_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _latest_detailed(h: DataFrame) -> DataFrame:
-    """Detailed rows (progress 1) of each city's latest crawl round."""
-    done = h.filter(F.col("progress") == 1)
-    last = done.groupBy("city").agg(F.max("crawl_date").alias("crawl_date"))
-    return done.join(last, ["city", "crawl_date"], "left_semi")
+def latest_round_sale_records(spark: SparkSession, root: str, max_attempts: int = 10) -> DataFrame:
+    """Typed sale records of each city's latest crawl round, with a ``city`` column.
+
+    These are the sale-harvest rows with progress 1 of the latest round: the
+    latest round of a city is the greatest crawl date with a usable sale
+    fetch.  The round is chosen from the log's small columns first and the
+    log is cut to it before snapshots are chosen, so only that round's pages
+    cross the shuffle and get parsed.  The per-city table is tiny, and AQE
+    turns the semi join into a broadcast when its measured size allows.
+    """
+    log = fetch_log(spark, root, ["sale"]).withColumn("city", tx.host_label("url"))
+    latest = (
+        log.filter(usable(max_attempts))
+        .groupBy("city")
+        .agg(F.max("crawl_date").alias("crawl_date"))
+    )
+    snaps = chosen_fetches(log.join(latest, ["city", "crawl_date"], "left_semi"), max_attempts)
+    rec = hs.sale_records(hs.sale_page_fields(snaps))
+    return rec.withColumn("city", tx.host_label("url"))
 
 
 def peer_relative_price(spark: SparkSession, root: str) -> DataFrame:
     """Usable unit price against the station mean, lowest ratio ranked first per city."""
-    rows = _latest_detailed(sale_harvest(spark, root))
+    rows = latest_round_sale_records(spark, root)
     return an.peer_relative_price(rows, ["city", "station"], "usable_unit_price", "city", "url").select(
         "city", "url", "station", "usable_unit_price", "peer_mean", "peer_ratio", "rank"
     )
@@ -144,7 +158,7 @@ def sale_price_report(spark: SparkSession, root: str) -> DataFrame:
 
 def station_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate usable unit price quartiles per city and station, latest round."""
-    rows = _latest_detailed(sale_harvest(spark, root)).filter(
+    rows = latest_round_sale_records(spark, root).filter(
         F.col("station").isNotNull() & F.col("usable_unit_price").isNotNull()
     )
     q = F.percentile_approx("usable_unit_price", [0.25, 0.5, 0.75], accuracy)

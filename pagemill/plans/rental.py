@@ -9,7 +9,7 @@ from pagemill.functions import text as tx
 from pagemill.operators import analytics as an
 from pagemill.operators import rental as rt
 from pagemill.operators import tables as tb
-from pagemill.plans.housing import sale_harvest
+from pagemill.plans.housing import latest_round_sale_records
 from pagemill.sources.snapshots import chosen_fetches, latest_snapshots
 from pagemill.sources.tables import fetch_log
 
@@ -78,11 +78,9 @@ def rent_auto_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def sale_rent_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Station-by-station sale unit price against rent per area (full outer join)."""
-    h = sale_harvest(spark, root).filter((F.col("progress") == 1) & F.col("station").isNotNull())
-    last = h.groupBy("city").agg(F.max("crawl_date").alias("crawl_date"))
+    h = latest_round_sale_records(spark, root).filter(F.col("station").isNotNull())
     sale = (
-        h.join(last, ["city", "crawl_date"], "left_semi")
-        .groupBy("city", "station")
+        h.groupBy("city", "station")
         .agg(F.count(F.lit(1)).alias("sale_listings"), F.avg("usable_unit_price").alias("sale_mean_unit_price"))
     )
     rent = (
