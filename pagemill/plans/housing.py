@@ -144,18 +144,22 @@ def mean_by_dimensions(spark: SparkSession, root: str) -> DataFrame:
     ).select("dimension", "value", "rows", "mean_built_unit_price", "mean_usable_unit_price", "rank")
 
 
-def sale_price_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per round and city, mean unit prices by the eleven listing dimensions."""
-    h = sale_harvest_full(spark, root).filter(F.col("progress") == 1)
+def price_means(detailed: DataFrame) -> DataFrame:
+    """Per round and city, mean unit prices by each listing dimension (rows with progress 1)."""
     out = an.mean_by_dimensions(
-        h, SALE_DIMENSIONS, {"mean_built_unit_price": "built_unit_price",
-                             "mean_usable_unit_price": "usable_unit_price"},
+        detailed, SALE_DIMENSIONS, {"mean_built_unit_price": "built_unit_price",
+                                    "mean_usable_unit_price": "usable_unit_price"},
         by=["crawl_date", "city"], count_name="listings", empty_is_null=True,
     )
     return out.select("crawl_date", "city", "dimension", "value", "listings",
                       "mean_built_unit_price", "mean_usable_unit_price")
 
 
+def sale_price_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per round and city, mean unit prices by the eleven listing dimensions."""
+    return price_means(sale_harvest_full(spark, root).filter(F.col("progress") == 1))
+
+
 def station_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate usable unit price quartiles per city and station, latest round."""
     rows = latest_round_sale_records(spark, root).filter(
@@ -199,9 +203,13 @@ def pending_listings(spark: SparkSession, root: str, offset: int = 0) -> DataFra
     )
 
 
-def listing_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The listing index with the latest round's details merged in (progress 1)."""
-    base = listing_index(spark, root).select("url", "city", "district", "area")
+def listing_upsert(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
+    """The listing table with the latest round's details merged in (progress 1).
+
+    ``base`` (url, city, district, area) defaults to the listing index.
+    """
+    if base is None:
+        base = listing_index(spark, root).select("url", "city", "district", "area")
     rec = sale_details(spark, root)
     latest = rec.groupBy("url").agg(F.max_by(F.struct(*[c for c in rec.columns if c != "url"]), "crawl_date").alias("r"))
     updates = latest.select("url", "r.total_price", "r.usable_area", "r.built_area", "r.community",

@@ -152,25 +152,21 @@ def display_text(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def title_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    """The enriched title table: fields, season, English name, providers, search links, translations."""
-    t = parsed_titles(spark, root)
-    base = t.select(
+def assemble_catalogue(fields: DataFrame, providers: DataFrame, links: DataFrame,
+                       translations: DataFrame) -> DataFrame:
+    """Join the catalogue's parts: parsed fields, provider links, search links, translations."""
+    base = fields.select(
         "url", "title_id", "cn_name", tx.latin_name("alt_name").alias("en_name"), "genre", "year",
         tx.season_number("cn_name", "season").alias("season"), "ep", "rating", "actors",
     )
-    prov = tt.provider_links(t.select("url", "buttons"), redirect_resolution(spark, root))
-    prov_wide = prov.groupBy("url").agg(
+    prov_wide = providers.groupBy("url").agg(
         *[F.max(F.when(F.col("provider") == p, F.col("link"))).alias(c) for p, c in PROVIDER_COLUMNS.items()]
     )
-    links = search_link_matches(spark, root)
     links_wide = links.groupBy("title_id").agg(
         F.max(F.when(F.col("site") == "CN Wikipedia", F.col("href"))).alias("cn_wikipedia"),
         F.max(F.when(F.col("site") == "IMDB", F.col("href"))).alias("imdb_link"),
     )
-    tr = tt.translate_columns(base.select("url", "genre", "actors"), ["genre", "actors"],
-                              read_table(spark, root, "translation_memory")).select(
-        "url", F.col("genre_tr").alias("genre_en"), F.col("actors_tr").alias("actors_en"))
+    tr = translations.select("url", F.col("genre_tr").alias("genre_en"), F.col("actors_tr").alias("actors_en"))
     out = base.join(prov_wide, "url", "left").join(links_wide, "title_id", "left").join(tr, "url", "left")
     return out.select(
         "url", "title_id", "cn_name", "en_name", "genre", "genre_en", "year", "season", "ep", "rating",
@@ -178,6 +174,15 @@ def title_catalogue(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def title_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched title table: fields, season, English name, providers, search links, translations."""
+    t = parsed_titles(spark, root)
+    prov = tt.provider_links(t.select("url", "buttons"), redirect_resolution(spark, root))
+    tr = tt.translate_columns(t.select("url", "genre", "actors"), ["genre", "actors"],
+                              read_table(spark, root, "translation_memory"))
+    return assemble_catalogue(t, prov, search_link_matches(spark, root), tr)
+
+
 def title_crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per title, which stages have data: search page, matched sites, providers, images, lists."""
     from pagemill.operators import media as md

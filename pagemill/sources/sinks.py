@@ -59,6 +59,8 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        raise FileNotFoundError(f"no published version under {path}")
     names = [st.getPath().getName() for st in fs.listStatus(base)]
     pointers = sorted(n for n in names if n.startswith(POINTER + "."))
     if not pointers:
