@@ -43,7 +43,7 @@ def station_index(line_pages: DataFrame) -> DataFrame:
     """
     pages = extract(
         line_pages,
-        {"line_links": Texts("li.strong > a"), "stations": Custom(_station_links, LINK_TYPE, [])},
+        {"line_links": Texts("li.strong a"), "stations": Custom(_station_links, LINK_TYPE, [])},
         ["url", "crawl_date", "fetched_at", "chosen_fetch_id"],
     )
     rows = pages.select(
