@@ -151,71 +151,93 @@ class Document(Element):
         return [el for el in cands if _matches(el, steps, last, self)]
 
 
+_RAW_END: dict = {}
+
+
+def _raw_end(tag: str):
+    pat = _RAW_END.get(tag)
+    if pat is None:
+        pat = _RAW_END[tag] = re.compile(r"</%s\s*>" % tag, re.I)
+    return pat
+
+
 def parse(markup: str | None) -> Document:
-    """Parse markup into a tree, forgiving unclosed and stray tags."""
+    """Parse markup into a tree, forgiving unclosed and stray tags.
+
+    ``open_tags`` counts the open elements by tag name, so the searches for
+    an element to close (end tags, implied ends of ``p`` and ``li``) only walk
+    the stack when such an element is open.
+    """
     doc = Document()
     if not markup:
         return doc
     stack = [doc]
+    open_tags: dict = {}
+    search = _TOKEN.search
     pos = 0
     n = len(markup)
+
+    def close_from(i):
+        for el in stack[i:]:
+            open_tags[el.tag] -= 1
+        del stack[i:]
+
     while pos < n:
-        m = _TOKEN.search(markup, pos)
+        m = search(markup, pos)
         if m is None:
             stack[-1].children.append(_unescape(markup[pos:]))
             break
-        if m.start() > pos:
-            stack[-1].children.append(_unescape(markup[pos:m.start()]))
+        start = m.start()
+        if start > pos:
+            stack[-1].children.append(_unescape(markup[pos:start]))
         pos = m.end()
-        tag = m.group(2)
+        is_end, tag, raw_attrs = m.group(1, 2, 3)
         if tag is None:
             continue  # comment, doctype, processing instruction
         tag = tag.lower()
-        if m.group(1):  # end tag: close the nearest open element of that name
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == tag:
-                    del stack[i:]
-                    break
+        if is_end:  # end tag: close the nearest open element of that name
+            if open_tags.get(tag):
+                for i in range(len(stack) - 1, 0, -1):
+                    if stack[i].tag == tag:
+                        close_from(i)
+                        break
             continue
-        raw_attrs = m.group(3) or ""
         attrs = {}
-        if raw_attrs.strip():
+        if raw_attrs and not raw_attrs.isspace():
             for a in _ATTR.finditer(raw_attrs):
-                val = a.group(2)
-                if val is None:
-                    val = a.group(3)
-                if val is None:
-                    val = a.group(4)
-                attrs.setdefault(a.group(1).lower(), _unescape(val) if val is not None else "")
-        if tag in _CLOSES_P:
+                name, v1, v2, v3 = a.group(1, 2, 3, 4)
+                val = v1 if v1 is not None else (v2 if v2 is not None else v3)
+                attrs.setdefault(name.lower(), _unescape(val) if val is not None else "")
+        if tag in _CLOSES_P and open_tags.get("p"):
             for i in range(len(stack) - 1, 0, -1):
                 t = stack[i].tag
                 if t == "p":
-                    del stack[i:]
+                    close_from(i)
                     break
                 if t in _P_SCOPE_STOP:
                     break
-        if tag == "li":
+        if tag == "li" and open_tags.get("li"):
             for i in range(len(stack) - 1, 0, -1):
                 t = stack[i].tag
                 if t == "li":
-                    del stack[i:]
+                    close_from(i)
                     break
-                if t in ("ul", "ol"):
+                if t == "ul" or t == "ol":
                     break
-        el = Element(tag, attrs, stack[-1])
-        stack[-1].children.append(el)
-        self_closing = raw_attrs.rstrip().endswith("/")
-        if tag in _VOID or self_closing:
+        parent = stack[-1]
+        el = Element(tag, attrs, parent)
+        parent.children.append(el)
+        if tag in _VOID or (raw_attrs and raw_attrs.rstrip().endswith("/")):
             continue
         if tag in _RAW:
-            end = re.compile(r"</%s\s*>" % tag, re.I).search(markup, pos)
+            end = _raw_end(tag).search(markup, pos)
             stop = end.start() if end else n
             if stop > pos:
                 el.children.append(markup[pos:stop] if tag in _SKIP_TEXT else _unescape(markup[pos:stop]))
             pos = end.end() if end else n
             continue
         stack.append(el)
+        open_tags[tag] = open_tags.get(tag, 0) + 1
     return doc
 
 
