@@ -130,3 +130,26 @@ def round_changes(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
 def ratio(num: Column, den: Column) -> Column:
     """num ÷ den, NULL when either is NULL or den is 0."""
     return F.when(den != 0, F.try_divide(num, den))
+
+
+def sale_rent_join(sale: DataFrame, rent: DataFrame, left_on: list[str] | str, right_on: list[str] | str,
+                   null_safe: bool = False, suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
+    """Full outer equi-join of a sale table and a rent table, keeping both keys.
+
+    Column names present on both sides get the suffixes.  By default NULL
+    keys never match (SQL equality); ``null_safe=True`` matches NULL with
+    NULL.  Reduce both sides to one row per key first (for example station
+    means); joining two listing tables directly is many-to-many.
+    """
+    left_on = [left_on] if isinstance(left_on, str) else list(left_on)
+    right_on = [right_on] if isinstance(right_on, str) else list(right_on)
+    shared = set(sale.columns) & set(rent.columns)
+    ls = sale.select(*[F.col(c).alias(c + suffixes[0] if c in shared else c) for c in sale.columns])
+    rs = rent.select(*[F.col(c).alias(c + suffixes[1] if c in shared else c) for c in rent.columns])
+    cond = None
+    for lc, rc in zip(left_on, right_on):
+        a = F.col(lc + suffixes[0] if lc in shared else lc)
+        b = F.col(rc + suffixes[1] if rc in shared else rc)
+        c = a.eqNullSafe(b) if null_safe else a == b
+        cond = c if cond is None else cond & c
+    return ls.join(rs, cond, "full")

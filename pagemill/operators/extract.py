@@ -140,3 +140,74 @@ def extract(
 
     ship_package(src.sparkSession)
     return src.mapInArrow(run, out_schema)
+
+
+def custom_extractor(fn: Callable[[Any, str | None], Any], spark_type: T.DataType = T.StringType(),
+                     default: Any = None) -> Custom:
+    """A field computed by any function of the parsed page and its URL.
+
+    The function runs inside the same parsing pass as the other fields; an
+    exception gives ``default`` and the row survives.
+    """
+    return Custom(fn, spark_type, default)
+
+
+def extract_fields(pages: DataFrame, spec: dict[str, Any], keep: list[str] | None = None,
+                   html_col: str = "html", base_col: str | None = "url") -> DataFrame:
+    """One column per field: the first match of a selector, cleaned, or a default.
+
+    ``spec`` maps a field name to ``(selector, steps, default)``: the text of
+    the first element matching ``selector`` goes through the cleaning steps
+    of ``pagemill.functions.text.clean_chain``; a missing element or a
+    failed step gives ``default``.  A field may instead be a ``Custom``
+    extractor (see ``custom_extractor``).  Pages are parsed once; cleaning
+    runs as Spark expressions.
+    """
+    from pyspark.sql import functions as F
+
+    from pagemill.functions.text import clean_chain
+
+    keep = list(keep or [c for c in pages.columns if c != html_col])
+    raw = {}
+    for name, field in spec.items():
+        raw[f"_raw_{name}"] = field if isinstance(field, Custom) else Texts(field[0])
+    parsed = extract(pages, raw, keep, html_col, base_col)
+    out = []
+    for name, field in spec.items():
+        col = F.col(f"_raw_{name}")
+        if isinstance(field, Custom):
+            out.append(col.alias(name))
+            continue
+        _, steps, default = (tuple(field) + (None, None))[:3]
+        first = F.get(col, 0)
+        value = clean_chain(first, steps or [])
+        if default is not None:
+            value = F.when(first.isNull(), F.lit(default)).otherwise(F.coalesce(value, F.lit(default)))
+        out.append(value.alias(name))
+    return parsed.select(*keep, *out)
+
+
+def extract_links(pages: DataFrame, selector: str = "a", keep: list[str] | None = None,
+                  html_col: str = "html", base_col: str = "url") -> DataFrame:
+    """One row per element matching ``selector``: position, text and absolute ``href``.
+
+    Text has white space collapsed and trimmed; ``href`` is NULL when absent
+    and otherwise resolved against the page URL.
+    """
+    from pyspark.sql import functions as F
+
+    def links(doc, base):
+        out = []
+        for el in doc.select(selector):
+            href = el.attrs.get("href")
+            if href is not None and base:
+                href = safe_urljoin(base, href)
+            out.append((" ".join(el.text.split()), href))
+        return out
+
+    link_type = T.ArrayType(T.StructType([T.StructField("text", T.StringType()),
+                                          T.StructField("href", T.StringType())]))
+    keep = list(keep or [base_col])
+    parsed = extract(pages, {"_links": Custom(links, link_type, [])}, keep, html_col, base_col)
+    return parsed.select(*keep, F.posexplode("_links").alias("pos", "_l")).select(
+        *keep, F.col("pos").cast("int").alias("pos"), F.col("_l.text").alias("text"), F.col("_l.href").alias("href"))

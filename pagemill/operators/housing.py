@@ -223,6 +223,62 @@ def _pairs(keys: Column, values: Column) -> Column:
     )
 
 
+def label_value_pairs(labels: Column, items: Column) -> Column:
+    """Labels paired with list items by position, up to the shorter list.
+
+    The value is the item's text with the label's text removed.  Returns an
+    array of struct(k, v).
+    """
+    return F.transform(
+        _pairs(labels, items),
+        lambda p: F.struct(p["k"].alias("k"), F.replace(p["v"], p["k"], F.lit("")).alias("v")),
+    )
+
+
+def alternating_pairs(spans: Column) -> Column:
+    """Even elements are labels and odd elements their values; an unpaired last label is dropped.
+
+    Returns an array of struct(k, v).
+    """
+    labels = F.filter(spans, lambda x, i: i % 2 == 0)
+    values = F.filter(spans, lambda x, i: i % 2 == 1)
+    return F.transform(_pairs(labels, values), lambda p: F.struct(p["k"].alias("k"), p["v"].alias("v")))
+
+
+def attributes_to_columns(df: DataFrame, attrs: str, keys: dict[str, str] | list[str] | None = None,
+                          max_keys: int = 200) -> DataFrame:
+    """Turn the entries of a label → value map into columns; absent labels are NULL.
+
+    ``keys`` maps column names to labels (or lists labels used as names).
+    Without ``keys`` the labels are discovered: only the distinct label
+    names reach the driver, and more than ``max_keys`` of them is an error
+    rather than an unbounded pivot.
+    """
+    if keys is None:
+        found = (df.select(F.explode(F.map_keys(attrs)).alias("k")).distinct()
+                 .orderBy("k").limit(max_keys + 1).collect())
+        if len(found) > max_keys:
+            raise ValueError(f"more than {max_keys} distinct labels in {attrs}")
+        keys = [r.k for r in found]
+    pairs = keys.items() if isinstance(keys, dict) else [(k, k) for k in keys]
+    return df.withColumns({name: F.try_element_at(F.col(attrs), F.lit(label)) for name, label in pairs})
+
+
+def sale_ratios(df: DataFrame, price: str = "total_price", built: str = "built_area",
+                usable: str = "usable_area") -> DataFrame:
+    """usable ÷ built area, price ÷ built area and price ÷ usable area.
+
+    All three are NULL when the built area is missing or 0; the last is also
+    NULL when the usable area is 0.
+    """
+    valid_built = F.col(built).isNotNull() & (F.col(built) != 0)
+    return df.withColumns({
+        "usable_ratio": F.when(valid_built, F.try_divide(F.col(usable), F.col(built))),
+        "built_unit_price": F.when(valid_built, F.try_divide(F.col(price), F.col(built))),
+        "usable_unit_price": F.when(valid_built & (F.col(usable) != 0), F.try_divide(F.col(price), F.col(usable))),
+    })
+
+
 def attribute_entries(base_spans, base_items, tx_spans) -> Column:
     """Label/value pairs in page order: the base list, then the transaction spans.
 
@@ -230,13 +286,8 @@ def attribute_entries(base_spans, base_items, tx_spans) -> Column:
     without the label); transaction spans alternate label, value, dropping an
     unpaired last label.
     """
-    base = F.transform(
-        _pairs(base_spans, base_items),
-        lambda p: F.struct(p["k"].alias("k"), F.replace(p["v"], p["k"], F.lit("")).alias("v")),
-    )
-    labels = F.filter(tx_spans, lambda x, i: i % 2 == 0)
-    values = F.filter(tx_spans, lambda x, i: i % 2 == 1)
-    trans = F.transform(_pairs(labels, values), lambda p: F.struct(p["k"].alias("k"), p["v"].alias("v")))
+    base = label_value_pairs(base_spans, base_items)
+    trans = alternating_pairs(tx_spans)
     return F.filter(F.concat(base, trans), lambda e: e["k"].isNotNull())
 
 

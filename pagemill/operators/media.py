@@ -113,6 +113,33 @@ def asset_matching(titles: DataFrame, manifest: DataFrame, base_url: str) -> Dat
     )
 
 
+MAX_CONTAINS_TITLES = 100_000  # titles broadcast for a substring match; more is refused
+
+
+def match_assets(titles: DataFrame, manifest: DataFrame, base_url: str, mode: str = "exact") -> DataFrame:
+    """Attach images to titles by slug and build their public URLs.
+
+    ``titles``: url, slug; ``manifest``: slug, file_id, destination (see
+    ``image_manifest``).  ``mode='exact'`` is an equi-join on the slug.
+    ``mode='contains'`` attaches every image whose destination name contains
+    the title's slug, the looser rule that also lets a short slug match other
+    titles' images; it has no equi-key, so the titles side is broadcast, and
+    its size is checked first (more than ``MAX_CONTAINS_TITLES`` titles is an
+    error rather than a large broadcast).
+    Columns: url, file_id, destination, public_url.
+    """
+    if mode == "exact":
+        return asset_matching(titles, manifest, base_url)
+    if mode != "contains":
+        raise ValueError(f"unknown mode {mode!r}")
+    t = titles.filter(F.col("slug").isNotNull() & (F.col("slug") != "")).select("url", F.col("slug").alias("_slug"))
+    if t.limit(MAX_CONTAINS_TITLES + 1).count() > MAX_CONTAINS_TITLES:
+        raise ValueError(f"more than {MAX_CONTAINS_TITLES} titles for a substring match")
+    j = manifest.join(F.broadcast(t), F.contains(F.col("destination"), F.col("_slug")))
+    return j.select("url", "file_id", "destination",
+                    F.concat(F.lit(base_url), F.col("destination")).alias("public_url"))
+
+
 # Leading bytes that identify each image format.
 SIGNATURES = {b"\xff\xd8\xff": "jpeg", b"\x89PNG": "png", b"RIFF": "webp", b"GIF8": "gif"}
 

@@ -25,8 +25,17 @@ def ranked_lists(curated: DataFrame, marker: str = "A_") -> DataFrame:
     last = lists.groupBy("list_name", "title_url").agg(
         F.max_by("sort_key", F.struct("edited_at", "entry_id")).alias("sort_key")
     )
-    members = last.filter(F.col("sort_key").isNotNull())
-    w = Window.partitionBy("list_name").orderBy("sort_key", "title_url")
+    return list_rank(last.filter(F.col("sort_key").isNotNull()))
+
+
+def list_rank(members: DataFrame, list_col: str = "list_name", key: str = "sort_key",
+              tiebreak: str = "title_url") -> DataFrame:
+    """Number each list's members 1..n by sort key, ties by ``tiebreak``.
+
+    Lists are hand-made, so a list is small and its window partition fits
+    one task.
+    """
+    w = Window.partitionBy(list_col).orderBy(F.col(key), F.col(tiebreak))
     return members.withColumn("rank", F.row_number().over(w).cast("int"))
 
 

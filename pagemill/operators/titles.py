@@ -182,11 +182,7 @@ def parse_titles(snapshots: DataFrame) -> DataFrame:
 
 def provider_of(text) -> F.Column:
     """Provider name by the first keyword found in a button text."""
-    t = F.col(text) if isinstance(text, str) else text
-    out = F.lit(OTHER_PROVIDER)
-    for kw, name in reversed(PROVIDER_KEYWORDS):
-        out = F.when(F.contains(t, F.lit(kw)), F.lit(name)).otherwise(out)
-    return out
+    return classify_provider(text)
 
 
 def redirect_resolution(redirects: DataFrame) -> DataFrame:
@@ -219,17 +215,65 @@ def provider_links(titles: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
+MAX_RULES = 10_000  # substring rules are broadcast; a rule table above this size is refused
+
+
+def match_link_rules(results: DataFrame, rules: DataFrame, key: str = "title_id", pos: str = "pos",
+                     href: str = "href") -> DataFrame:
+    """Per (key, site): the latest-positioned result whose href contains the rule's needle.
+
+    ``rules`` (site, needle) is a small hand-kept table; a substring test has
+    no equi-key, so the rules are broadcast and tested against every result.
+    Their number is checked first: more than ``MAX_RULES`` is an error, never
+    a large broadcast.  Every matching rule fires, so one result can fill
+    several sites.  Columns: key, site, href, pos.
+    """
+    r = rules.select("site", "needle")
+    n = r.limit(MAX_RULES + 1).count()
+    if n > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} link rules")
+    j = results.join(F.broadcast(r), F.contains(F.col(href), F.col("needle")))
+    return j.groupBy(key, "site").agg(
+        F.max_by(F.struct(F.col(href).alias("href"), F.col(pos).alias("pos")), F.col(pos)).alias("m")
+    ).select(key, "site", "m.href", F.col("m.pos").cast("int").alias("pos"))
+
+
 def search_link_matches(results: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per (title_id, site): the latest-positioned result whose href contains the rule's needle.
+    """Per (title_id, site): the latest-positioned search result matching the site's rule.
+
+    ``results``: title_id, pos, href.  ``rules``: site, needle.
+    """
+    return match_link_rules(results, rules, "title_id", "pos", "href")
 
-    ``results``: title_id, pos, href.  ``rules``: site, needle — a small fixed
-    table, broadcast for the substring join (no equi-key exists).
-    Every matching rule fires, so one result can fill several sites.
+
+def classify_provider(text, rules: list[tuple[str, str]] | None = None, default: str = OTHER_PROVIDER):
+    """Provider by the first keyword found in a button text; ``default`` when none is found.
+
+    ``rules`` lists (keyword, provider) in priority order.
     """
-    j = results.join(F.broadcast(rules.select("site", "needle")), F.contains(F.col("href"), F.col("needle")))
-    return j.groupBy("title_id", "site").agg(
-        F.max_by(F.struct("href", "pos"), "pos").alias("m")
-    ).select("title_id", "site", "m.href", F.col("m.pos").cast("int").alias("pos"))
+    t = F.col(text) if isinstance(text, str) else text
+    out = F.lit(default)
+    for kw, name in reversed(rules if rules is not None else PROVIDER_KEYWORDS):
+        out = F.when(F.contains(t, F.lit(kw)), F.lit(name)).otherwise(out)
+    return out
+
+
+def resolve_redirects(links: DataFrame, redirects: DataFrame, link_col: str = "href",
+                      out_col: str = "link") -> DataFrame:
+    """Replace each link by its recorded final URL (latest record with one); keep it when none.
+
+    ``redirects`` is the raw redirect log (url, final_url, resolved_at,
+    redirect_id); it is first reduced to one row per URL.
+    """
+    resolved = redirect_resolution(redirects).select(F.col("url").alias("_from"), F.col("final_url").alias("_to"))
+    joined = links.join(resolved, links[link_col] == resolved["_from"], "left")
+    return joined.withColumn(out_col, F.coalesce(F.col("_to"), F.col(link_col))).drop("_from", "_to")
+
+
+def truncate_summary(df: DataFrame, col: str = "summary", max_words: int = 60,
+                     out_col: str = "short_summary") -> DataFrame:
+    """Add ``out_col``: the summary cut to whole sentences once ``max_words`` words are passed."""
+    return df.withColumn(out_col, summary_truncate(col, max_words)["short_summary"])
 
 
 def translation_lookup(memory: DataFrame) -> DataFrame:

@@ -137,3 +137,29 @@ def html_sink(docs: DataFrame, root: str) -> DataFrame:
     """Write rendered documents (doc, page, html) as UTF-8 HTML files, one per (doc, page)."""
     named = docs.withColumn("_name", html_file_name(F.col("doc"), F.col("page")))
     return write_files(named, root, "_name", "html")
+
+
+def report_sink(detail: DataFrame, stats: DataFrame, path: str, by: list[str], format: str = "parquet",
+                order_by: str | None = None, max_rows: int = 1_000_000) -> dict[str, str] | DataFrame:
+    """Write a detail table and its per-dimension statistics, one report per group of ``by``.
+
+    ``format='parquet'``: ``path/detail`` partitioned by ``by`` and
+    ``path/stats`` partitioned by ``by`` and dimension, each part ordered by
+    ``order_by`` with missing values last, then by value.  ``format='xlsx'``: one
+    workbook per group (and part of at most ``max_rows`` detail rows), built
+    on the executors and written as files under ``path``; returns the
+    written files.
+    """
+    if format == "parquet":
+        detail_path, stats_path = f"{path.rstrip('/')}/detail", f"{path.rstrip('/')}/stats"
+        stage_sink(detail, detail_path, by)
+        keys = [*by, "dimension"]
+        order = [F.col(order_by).asc_nulls_last()] if order_by else []
+        ordered = stats.repartition(*keys).sortWithinPartitions(*keys, *order, F.col("value"))
+        stage_sink(ordered, stats_path, keys)
+        return {"detail": detail_path, "stats": stats_path}
+    if format == "xlsx":
+        from pagemill.sources.workbook import report_workbooks
+
+        return write_files(report_workbooks(detail, stats, by, max_rows), path, "file_name", "content")
+    raise ValueError(f"unknown format {format!r}")

@@ -131,6 +131,30 @@ ENRICH_COLUMNS = ["url", "crawl_date", "listing_id", "total_price", "community",
                   "followers", "days_listed", "station", "usable_unit_price"]
 
 
+def incremental_enrich(pages_stream: DataFrame, target: str, checkpoint: str,
+                       enrich, key: tuple[str, ...] = ("url", "crawl_date"),
+                       order: tuple[str, ...] = ("attempt", "fetch_id"), available_now: bool = True):
+    """Extract details only from pages that are new, saving each micro-batch as it goes.
+
+    ``pages_stream`` is a streaming DataFrame of usable pages (``key``,
+    ``order`` columns and ``html``).  In every micro-batch the first page per
+    key by ``order`` is kept and ``enrich(pages)`` turns it into detail rows,
+    which are written to ``target`` under the batch's own partition.  The
+    checkpoint records which input files were read, so a restart neither
+    repeats nor loses input, and a replayed batch replaces its own output.
+    Returns the StreamingQuery.
+    """
+    key, order = list(key), list(order)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        best = batch.groupBy(*key).agg(
+            F.min_by(F.struct(*order, "html"), F.struct(*order)).alias("_b")
+        ).select(*key, *[F.col(f"_b.{c}").alias(c) for c in order], F.col("_b.html").alias("html"))
+        _batch_writer(target)(enrich(best), batch_id)
+
+    return _run(pages_stream, write, checkpoint, "append", available_now)
+
+
 def start_sale_enrich(spark: SparkSession, root: str, out_path: str, checkpoint: str,
                       available_now: bool = True, max_files: int | None = None, max_attempts: int = 10):
     """Start (or resume) incremental extraction of new sale detail pages."""
@@ -139,14 +163,11 @@ def start_sale_enrich(spark: SparkSession, root: str, out_path: str, checkpoint:
         "url", "crawl_date", "fetch_id", "attempt", "html"
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        best = batch.groupBy("url", "crawl_date").agg(
-            F.min_by(F.struct("fetch_id", "attempt", "html"), F.struct("attempt", "fetch_id")).alias("b")
-        ).select("url", "crawl_date", "b.fetch_id", "b.attempt", "b.html")
-        rec = hs.sale_records(hs.sale_page_fields(best, keep=("url", "crawl_date", "fetch_id", "attempt")))
-        _batch_writer(out_path)(rec.select(*ENRICH_COLUMNS, "fetch_id", "attempt"), batch_id)
+    def enrich(pages: DataFrame) -> DataFrame:
+        rec = hs.sale_records(hs.sale_page_fields(pages, keep=("url", "crawl_date", "fetch_id", "attempt")))
+        return rec.select(*ENRICH_COLUMNS, "fetch_id", "attempt")
 
-    return _run(sale, write, checkpoint, "append", available_now)
+    return incremental_enrich(sale, out_path, checkpoint, enrich, available_now=available_now)
 
 
 def read_sale_enrich(spark: SparkSession, out_path: str) -> DataFrame:
