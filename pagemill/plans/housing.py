@@ -171,6 +171,28 @@ def station_price_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
     )
 
 
+def area_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, area and crawl round: detailed listings, mean unit prices and the change since the area's previous round.
+
+    Rows are sale-harvest rows with progress 1 and a known area.  An area
+    has one row per round, so the window over an area's rounds stays small
+    however many listings it holds.
+    """
+    h = sale_harvest(spark, root).filter((F.col("progress") == 1) & F.col("area").isNotNull())
+    per = h.groupBy("city", "area", "crawl_date").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg("built_unit_price").alias("mean_built_unit_price"),
+        F.avg("usable_unit_price").alias("mean_usable_unit_price"),
+    )
+    w = Window.partitionBy("city", "area").orderBy("crawl_date")
+    prev = F.lag("mean_usable_unit_price").over(w)
+    return per.select(
+        "city", "area", "crawl_date", "listings", "mean_built_unit_price", "mean_usable_unit_price",
+        F.lag("crawl_date").over(w).alias("prev_crawl_date"),
+        (F.col("mean_usable_unit_price") - prev).alias("usable_unit_price_change"),
+    )
+
+
 def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Total price per round and its change since the listing's previous round."""
     rec = sale_details(spark, root).select("url", "crawl_date", "total_price")
