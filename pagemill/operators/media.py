@@ -11,11 +11,12 @@ from __future__ import annotations
 from typing import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagemill.functions import text as tx
+from pagemill.operators.ranking import number_rows
 from pagemill.session import ship_package
 
 IMAGE_EXTENSIONS = ("jpg", "jpeg", "png", "webp")
@@ -42,11 +43,12 @@ def asset_scan(files: DataFrame) -> DataFrame:
 def asset_sequence(files: DataFrame, folder: str = "folder") -> DataFrame:
     """Number files from 0 within each folder by file name (binary order), ties by file_id.
 
-    Non-image files are numbered too.  A folder holds one title's files, so
-    each window partition stays small.
+    Non-image files are numbered too.  Numbering uses ``number_rows``, so a
+    folder holding a large share of all files is still numbered by many
+    tasks.  Pass only the columns needed (not the file contents).
     """
-    w = Window.partitionBy(folder).orderBy(F.col("file_name").cast("binary"), F.col("file_id"))
-    return files.withColumn("seq", (F.row_number().over(w) - 1).cast("int"))
+    order = [F.col("file_name").cast("binary").asc(), F.col("file_id").asc()]
+    return number_rows(files, order, [folder], "seq", start=0, type="int")
 
 
 def romanize(names: DataFrame, readings: DataFrame, name_col: str, out_col: str = "slug") -> DataFrame:
@@ -56,12 +58,13 @@ def romanize(names: DataFrame, readings: DataFrame, name_col: str, out_col: str
     with a reading becomes its syllable without tone digits, and each run of
     characters without a reading stays one token as written.  Tokens join
     with ``-``, lower case; spaces become ``-``.  Works on the distinct names
-    only; the readings table is a small fixed dictionary and is broadcast.
+    only.  The readings table is a small dictionary; the joins to it are
+    ordinary equi-joins, which AQE broadcasts when its measured size allows.
     """
     distinct = names.select(name_col).distinct().filter(F.col(name_col).isNotNull())
     r = readings.select("token", "latin")
-    single = F.broadcast(r.filter(F.char_length("token") == 1).select(F.col("token").alias("ch"), "latin"))
-    whole = F.broadcast(r.select(F.col("token").alias(name_col), F.col("latin").alias("_whole")))
+    single = r.filter(F.char_length("token") == 1).select(F.col("token").alias("ch"), "latin")
+    whole = r.select(F.col("token").alias(name_col), F.col("latin").alias("_whole"))
     chars = distinct.select(name_col, F.posexplode(F.regexp_extract_all(F.col(name_col), F.lit("(?s)."), 0)).alias("pos", "ch"))
     read = chars.join(single, "ch", "left").select(
         name_col, "pos", "ch", F.lower(F.regexp_replace("latin", "[0-9]", "")).alias("syl")

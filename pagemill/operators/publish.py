@@ -8,10 +8,11 @@ Documents are assembled per (document, page): a page holds at most
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.functions import text as tx
+from pagemill.operators.ranking import number_rows
 
 
 def ranked_lists(curated: DataFrame, marker: str = "A_") -> DataFrame:
@@ -32,11 +33,11 @@ def list_rank(members: DataFrame, list_col: str = "list_name", key: str = "sort_
               tiebreak: str = "title_url") -> DataFrame:
     """Number each list's members 1..n by sort key, ties by ``tiebreak``.
 
-    Lists are hand-made, so a list is small and its window partition fits
-    one task.
+    Uses ``number_rows``, so one list holding most entries is still ranked
+    by many tasks.
     """
-    w = Window.partitionBy(list_col).orderBy(F.col(key), F.col(tiebreak))
-    return members.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.col(key).asc(), F.col(tiebreak).asc()]
+    return number_rows(members, order, [list_col], "rank", type="int")
 
 
 def _esc(c) -> Column:
