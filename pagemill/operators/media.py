@@ -48,7 +48,7 @@ def asset_sequence(files: DataFrame, folder: str = "folder") -> DataFrame:
     tasks.  Pass only the columns needed (not the file contents).
     """
     order = [F.col("file_name").cast("binary").asc(), F.col("file_id").asc()]
-    return number_rows(files, order, [folder], "seq", start=0, type="int")
+    return number_rows(files, order, [folder], "seq", start=0, type="int", materialize=False)
 
 
 def romanize(names: DataFrame, readings: DataFrame, name_col: str, out_col: str = "slug") -> DataFrame:

@@ -37,7 +37,7 @@ def list_rank(members: DataFrame, list_col: str = "list_name", key: str = "sort_
     by many tasks.
     """
     order = [F.col(key).asc(), F.col(tiebreak).asc()]
-    return number_rows(members, order, [list_col], "rank", type="int")
+    return number_rows(members, order, [list_col], "rank", type="int", materialize=False)
 
 
 def _esc(c) -> Column:

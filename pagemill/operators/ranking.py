@@ -33,23 +33,28 @@ def number_rows(
     name: str = "rank",
     start: int = 1,
     type: str = "bigint",
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``name``: ``start, start+1, …`` within each group by ``order``.
 
     ``order`` holds sort expressions (``F.col('x').asc_nulls_last()``); it
     must make the order total within a group (end with a unique column) for
     the numbers to be deterministic.  NULL group keys form their own group.
+    ``materialize=False`` skips the checkpoint and lets the counts and the
+    rows each evaluate the input; use it when the input is a cheap scan
+    (the range bounds are sampled deterministically and the order within a
+    partition is total, so both evaluations give every row the same id).
     """
     group = list(group)
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
     ided = (
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    if materialize:
+        ensure_checkpoint_dir(df.sparkSession)
+        ided = ided.checkpoint(eager=True)
     ided = ided.withColumns({
         "_part": F.shiftright(F.col("_row_id"), _LOCAL_BITS),
         "_local": F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
