@@ -342,46 +342,51 @@ def sale_records(fields: DataFrame, missing_distance: float = 99999.0) -> DataFr
     """Typed sale record per parsed page (see ``sale_page_fields``).
 
     ``as_of`` is the crawl date.  Defaults follow the listing spreadsheet:
-    price 0, usable area 0, build year 0, counts 0, days listed 1.
+    price 0, usable area 0, build year 0, counts 0, days listed 1.  The
+    base values are computed in one projection and the ratios in the next,
+    so a value used by several columns (areas, price, days) is computed once
+    per row.
     """
     with_attrs = with_attribute_map(fields)
     a = F.col("attrs")
-    total_price = F.coalesce(
-        tx.strip_text(tx.ascii_digits(_first("total_text"))).try_cast("double"), F.lit(0.0)
-    )
-    usable_area = sum_extracted(F.col("room_cells"))
-    built = tx.parse_with_unit(F.try_element_at(a, F.lit(LABEL_BUILT_AREA)), "㎡")
-    inner = tx.parse_with_unit(F.try_element_at(a, F.lit(LABEL_INNER_AREA)), "㎡")
     floor = F.try_element_at(a, F.lit(LABEL_FLOOR))
-    listed_on = tx.parse_date(F.try_element_at(a, F.lit(LABEL_LISTED)))
-    followers = _count_text(_first("fav_text"))
-    days = tx.days_listed(listed_on, F.col("crawl_date"))
-    valid_built = built.isNotNull() & (built != 0)
     st = nearest_station_cols(missing_distance)
-    cols = {
+    base = {
         "listing_id": listing_id("url"),
-        "total_price": total_price,
-        "usable_area": usable_area,
-        "built_area": built,
-        "inner_area": inner,
+        "total_price": F.coalesce(
+            tx.strip_text(tx.ascii_digits(_first("total_text"))).try_cast("double"), F.lit(0.0)),
+        "usable_area": sum_extracted(F.col("room_cells")),
+        "built_area": tx.parse_with_unit(F.try_element_at(a, F.lit(LABEL_BUILT_AREA)), "㎡"),
+        "inner_area": tx.parse_with_unit(F.try_element_at(a, F.lit(LABEL_INNER_AREA)), "㎡"),
         "community": _first("community_text"),
         "build_year": tx.build_year(tx.strip_text(_first("subinfo_text"))),
-        "followers": followers,
+        "followers": _count_text(_first("fav_text")),
         "viewings": _count_text(_first("cart_text")),
-        "listed_on": listed_on,
-        "days_listed": days,
-        "followers_per_day": tx.followers_per_day(followers, days),
+        "listed_on": tx.parse_date(F.try_element_at(a, F.lit(LABEL_LISTED))),
         **st,
         "total_floors": F.when(floor.isNotNull(), tx.extract_number(floor, "double", 0.0)),
         "floor_band": F.substring(floor, 1, 4),
-        "usable_ratio": F.when(valid_built, F.try_divide(usable_area, built)),
-        "built_unit_price": F.when(valid_built, F.try_divide(total_price, built)),
-        "usable_unit_price": F.when(valid_built & (usable_area != 0), F.try_divide(total_price, usable_area)),
     }
     for name, label in ATTRIBUTE_COLUMNS.items():
-        cols[name] = F.try_element_at(a, F.lit(label))
+        base[name] = F.try_element_at(a, F.lit(label))
     keep = [c for c in fields.columns if c not in SALE_FIELDS]
-    return with_attrs.select(*keep, "attrs", *[v.alias(k) for k, v in cols.items()])
+    staged = with_attrs.select(*keep, "attrs", *[v.alias(k) for k, v in base.items()])
+    days = tx.days_listed(F.col("listed_on"), F.col("crawl_date"))
+    staged = staged.withColumn("days_listed", days)
+    price, usable, built = F.col("total_price"), F.col("usable_area"), F.col("built_area")
+    valid_built = built.isNotNull() & (built != 0)
+    derived = {
+        "followers_per_day": tx.followers_per_day(F.col("followers"), F.col("days_listed")),
+        "usable_ratio": F.when(valid_built, F.try_divide(usable, built)),
+        "built_unit_price": F.when(valid_built, F.try_divide(price, built)),
+        "usable_unit_price": F.when(valid_built & (usable != 0), F.try_divide(price, usable)),
+    }
+    order = ["listing_id", "total_price", "usable_area", "built_area", "inner_area", "community", "build_year",
+             "followers", "viewings", "listed_on", "days_listed", "followers_per_day", *st,
+             "total_floors", "floor_band", "usable_ratio", "built_unit_price", "usable_unit_price",
+             *ATTRIBUTE_COLUMNS]
+    out = staged.withColumns(derived)
+    return out.select(*keep, "attrs", *order)
 
 
 SALE_DETAIL_COLUMNS = [
