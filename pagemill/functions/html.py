@@ -313,3 +313,167 @@ def _matches(el: Element, steps, i: int, root: Element) -> bool:
             return True
         node = node.parent
     return False
+
+
+# ---------------------------------------------------------------- one-pass selection
+
+
+class _Open:
+    """An element on the open-element stack of ``select_all``.
+
+    ``states`` holds the (selector, step) pairs this element satisfies
+    together with its ancestors; ``inherited`` the states of all its
+    ancestors, which is what a descendant combinator needs.
+    """
+
+    __slots__ = ("tag", "attrs", "classes", "active", "states", "inherited")
+
+    def __init__(self, tag, attrs, active, states, inherited):
+        self.tag = tag
+        self.attrs = attrs
+        cls = attrs.get("class")
+        self.classes = frozenset(cls.split()) if cls else frozenset()
+        self.active = active
+        self.states = states
+        self.inherited = inherited
+
+
+_NO_STATES: frozenset = frozenset()
+
+
+def select_all(markup: str | None, selectors) -> list[list]:
+    """For each selector, its matches in document order as ``(attrs, text)`` pairs.
+
+    Gives the same elements and texts as ``parse(markup).select(s)`` for
+    every selector, in one pass over the markup without building a tree:
+    only the stack of open elements is kept, each with the selector steps
+    it satisfies, and text is added to the matched elements that are open
+    when it appears.
+    """
+    parsed = [parse_selector(s) for s in selectors]
+    out = [[] for _ in parsed]
+    if not markup:
+        return out
+    # Every step of every selector, indexed by what its compound requires.
+    by_id, by_class, by_tag, by_attr, anyone = {}, {}, {}, {}, []
+    for k, steps in enumerate(parsed):
+        last = len(steps) - 1
+        for i, (comb, tag, ident, classes, attrs) in enumerate(steps):
+            entry = (k, i, comb, i == last, steps[i])
+            if ident is not None:
+                by_id.setdefault(ident, []).append(entry)
+            elif classes:
+                by_class.setdefault(min(classes), []).append(entry)
+            elif tag is not None:
+                by_tag.setdefault(tag, []).append(entry)
+            elif attrs:
+                by_attr.setdefault(attrs[0][0], []).append(entry)
+            else:
+                anyone.append(entry)
+
+    stack = [_Open("#document", {}, 0, _NO_STATES, _NO_STATES)]
+    active: list = []  # text buffers of matched elements that are open, in stack order
+    open_tags: dict = {}
+    search = _TOKEN.search
+    pos = 0
+    n = len(markup)
+
+    def close_from(i):
+        for el in stack[i:]:
+            open_tags[el.tag] -= 1
+        del active[stack[i].active:]
+        del stack[i:]
+
+    def add_text(text):
+        if active and text:
+            for buf in active:
+                buf.append(text)
+
+    while pos < n:
+        m = search(markup, pos)
+        if m is None:
+            add_text(_unescape(markup[pos:]))
+            break
+        start = m.start()
+        if start > pos:
+            add_text(_unescape(markup[pos:start]))
+        pos = m.end()
+        is_end, tag, raw_attrs = m.group(1, 2, 3)
+        if tag is None:
+            continue
+        tag = tag.lower()
+        if is_end:
+            if open_tags.get(tag):
+                for i in range(len(stack) - 1, 0, -1):
+                    if stack[i].tag == tag:
+                        close_from(i)
+                        break
+            continue
+        attrs = {}
+        if raw_attrs and not raw_attrs.isspace():
+            for a in _ATTR.finditer(raw_attrs):
+                name, v1, v2, v3 = a.group(1, 2, 3, 4)
+                val = v1 if v1 is not None else (v2 if v2 is not None else v3)
+                attrs.setdefault(name.lower(), _unescape(val) if val is not None else "")
+        if tag in _CLOSES_P and open_tags.get("p"):
+            for i in range(len(stack) - 1, 0, -1):
+                t = stack[i].tag
+                if t == "p":
+                    close_from(i)
+                    break
+                if t in _P_SCOPE_STOP:
+                    break
+        if tag == "li" and open_tags.get("li"):
+            for i in range(len(stack) - 1, 0, -1):
+                t = stack[i].tag
+                if t == "li":
+                    close_from(i)
+                    break
+                if t == "ul" or t == "ol":
+                    break
+        parent = stack[-1]
+        inherited = parent.inherited | parent.states if parent.states else parent.inherited
+        el = _Open(tag, attrs, len(active), _NO_STATES, inherited)
+        cands = anyone + by_tag.get(tag, [])
+        if by_id and "id" in attrs:
+            cands = cands + by_id.get(attrs["id"], [])
+        if by_class and el.classes:
+            for c in el.classes:
+                cands = cands + by_class.get(c, [])
+        if by_attr:
+            for a in attrs:
+                cands = cands + by_attr.get(a, [])
+        bufs = []
+        if cands:
+            states = set()
+            matched = []
+            for k, i, comb, is_last, step in cands:
+                if not _compound_ok(el, step):
+                    continue
+                if i and (k, i - 1) not in (parent.states if comb == ">" else inherited):
+                    continue
+                states.add((k, i))
+                if is_last:
+                    matched.append(k)
+            if states:
+                el.states = frozenset(states)
+            for k in sorted(set(matched)):
+                buf = []
+                out[k].append((attrs, buf))
+                bufs.append(buf)
+        if tag in _VOID or (raw_attrs and raw_attrs.rstrip().endswith("/")):
+            continue
+        if tag in _RAW:
+            end = _raw_end(tag).search(markup, pos)
+            stop = end.start() if end else n
+            if stop > pos and tag not in _SKIP_TEXT:
+                text = _unescape(markup[pos:stop])
+                add_text(text)
+                for buf in bufs:
+                    buf.append(text)
+            pos = end.end() if end else n
+            continue
+        stack.append(el)
+        open_tags[tag] = open_tags.get(tag, 0) + 1
+        active.extend(bufs)
+    return [[(attrs, "".join(buf)) for attrs, buf in matches] for matches in out]

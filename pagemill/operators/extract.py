@@ -1,9 +1,11 @@
 """Field extraction from stored pages.
 
 Every page is parsed exactly once per job, inside ``mapInArrow``: the Python
-worker receives Arrow batches of ``(key columns..., html)``, builds the tree
-for each page and returns, per requested field, the matched texts or
-attributes as Spark arrays.  Everything after that (pairing, cleaning,
+worker receives Arrow batches of ``(key columns..., html)``, reads each page
+and returns, per requested field, the matched texts or attributes as Spark
+arrays.  When every field is a selector's texts, attributes or count, the
+page is read in one pass without building a tree (``select_all``);
+custom extractors get the parsed tree.  Everything after that (pairing, cleaning,
 casting, choosing first or last) happens in native Spark expressions, so the
 Python side stays a thin per-row helper and the rest of the plan keeps
 whole-stage code generation.
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from pagemill.functions.html import parse
+from pagemill.functions.html import parse, select_all
 from pagemill.session import ship_package
 
 
@@ -37,6 +39,9 @@ class Texts:
     def __call__(self, doc, base):
         return [el.text for el in doc.select(self.selector)]
 
+    def from_matches(self, matches, base):
+        return [text for _, text in matches]
+
 
 @dataclass(frozen=True)
 class Attrs:
@@ -49,9 +54,12 @@ class Attrs:
     spark_type = T.ArrayType(T.StringType())
 
     def __call__(self, doc, base):
+        return self.from_matches([(el.attrs, None) for el in doc.select(self.selector)], base)
+
+    def from_matches(self, matches, base):
         out = []
-        for el in doc.select(self.selector):
-            v = el.attrs.get(self.attr)
+        for attrs, _ in matches:
+            v = attrs.get(self.attr)
             if v is not None and self.resolve and base:
                 v = safe_urljoin(base, v)
             out.append(v)
@@ -69,6 +77,9 @@ class Count:
     def __call__(self, doc, base):
         return len(doc.select(self.selector))
 
+    def from_matches(self, matches, base):
+        return len(matches)
+
 
 @dataclass(frozen=True)
 class Custom:
@@ -120,6 +131,11 @@ def extract(
     names = list(fields)
     specs = [fields[n] for n in names]
 
+    # Fields that only need the matches of a selector are read in one pass
+    # without building a tree; a custom extractor needs the whole tree.
+    one_pass = all(hasattr(spec, "from_matches") for spec in specs)
+    selectors = [spec.selector for spec in specs] if one_pass else []
+
     def run(batches):
         for batch in batches:
             htmls = batch.column(html_col).to_pylist()
@@ -130,6 +146,10 @@ def extract(
                     for c in cols:
                         c.append(None)
                     continue
+                if one_pass:
+                    for c, spec, found in zip(cols, specs, select_all(markup, selectors)):
+                        c.append(spec.from_matches(found, base))
+                    continue
                 doc = parse(markup)
                 for c, spec in zip(cols, specs):
                     c.append(spec(doc, base))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pagemill.functions.html import parse
+from pagemill.functions.html import parse, select_all
 from pagemill.operators.extract import Attrs, Count, Custom, Texts, extract
 
 BROKEN = (
@@ -68,3 +68,24 @@ def test_extract_round_trip(spark):
     assert out[1].t == ["Cunclosedz"] and out[1].links == ["https://h.example.com/z"] and out[1].n == 1
     assert out[0].first == "A"
     assert out[2].t is None and out[2].links is None
+
+
+ONE_PASS_SELECTORS = ["a", "p", "div p > a", ".a", "span.a", "#q", "[href]", "div span", "li", "ul > li",
+                      "title", "img", "div.a > div.a", "div .a a", "* > p", "ul li li", "p a"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(list("<>/=\"' abp&;xy") + [
+    "<p>", "</p>", "<li>", "</li>", "<ul>", "</ul>", "<div class='a'>", "</div>", "<script>", "</script>",
+    "<a href=x>", "</a>", "<br/>", "<td>", "<!--", "-->", "&amp;", "<span class=a>", "</span>", "<title>",
+    "</title>", "<img src=y>", "<table>", "<b id=q>"]), max_size=60).map("".join))
+def test_one_pass_selection_equals_tree(markup):
+    doc = parse(markup)
+    want = [[(e.attrs, e.text) for e in doc.select(s)] for s in ONE_PASS_SELECTORS]
+    assert select_all(markup, ONE_PASS_SELECTORS) == want
+
+
+def test_one_pass_on_broken_page():
+    doc = parse(BROKEN)
+    sels = ["p", "div.a.b span.x", ".base span", "a", "ul[data-role=f] > li", "[data-role]"]
+    assert select_all(BROKEN, sels) == [[(e.attrs, e.text) for e in doc.select(s)] for s in sels]
