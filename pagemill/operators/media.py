@@ -87,23 +87,30 @@ def romanize(names: DataFrame, readings: DataFrame, name_col: str, out_col: str
     return names.join(slugs.select(name_col, slug.alias(out_col)), name_col, "left")
 
 
-def image_manifest(files: DataFrame, readings: DataFrame, width: int = TARGET_WIDTH) -> DataFrame:
+def image_manifest(files: DataFrame, readings: DataFrame, width: int = TARGET_WIDTH,
+                   done: DataFrame | None = None) -> DataFrame:
     """Plan each image conversion: destination ``{slug}_{seq}.webp``, width, proportional height.
 
     Files are numbered before non-images are filtered out; images need a
     width above 0 and a height.  Height is ``floor(width_target * h / w)``;
-    upscaling is allowed.  Columns: file_id, path, folder, slug, seq,
+    upscaling is allowed.  ``done`` (column ``destination``) lists images
+    already converted; they are left out (an anti join), so a rerun only
+    plans the rest.  Columns: file_id, path, folder, slug, seq,
     destination, target_width, target_height.
     """
     numbered = asset_sequence(files.select("file_id", "path", "folder", "file_name", "width", "height"))
     images = numbered.filter(F.col("width").isNotNull() & F.col("height").isNotNull() & (F.col("width") > 0))
     named = romanize(images.withColumn("safe_folder", tx.safe_name("folder")), readings, "safe_folder")
-    return named.select(
+    planned = named.select(
         "file_id", "path", "folder", "slug", "seq",
         F.concat(F.col("slug"), F.lit("_"), F.col("seq").cast("string"), F.lit(".webp")).alias("destination"),
         F.lit(width).cast("int").alias("target_width"),
         F.floor(F.lit(width) * F.col("height").cast("double") / F.col("width")).cast("int").alias("target_height"),
     )
+    if done is not None:
+        finished = done.select("destination").distinct()
+        planned = planned.join(finished, "destination", "left_anti").select(*planned.columns)
+    return planned
 
 
 def asset_matching(titles: DataFrame, manifest: DataFrame, base_url: str) -> DataFrame:

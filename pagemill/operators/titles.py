@@ -134,8 +134,12 @@ def _int_or_null(c):
     return tx.extract_number(c, "bigint", None)
 
 
-def title_records(pages: DataFrame) -> DataFrame:
-    """Thirteen cleaned fields per parsed title page (plus raw release and buttons)."""
+def title_records(pages: DataFrame, cut_name: bool = False) -> DataFrame:
+    """Thirteen cleaned fields per parsed title page (plus raw release and buttons).
+
+    ``cut_name=True`` keeps the Chinese name only up to its first space, the
+    short form older catalogue pages used.
+    """
     def first(a):
         return F.get(F.col(a), 0)
 
@@ -150,7 +154,7 @@ def title_records(pages: DataFrame) -> DataFrame:
     return pages.select(
         "url",
         title_id(F.col("url")).alias("title_id"),
-        first("cn_text").alias("cn_name"),
+        (tx.before_first(first("cn_text"), " ") if cut_name else first("cn_text")).alias("cn_name"),
         lab(LABEL_ALT_NAME).alias("alt_name"),
         first("genre_text").alias("genre"),
         _int_or_null(first("year_text")).alias("year"),
@@ -176,8 +180,9 @@ TITLE_DETAIL_COLUMNS = [
 ]
 
 
-def parse_titles(snapshots: DataFrame) -> DataFrame:
-    return title_records(extract(snapshots, TITLE_FIELDS, ["url", "crawl_date"]))
+def parse_titles(snapshots: DataFrame, cut_name: bool = False) -> DataFrame:
+    """Parse title page snapshots (url, crawl_date, html) into title records."""
+    return title_records(extract(snapshots, TITLE_FIELDS, ["url", "crawl_date"]), cut_name)
 
 
 def provider_of(text) -> F.Column:
@@ -285,22 +290,65 @@ def translation_lookup(memory: DataFrame) -> DataFrame:
     )
 
 
-def translate_columns(df: DataFrame, columns: list[str], memory: DataFrame, key: str = "url") -> DataFrame:
+def translate_columns(df: DataFrame, columns: list[str], memory: DataFrame, key: str = "url",
+                      translator=None) -> DataFrame:
     """Attach the stored translation of each column's exact text.
 
     One join for all columns: values are unpivoted to (key, field, text),
     joined once to the translation table and pivoted back.  Adds
-    ``{column}_tr`` (NULL when no translation).
+    ``{column}_tr`` (NULL when no translation).  ``translator``, when given,
+    is a function from a list of texts to a list of translations (None for a
+    failure); it is called inside Arrow batches on the distinct texts that
+    have no stored translation, each text once.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("text")) for c in columns])
     long = df.select(key, F.explode(pairs).alias("p")).select(key, "p.field", "p.text").filter(F.col("text").isNotNull())
     lookup = translation_lookup(memory).withColumnRenamed("source_text", "text")
+    if translator is not None:
+        lookup = lookup.unionByName(translate_missing(long.select("text"), lookup, translator))
     tr = long.join(lookup, "text", "inner").groupBy(key).agg(
         *[F.max(F.when(F.col("field") == c, F.col("translated"))).alias(f"{c}_tr") for c in columns]
     )
     return df.join(tr, key, "left")
 
 
+def translate_missing(texts: DataFrame, lookup: DataFrame, translator) -> DataFrame:
+    """Translations of the distinct texts that ``lookup`` (text, translated) lacks.
+
+    Each distinct text is sent once; failures (None) are dropped so the
+    original text stays.  Columns: text, translated.
+    """
+    import pyarrow as pa
+
+    from pagemill.session import ship_package
+
+    todo = texts.filter(F.col("text").isNotNull()).distinct().join(lookup.select("text"), "text", "left_anti")
+    schema = T.StructType([T.StructField("text", T.StringType()), T.StructField("translated", T.StringType())])
+
+    def run(batches):
+        for b in batches:
+            src = b.column("text").to_pylist()
+            out = list(translator(src)) if src else []
+            yield pa.RecordBatch.from_pydict(
+                {"text": pa.array(src, pa.string()), "translated": pa.array(out, pa.string())})
+
+    ship_package(texts.sparkSession)
+    return todo.mapInArrow(run, schema).filter(F.col("translated").isNotNull())
+
+
+def name_buckets(df: DataFrame, en_col: str = "en_name", name_col: str = "cn_name",
+                 root: str = "") -> DataFrame:
+    """Put titles in the ``en`` or ``no en`` bucket by whether an English name exists.
+
+    Adds ``bucket`` and ``folder`` (``root/bucket/safe name``); write with
+    ``partitionBy('bucket')`` to get one folder per bucket.
+    """
+    bucket = F.when(F.col(en_col).isNotNull(), F.lit("en")).otherwise(F.lit("no en"))
+    return df.withColumn("bucket", bucket).withColumn(
+        "folder", F.concat_ws("/", F.lit(root.rstrip("/")) if root else F.lit(""), F.col("bucket"),
+                              tx.safe_name(name_col)))
+
+
 def translation_backlog(df: DataFrame, columns: list[str], memory: DataFrame, key: str = "url") -> DataFrame:
     """Distinct (field, text) values with no stored translation, and how many rows carry them."""
     pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("text")) for c in columns])

@@ -49,8 +49,8 @@ def latin_name(spark: SparkSession, root: str) -> DataFrame:
 
 def name_buckets(spark: SparkSession, root: str) -> DataFrame:
     """'en' or 'no en' by whether an English name exists."""
-    t = latin_name(spark, root)
-    return t.select("url", F.when(F.col("en_name").isNotNull(), "en").otherwise("no en").alias("bucket"))
+    t = title_details(spark, root).select("url", "cn_name", tx.latin_name("alt_name").alias("en_name"))
+    return tt.name_buckets(t).select("url", "bucket")
 
 
 def title_search_urls(spark: SparkSession, root: str, templates: dict[str, str] | None = None) -> DataFrame:

@@ -238,3 +238,47 @@ def test_report_sink_round_trips(spark, scratch):
                            T.StructField("price", T.DoubleType())])
     back = workbook_scan(spark, os.path.join(scratch, "xl"), schema, sheet="data")
     assert sorted((r.city, r.url, r.price) for r in back.collect()) == sorted(tuple(r) for r in detail.collect())
+
+
+def test_translate_columns_with_a_translator(spark):
+    df = spark.createDataFrame([("t1", "剧情", "主演甲"), ("t2", "喜剧", None), ("t3", "剧情", "失败")],
+                               "url string, genre string, actors string")
+    memory = spark.createDataFrame([(1, "剧情", "Drama", "zh", "en", dt.datetime(2026, 3, 2))],
+                                   "entry_id long, source_text string, translated string, source_lang string, "
+                                   "target_lang string, updated_at timestamp")
+
+    def translator(texts):
+        # A made-up translator for the test: fails on one text.
+        return [None if t == "失败" else f"EN({t})" for t in texts]
+
+    out = {r.url: (r.genre_tr, r.actors_tr) for r in
+           tt.translate_columns(df, ["genre", "actors"], memory, translator=translator).collect()}
+    assert out == {"t1": ("Drama", "EN(主演甲)"), "t2": ("EN(喜剧)", None), "t3": ("Drama", None)}
+
+
+def test_name_buckets_operator(spark):
+    df = spark.createDataFrame([("u1", "琅琊榜", "Nirvana"), ("u2", "庆余年: 第二季", None)],
+                               "url string, cn_name string, en_name string")
+    got = {r.url: (r.bucket, r.folder) for r in tt.name_buckets(df, root="/out").collect()}
+    assert got == {"u1": ("en", "/out/en/琅琊榜"), "u2": ("no en", "/out/no en/庆余年第二季")}
+
+
+def test_image_manifest_skips_done(spark):
+    files = spark.createDataFrame(
+        [(1, "/assets/raw/甲乙/a.jpg", "甲乙", "a.jpg", 200, 103), (2, "/assets/raw/甲乙/b.png", "甲乙", "b.png", 103, 103),
+         (3, "/assets/raw/甲乙/c.txt", "甲乙", "c.txt", None, None)],
+        "file_id long, path string, folder string, file_name string, width int, height int")
+    readings = spark.createDataFrame([("甲", "jia3"), ("乙", "yi3")], "token string, latin string")
+    plan = {r.file_id: (r.destination, r.target_height) for r in md.image_manifest(files, readings).collect()}
+    assert plan == {1: ("jia-yi_0.webp", 515), 2: ("jia-yi_1.webp", 1000)}
+    done = spark.createDataFrame([("jia-yi_0.webp",)], "destination string")
+    assert [r.file_id for r in md.image_manifest(files, readings, done=done).collect()] == [2]
+
+
+def test_title_name_cut(spark):
+    # A made-up title page for the test.
+    pages = spark.createDataFrame(
+        [("https://shows.example.com/subject/7/", dt.date(2026, 3, 2), '<h1><span>庆余年 第二季</span></h1>')],
+        "url string, crawl_date date, html string")
+    assert tt.parse_titles(pages).first().cn_name == "庆余年 第二季"
+    assert tt.parse_titles(pages, cut_name=True).first().cn_name == "庆余年"
