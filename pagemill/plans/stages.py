@@ -8,8 +8,10 @@ persist them the way a crawl pipeline runs day to day:
   partitions it recomputes;
 * small per-round summaries are computed from the written table, so the
   expensive plan (page parsing) never runs twice;
-* the merged listing table is published as a new version and switched by a
-  pointer file, so a job never overwrites the path it reads;
+* tables that are not split by round (the merged listing table, the rental
+  tables, the title stage tables) are published as new versions and
+  switched by a pointer file, so a job never overwrites the path it reads
+  and never deletes an earlier version;
 * the title catalogue is split into stage tables (fields, links,
   translations) that later stages read back, so each stage can rerun alone.
 
@@ -70,11 +72,16 @@ def write_sale_price_report(spark: SparkSession, root: str, out: str) -> dict[st
 
 
 def write_rental_harvest(spark: SparkSession, root: str, out: str) -> dict[str, str]:
-    """The station table and the rental table (cards with a missing size are kept)."""
-    stations, rentals = os.path.join(out, "stations"), os.path.join(out, "rentals")
-    pr.station_index(spark, root).write.mode("overwrite").parquet(stations)
-    pr.rental_harvest(spark, root).write.mode("overwrite").parquet(rentals)
-    return {"stations": stations, "rentals": rentals}
+    """The station table and the rental table (cards with a missing size are kept).
+
+    Each is published as a new version under ``out/stations`` and
+    ``out/rentals`` (read the newest with ``read_current``); earlier
+    versions are left in place.
+    """
+    return {
+        "stations": publish_version(pr.station_index(spark, root), os.path.join(out, "stations")),
+        "rentals": publish_version(pr.rental_harvest(spark, root), os.path.join(out, "rentals")),
+    }
 
 
 def write_rental_price_report(spark: SparkSession, root: str, out: str) -> str:
@@ -101,31 +108,39 @@ def publish_listing_upsert(spark: SparkSession, root: str, table: str) -> str:
     return publish_version(merged, table)
 
 
-def write_title_stages(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+TITLE_STAGES = ("fields", "provider_links", "search_links", "translations")
+
+
+def write_title_stages(spark: SparkSession, root: str, out: str,
+                       stages: tuple[str, ...] = TITLE_STAGES) -> dict[str, str]:
     """Stage tables of the title catalogue: fields, links and translations.
 
     ``fields`` holds the parsed title pages (with the raw provider buttons);
-    ``links`` the provider links and the search-result matches; and
-    ``translations`` the stored translations of genre and actors.  The
-    catalogue is built from these tables by ``catalogue_from_stages``.
+    ``provider_links`` and ``search_links`` the resolved links; and
+    ``translations`` the stored translations of genre and actors.  Each
+    stage is published as a new version under ``out/{stage}``, so any stage
+    can be rerun alone (pass ``stages``) while the others keep their newest
+    version; the catalogue is built from the newest versions by
+    ``catalogue_from_stages``.
     """
-    paths = {k: os.path.join(out, k) for k in ("fields", "provider_links", "search_links", "translations")}
-    pt.parsed_titles(spark, root).write.mode("overwrite").parquet(paths["fields"])
-    fields = spark.read.parquet(paths["fields"])
-    tt.provider_links(fields.select("url", "buttons"), pt.redirect_resolution(spark, root)).write.mode(
-        "overwrite").parquet(paths["provider_links"])
-    pt.search_link_matches(spark, root).write.mode("overwrite").parquet(paths["search_links"])
-    tt.translate_columns(fields.select("url", "genre", "actors"), ["genre", "actors"],
-                         read_table(spark, root, "translation_memory")).write.mode("overwrite").parquet(
-        paths["translations"])
+    paths = {}
+    if "fields" in stages:
+        paths["fields"] = publish_version(pt.parsed_titles(spark, root), os.path.join(out, "fields"))
+    fields = read_current(spark, os.path.join(out, "fields"))
+    if "provider_links" in stages:
+        paths["provider_links"] = publish_version(
+            tt.provider_links(fields.select("url", "buttons"), pt.redirect_resolution(spark, root)),
+            os.path.join(out, "provider_links"))
+    if "search_links" in stages:
+        paths["search_links"] = publish_version(pt.search_link_matches(spark, root), os.path.join(out, "search_links"))
+    if "translations" in stages:
+        paths["translations"] = publish_version(
+            tt.translate_columns(fields.select("url", "genre", "actors"), ["genre", "actors"],
+                                 read_table(spark, root, "translation_memory")),
+            os.path.join(out, "translations"))
     return paths
 
 
-def catalogue_from_stages(spark: SparkSession, stages: dict[str, str]) -> DataFrame:
-    """The title catalogue assembled from the stage tables written by ``write_title_stages``."""
-    return pt.assemble_catalogue(
-        spark.read.parquet(stages["fields"]),
-        spark.read.parquet(stages["provider_links"]),
-        spark.read.parquet(stages["search_links"]),
-        spark.read.parquet(stages["translations"]),
-    )
+def catalogue_from_stages(spark: SparkSession, out: str) -> DataFrame:
+    """The title catalogue assembled from the newest stage tables under ``out``."""
+    return pt.assemble_catalogue(*[read_current(spark, os.path.join(out, name)) for name in TITLE_STAGES])

@@ -44,7 +44,9 @@ def publish_version(df: DataFrame, path: str, partition_by: list[str] | None = N
     (readers of them are unaffected); removing them is the owner's decision.
     """
     spark = df.sparkSession
-    version = datetime.now(timezone.utc).strftime("v%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    # Microsecond time first, so versions sort by publication time; the random
+    # suffix keeps two writers in the same microsecond apart.
+    version = datetime.now(timezone.utc).strftime("v%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     target = f"{path.rstrip('/')}/{version}"
     w = df.write.mode("errorifexists")
     if partition_by:

@@ -10,6 +10,7 @@ from pagemill.plans import crawl as pc
 from pagemill.plans import housing as ph
 from pagemill.plans import stages
 from pagemill.plans import titles as pt
+from pagemill.sources.sinks import read_current
 
 
 def rows(df):
@@ -55,13 +56,27 @@ def test_listing_upsert_versions(spark, small_dir, scratch):
 
 
 def test_catalogue_from_stages(spark, small_dir, scratch):
-    paths = stages.write_title_stages(spark, small_dir, scratch)
-    assert rows(stages.catalogue_from_stages(spark, paths)) == rows(pt.title_catalogue(spark, small_dir))
+    stages.write_title_stages(spark, small_dir, scratch)
+    first = rows(stages.catalogue_from_stages(spark, scratch))
+    assert first == rows(pt.title_catalogue(spark, small_dir))
+    again = stages.write_title_stages(spark, small_dir, scratch, stages=("translations",))
+    assert list(again) == ["translations"]
+    assert rows(stages.catalogue_from_stages(spark, scratch)) == first
 
 
 def test_rental_outputs(spark, small_dir, scratch):
     paths = stages.write_rental_harvest(spark, small_dir, os.path.join(scratch, "rent"))
     assert spark.read.parquet(paths["rentals"]).count() > 0
+    assert read_current(spark, os.path.join(scratch, "rent", "stations")).count() > 0
     report = stages.write_rental_price_report(spark, small_dir, os.path.join(scratch, "report"))
     assert {n for n in os.listdir(report) if n.startswith("dimension=")} == {
         "dimension=station", "dimension=line", "dimension=city"}
+
+
+def test_newest_version_wins_within_a_second(spark, scratch):
+    from pagemill.sources.sinks import publish_version
+
+    table = os.path.join(scratch, "versions")
+    for i in range(4):
+        publish_version(spark.range(i, i + 1), table)
+    assert read_current(spark, table).first().id == 3
