@@ -10,6 +10,7 @@ from __future__ import annotations
 import html as htmllib
 import os
 import re
+from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 import duckdb
@@ -197,3 +198,67 @@ def test_sale_and_title_fields(spark, root):
                      float(rating) if rating else 0.0)
     got = {r.url: (r.cn_name, r.genre, r.year, r.votings, r.rating) for r in titles.title_details(spark, root).collect()}
     assert diff(got, want) == []
+
+
+class _Tree(HTMLParser):
+    """A second, independent page tree from the standard library parser."""
+
+    VOID = {"br", "img", "hr", "meta", "link", "input"}
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.root = {"tag": "#", "parent": None, "children": []}
+        self.cur = self.root
+
+    def handle_starttag(self, tag, attrs):
+        node = {"tag": tag, "parent": self.cur, "children": []}
+        self.cur["children"].append(node)
+        if tag not in self.VOID:
+            self.cur = node
+
+    def handle_endtag(self, tag):
+        node = self.cur
+        while node is not None and node["tag"] != tag:
+            node = node["parent"]
+        if node is not None and node["parent"] is not None:
+            self.cur = node["parent"]
+
+    def handle_data(self, data):
+        self.cur["children"].append(data)
+
+
+def _text(node):
+    return "".join(c if isinstance(c, str) else ("" if c["tag"] in ("script", "style") else _text(c))
+                   for c in node["children"])
+
+
+def _spans(node):
+    for c in node["children"]:
+        if not isinstance(c, str):
+            if c["tag"] == "span":
+                yield c
+            yield from _spans(c)
+
+
+def test_text_after_label(spark, root):
+    labels = ["又名:", "季数:", "集数:", "IMDb:"]
+    want = {}
+    for url, *_, html in snapshots(root, "title"):
+        tree = _Tree()
+        tree.feed(html)
+        tree.close()
+        for label in labels:
+            for span in _spans(tree.root):
+                if _text(span) != label:
+                    continue
+                rest = _text(span["parent"]).split(label, 1)[1]
+                cut = rest.find(label) if label in rest else len(rest)
+                siblings = span["parent"]["children"]
+                after = siblings[siblings.index(span) + 1:]
+                nxt = next((c for c in after if not isinstance(c, str) and c["tag"] == "span"), None)
+                if nxt is not None and _text(nxt) and 0 <= rest.find(_text(nxt)) < cut:
+                    cut = rest.find(_text(nxt))
+                want[(url, label)] = rest[:cut]
+                break
+    got = {(r.url, r.label): r.value for r in titles.text_after_label(spark, root).collect()}
+    assert diff(got, want) == []
