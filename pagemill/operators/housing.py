@@ -373,20 +373,12 @@ def sale_records(fields: DataFrame, missing_distance: float = 99999.0) -> DataFr
     staged = with_attrs.select(*keep, "attrs", *[v.alias(k) for k, v in base.items()])
     days = tx.days_listed(F.col("listed_on"), F.col("crawl_date"))
     staged = staged.withColumn("days_listed", days)
-    price, usable, built = F.col("total_price"), F.col("usable_area"), F.col("built_area")
-    valid_built = built.isNotNull() & (built != 0)
-    derived = {
-        "followers_per_day": tx.followers_per_day(F.col("followers"), F.col("days_listed")),
-        "usable_ratio": F.when(valid_built, F.try_divide(usable, built)),
-        "built_unit_price": F.when(valid_built, F.try_divide(price, built)),
-        "usable_unit_price": F.when(valid_built & (usable != 0), F.try_divide(price, usable)),
-    }
+    staged = staged.withColumn("followers_per_day", tx.followers_per_day(F.col("followers"), F.col("days_listed")))
     order = ["listing_id", "total_price", "usable_area", "built_area", "inner_area", "community", "build_year",
              "followers", "viewings", "listed_on", "days_listed", "followers_per_day", *st,
              "total_floors", "floor_band", "usable_ratio", "built_unit_price", "usable_unit_price",
              *ATTRIBUTE_COLUMNS]
-    out = staged.withColumns(derived)
-    return out.select(*keep, "attrs", *order)
+    return sale_ratios(staged).select(*keep, "attrs", *order)
 
 
 SALE_DETAIL_COLUMNS = [
