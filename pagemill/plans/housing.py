@@ -193,6 +193,28 @@ def area_price_trend(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def listing_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing: first and last round with a usable detail page, rounds seen, last price, still listed.
+
+    ``still_listed`` is true when the listing's last detailed round is its
+    city's latest round with any detailed listing, so listings that dropped
+    out (sold or withdrawn) stand out.  One aggregate per listing and one
+    small per-city aggregate joined back.
+    """
+    rec = sale_details(spark, root).select("url", "crawl_date", "total_price").withColumn("city", tx.host_label("url"))
+    per = rec.groupBy("url", "city").agg(
+        F.min("crawl_date").alias("first_crawl_date"),
+        F.max("crawl_date").alias("last_crawl_date"),
+        F.count_distinct("crawl_date").cast("int").alias("rounds_seen"),
+        F.max_by("total_price", "crawl_date").alias("last_total_price"),
+    )
+    latest = rec.groupBy("city").agg(F.max("crawl_date").alias("_latest"))
+    return per.join(latest, "city", "left").select(
+        "url", "city", "first_crawl_date", "last_crawl_date", "rounds_seen", "last_total_price",
+        (F.col("last_crawl_date") == F.col("_latest")).alias("still_listed"),
+    )
+
+
 def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Total price per round and its change since the listing's previous round."""
     rec = sale_details(spark, root).select("url", "crawl_date", "total_price")

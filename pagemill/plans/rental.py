@@ -96,3 +96,34 @@ def sale_rent_comparison(spark: SparkSession, root: str) -> DataFrame:
         "sale_listings", "sale_mean_unit_price", "rent_listings", "rent_mean_per_area",
         an.ratio(F.col("sale_mean_unit_price"), F.col("rent_mean_per_area")).alias("price_to_rent"),
     )
+
+
+def station_rent_yield(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Gross yearly rental yield per station: median rent per area over median sale unit price.
+
+    Sale side: latest-round listings with a station and a usable unit price
+    (in 10k yuan per square metre); rent side: the rental table (yuan per
+    square metre per month).  Medians are approximate (``percentile_approx``
+    keeps a bounded sketch per group, so a hot station needs no whole group
+    in memory).  gross_yield = 12 * median rent / (median unit price * 10000).
+    """
+    sale = (
+        latest_round_sale_records(spark, root)
+        .filter(F.col("station").isNotNull() & F.col("usable_unit_price").isNotNull())
+        .groupBy("city", "station")
+        .agg(F.count(F.lit(1)).alias("sale_listings"),
+             F.percentile_approx("usable_unit_price", 0.5, accuracy).alias("median_unit_price"))
+    )
+    rent = (
+        rental_harvest(spark, root)
+        .filter(F.col("station").isNotNull() & F.col("rent_per_area").isNotNull())
+        .groupBy("city", "station")
+        .agg(F.count(F.lit(1)).alias("rent_listings"),
+             F.percentile_approx("rent_per_area", 0.5, accuracy).alias("median_rent_per_area"))
+    )
+    yearly = F.lit(12.0) * F.col("median_rent_per_area")
+    price = F.col("median_unit_price") * F.lit(10000.0)
+    return sale.join(rent, ["city", "station"], "inner").select(
+        "city", "station", "sale_listings", "median_unit_price", "rent_listings", "median_rent_per_area",
+        an.ratio(yearly, price).alias("gross_yield"),
+    )
