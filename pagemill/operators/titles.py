@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from pagemill.functions import text as tx
 from pagemill.operators.extract import Custom, Texts, extract, safe_urljoin
-from pagemill.operators.tables import last_row_wins
 
 # Labels whose following text holds a field: alternative name, season, episodes, IMDb id.
 DEFAULT_LABELS = ("又名:", "季数:", "集数:", "IMDb:")
