@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagemill.functions import text as tx
 from pagemill.operators.ranking import number_rows
@@ -58,6 +59,13 @@ def _when(cond_col: str, html: Column) -> Column:
     return F.when(F.col(cond_col).isNotNull(), html)
 
 
+def _fact(df: DataFrame, col: str) -> Column:
+    """A fact as escaped text: numbers lose only a trailing ``.0``; text is shown as it is."""
+    if isinstance(df.schema[col].dataType, T.NumericType):
+        return _esc(tx.number_text(col))
+    return _esc(F.col(col).cast("string"))
+
+
 # Digest layout: links and facts in display order (label, column).
 DIGEST_LINKS = [("Youtube", "youtube"), ("MangoTV", "mangotv"), ("Tencent", "tencent"),
                 ("iQiyi", "iqiyi"), ("Other", "other"), ("IMDB", "imdb")]
@@ -80,7 +88,7 @@ def digest_fragments(titles: DataFrame, order: str = "url") -> DataFrame:
             parts.append(_when(col, _div(_link(F.col(col), f"{label} Link"))))
     for label, col in DIGEST_FACTS:
         if col in titles.columns:
-            parts.append(_when(col, _div(F.concat(F.lit(f"{label}: "), _esc(tx.number_text(col))))))
+            parts.append(_when(col, _div(F.concat(F.lit(f"{label}: "), _fact(titles, col)))))
     parts.append(F.lit("<br/><br/><br/>"))
     return titles.select("url", F.concat_ws("", *parts).alias("fragment"), F.col(order).alias("sort_key"))
 
@@ -117,7 +125,7 @@ def article_fragments(entries: DataFrame) -> DataFrame:
             items.append(_when(col, F.concat(F.lit("<li>"), _link(F.col(col), label, True), F.lit("</li>"))))
     for label, col in ARTICLE_FACTS:
         if col in df.columns:
-            items.append(_when(col, F.concat(F.lit(f"<li>{label}: "), _esc(tx.number_text(col)), F.lit("</li>"))))
+            items.append(_when(col, F.concat(F.lit(f"<li>{label}: "), _fact(df, col), F.lit("</li>"))))
     if "actors_en" in df.columns:
         items.append(_when("actors", F.concat(
             F.lit("<li>Actors: "), F.coalesce(_esc("actors_en"), _esc("actors")),

@@ -98,3 +98,19 @@ def test_image_heights(spark):
     readings = spark.createDataFrame([("甲", "jia3")], "token string, latin string")
     got = {r.file_id: r.target_height for r in md.image_manifest(files, readings).collect()}
     assert got == {1: 500, 2: 1000}
+
+
+def test_article_leaves_out_missing_values(spark):
+    from pagemill.operators import publish as pb
+
+    # A made-up list entry for the test: no summary, no video link, rating 0.
+    entries = spark.createDataFrame(
+        [("A_top", 1, "海洋", None, None, None, "https://moviedb.example.com/t/1", "Ocean 3.0", 0.0, 2, 40)],
+        "list_name string, rank int, cn_name string, en_name string, summary string, youtube string, "
+        "imdb string, alt_name_display string, rating double, season long, ep long")
+    html = pb.article_fragments(entries).first().fragment
+    for absent in ("nan", "None", "Youtube Playlist", "Douban Rating", "<div></div>"):
+        assert absent not in html
+    for present in ("<h2>1. 海洋 (海洋)</h2>", "IMDB Article", "<li>Alt Name: Ocean 3.0</li>",
+                    "<li>Season: 2</li>", "<li>EP: 40</li>"):
+        assert present in html
