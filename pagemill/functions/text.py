@@ -173,9 +173,9 @@ def parse_date(c) -> Column:
 
 
 def days_listed(listed_on, as_of, default=1.0) -> Column:
-    """Days from the listing date to ``as_of``; may be 0 or negative; default when unknown."""
+    """Days from the listing date to ``as_of``; may be 0 or negative; default when unknown (None: NULL)."""
     d = F.datediff(_col(as_of), _col(listed_on)).cast("double")
-    return F.coalesce(d, F.lit(float(default)))
+    return d if default is None else F.coalesce(d, F.lit(float(default)))
 
 
 def followers_per_day(followers, days) -> Column:

@@ -324,44 +324,68 @@ def _first(arr: str) -> Column:
     return F.get(F.col(arr), 0)
 
 
-def _count_text(c: Column) -> Column:
-    return F.coalesce(tx.strip_text(tx.ascii_digits(c)).try_cast("bigint"), F.lit(0).cast("bigint"))
+def _count_text(c: Column, default=0) -> Column:
+    v = tx.strip_text(tx.ascii_digits(c)).try_cast("bigint")
+    return v if default is None else F.coalesce(v, F.lit(default).cast("bigint"))
+
+
+# Values a sale record takes when the page does not give one, as the listing
+# spreadsheet kept them; any of them can be set to None (a missing value).
+SALE_DEFAULTS = {
+    "total_price": 0.0,
+    "build_year": 0,
+    "followers": 0,
+    "viewings": 0,
+    "days_listed": 1.0,
+    "station_distance_m": 99999.0,
+}
+
 
+def nearest_station_cols(missing: float | None = 99999.0) -> dict[str, Column]:
+    """The first listed nearby station and its distance in metres (not the minimum).
 
-def nearest_station_cols(missing: float = 99999.0) -> dict[str, Column]:
-    """The first listed nearby station and its distance in metres (not the minimum)."""
+    ``missing`` is the distance when there is no station or it does not
+    parse (None: a missing value).
+    """
     dist = tx.parse_with_unit(_first("station_distances"), "米")
     return {
         "nearby_stations": F.col("nearby_stations").cast("bigint"),
         "station": _first("station_names"),
-        "station_distance_m": F.coalesce(dist, F.lit(float(missing))),
+        "station_distance_m": dist if missing is None else F.coalesce(dist, F.lit(float(missing))),
     }
 
 
-def sale_records(fields: DataFrame, missing_distance: float = 99999.0) -> DataFrame:
+def sale_records(fields: DataFrame, missing_distance: float | None = None,
+                 defaults: dict | None = None) -> DataFrame:
     """Typed sale record per parsed page (see ``sale_page_fields``).
 
-    ``as_of`` is the crawl date.  Defaults follow the listing spreadsheet:
-    price 0, usable area 0, build year 0, counts 0, days listed 1.  The
+    ``as_of`` is the crawl date.  Defaults follow the listing spreadsheet
+    (``SALE_DEFAULTS``: price 0, build year 0, counts 0, days listed 1,
+    station distance 99999; usable area is 0 when no room cell parses);
+    ``defaults`` overrides any of them, and None makes it a missing value.
+    ``missing_distance`` is a shorthand for the distance default.  The
     base values are computed in one projection and the ratios in the next,
     so a value used by several columns (areas, price, days) is computed once
     per row.
     """
+    d = dict(SALE_DEFAULTS, **(defaults or {}))
+    if missing_distance is not None:
+        d["station_distance_m"] = missing_distance
     with_attrs = with_attribute_map(fields)
     a = F.col("attrs")
     floor = F.try_element_at(a, F.lit(LABEL_FLOOR))
-    st = nearest_station_cols(missing_distance)
+    st = nearest_station_cols(d["station_distance_m"])
+    price = tx.strip_text(tx.ascii_digits(_first("total_text"))).try_cast("double")
     base = {
         "listing_id": listing_id("url"),
-        "total_price": F.coalesce(
-            tx.strip_text(tx.ascii_digits(_first("total_text"))).try_cast("double"), F.lit(0.0)),
+        "total_price": price if d["total_price"] is None else F.coalesce(price, F.lit(float(d["total_price"]))),
         "usable_area": sum_extracted(F.col("room_cells")),
         "built_area": tx.parse_with_unit(F.try_element_at(a, F.lit(LABEL_BUILT_AREA)), "㎡"),
         "inner_area": tx.parse_with_unit(F.try_element_at(a, F.lit(LABEL_INNER_AREA)), "㎡"),
         "community": _first("community_text"),
-        "build_year": tx.build_year(tx.strip_text(_first("subinfo_text"))),
-        "followers": _count_text(_first("fav_text")),
-        "viewings": _count_text(_first("cart_text")),
+        "build_year": tx.build_year(tx.strip_text(_first("subinfo_text")), d["build_year"]),
+        "followers": _count_text(_first("fav_text"), d["followers"]),
+        "viewings": _count_text(_first("cart_text"), d["viewings"]),
         "listed_on": tx.parse_date(F.try_element_at(a, F.lit(LABEL_LISTED))),
         **st,
         "total_floors": F.when(floor.isNotNull(), tx.extract_number(floor, "double", 0.0)),
@@ -371,7 +395,7 @@ def sale_records(fields: DataFrame, missing_distance: float = 99999.0) -> DataFr
         base[name] = F.try_element_at(a, F.lit(label))
     keep = [c for c in fields.columns if c not in SALE_FIELDS]
     staged = with_attrs.select(*keep, "attrs", *[v.alias(k) for k, v in base.items()])
-    days = tx.days_listed(F.col("listed_on"), F.col("crawl_date"))
+    days = tx.days_listed(F.col("listed_on"), F.col("crawl_date"), d["days_listed"])
     staged = staged.withColumn("days_listed", days)
     staged = staged.withColumn("followers_per_day", tx.followers_per_day(F.col("followers"), F.col("days_listed")))
     order = ["listing_id", "total_price", "usable_area", "built_area", "inner_area", "community", "build_year",

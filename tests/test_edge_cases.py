@@ -114,3 +114,18 @@ def test_article_leaves_out_missing_values(spark):
     for present in ("<h2>1. 海洋 (海洋)</h2>", "IMDB Article", "<li>Alt Name: Ocean 3.0</li>",
                     "<li>Season: 2</li>", "<li>EP: 40</li>"):
         assert present in html
+
+
+def test_sale_defaults_can_be_missing(spark):
+    # A made-up sale page for the test with no price, year, counts, date or station.
+    pages = spark.createDataFrame([("https://zq.homes.example.com/resale/1.html", dt.date(2026, 3, 2), "<p>empty")],
+                                  "url string, crawl_date date, html string")
+    fields = hs.sale_page_fields(pages)
+    kept = hs.sale_records(fields).first()
+    assert (kept.total_price, kept.build_year, kept.followers, kept.days_listed, kept.station_distance_m) == (
+        0.0, 0, 0, 1.0, 99999.0)
+    none = {k: None for k in hs.SALE_DEFAULTS}
+    cleared = hs.sale_records(fields, defaults=none).first()
+    assert (cleared.total_price, cleared.build_year, cleared.followers, cleared.viewings, cleared.days_listed,
+            cleared.station_distance_m) == (None, None, None, None, None, None)
+    assert hs.sale_records(fields, missing_distance=-1.0).first().station_distance_m == -1.0
