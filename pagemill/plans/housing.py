@@ -16,6 +16,7 @@ from pagemill.operators import housing as hs
 from pagemill.operators import tables as tb
 from pagemill.sources.snapshots import chosen_fetches, latest_snapshots, usable
 from pagemill.sources.tables import fetch_log
+from pagemill.sources.workbook import WORKBOOK_ROWS
 
 SALE_DIMENSIONS = [
     "station", "floor_band", "layout", "decoration", "elevator", "usage", "tenure",
@@ -263,7 +264,7 @@ def listing_upsert(spark: SparkSession, root: str, base: DataFrame | None = None
                          "built_area", "community", "usable_unit_price")
 
 
-def report_workbooks(spark: SparkSession, root: str, max_rows: int = 1_000_000) -> DataFrame:
+def report_workbooks(spark: SparkSession, root: str, max_rows: int = WORKBOOK_ROWS) -> DataFrame:
     """Sale detail rows and per-dimension means as one workbook per round and city (and part)."""
     from pagemill.sources.workbook import report_workbooks as build
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagemill.session import ship_package
+from pagemill.sources.workbook import WORKBOOK_ROWS
 
 POINTER = "_CURRENT"  # pointer files are named _CURRENT.{version}
 
@@ -142,7 +143,7 @@ def html_sink(docs: DataFrame, root: str) -> DataFrame:
 
 
 def report_sink(detail: DataFrame, stats: DataFrame, path: str, by: list[str], format: str = "parquet",
-                order_by: str | None = None, max_rows: int = 1_000_000) -> dict[str, str] | DataFrame:
+                order_by: str | None = None, max_rows: int = WORKBOOK_ROWS) -> dict[str, str] | DataFrame:
     """Write a detail table and its per-dimension statistics, one report per group of ``by``.
 
     ``format='parquet'``: ``path/detail`` partitioned by ``by`` and

@@ -28,6 +28,9 @@ _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _RNS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_RNS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 EXCEL_MAX_ROWS = 1_048_576
+# Detail rows per workbook part.  One part is built in one Python task, so this
+# bounds that task's memory; Excel's own limit is about a million rows.
+WORKBOOK_ROWS = 200_000
 _INVALID_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
 
 
@@ -186,14 +189,15 @@ def workbook_scan(spark: SparkSession, path: str, schema: T.StructType, sheet: s
     ])
 
 
-def report_workbooks(detail: DataFrame, stats: DataFrame, by: list[str], max_rows: int = 1_000_000) -> DataFrame:
+def report_workbooks(detail: DataFrame, stats: DataFrame, by: list[str], max_rows: int = WORKBOOK_ROWS) -> DataFrame:
     """One workbook per group of ``by`` (for example round and city) and part.
 
     The ``data`` sheet holds the group's detail rows; part 0 also carries one
     sheet per dimension of ``stats`` (columns: *by, dimension, ...).  Groups
-    larger than ``max_rows`` are split into parts by a hash of all columns,
-    so no workbook passes Excel's row limit and no task holds an unbounded
-    group.  Columns: *by, part, file_name, content.
+    larger than ``max_rows`` are split into parts by a hash of all columns
+    (parts are about equal, so a part may hold slightly more than
+    ``max_rows``), so no workbook passes Excel's row limit and no task holds
+    an unbounded group.  Columns: *by, part, file_name, content.
     """
     max_rows = min(max_rows, EXCEL_MAX_ROWS - 1)
     sizes = detail.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
