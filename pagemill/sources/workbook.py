@@ -168,18 +168,19 @@ def workbook_scan(spark: SparkSession, path: str, schema: T.StructType, sheet: s
     raw_schema = T.StructType([T.StructField("source_file", T.StringType())]
                               + [T.StructField(n, T.StringType()) for n in names])
 
+    chunk = 50_000  # rows per output batch, so a large workbook never becomes one huge batch
+
     def run(batches):
         for b in batches:
-            out = {n: [] for n in ["source_file"] + names}
             for p, content in zip(b.column("path").to_pylist(), b.column("content").to_pylist()):
                 header, rows = read_sheet(content, sheet)
-                idx = {h: i for i, h in enumerate(header)}
-                for r in rows:
-                    out["source_file"].append(p)
-                    for n in names:
-                        i = idx.get(n)
-                        out[n].append(r[i] if i is not None and i < len(r) else None)
-            yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.string()) for k, v in out.items()})
+                idx = [header.index(n) if n in header else None for n in names]
+                for start in range(0, len(rows), chunk):
+                    part = rows[start:start + chunk]
+                    cols = {"source_file": pa.array([p] * len(part), pa.string())}
+                    for n, i in zip(names, idx):
+                        cols[n] = pa.array([r[i] if i is not None and i < len(r) else None for r in part], pa.string())
+                    yield pa.RecordBatch.from_pydict(cols)
 
     ship_package(files.sparkSession)
     raw = files.select("path", "content").mapInArrow(run, raw_schema)
