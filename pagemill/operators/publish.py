@@ -147,13 +147,15 @@ def article_fragments(entries: DataFrame) -> DataFrame:
 
 
 def paged(df: DataFrame, order: str, page_size: int = 500) -> DataFrame:
-    """Split rows into pages of about ``page_size`` by ranges of ``order``.
+    """Split rows into pages of ``page_size`` in the order of ``order`` (a unique column).
 
-    Range partitioning (sampled bounds) gives every page its own task, so no
-    single task sees the whole document.  Adds ``page`` (1-based).
+    Rows are numbered with ``number_rows`` (checkpointed, so the input is
+    computed once), and row n goes to page n // page_size + 1; every page but
+    the last holds exactly ``page_size`` rows, so no task builds an
+    unbounded document.  Adds ``page`` (1-based).
     """
-    n = max(1, -(-df.count() // page_size))
-    return df.repartitionByRange(n, order).withColumn("page", F.spark_partition_id() + 1)
+    numbered = number_rows(df, [F.col(order).asc()], (), "_row", start=0)
+    return numbered.withColumn("page", (F.floor(F.col("_row") / F.lit(page_size)) + 1).cast("int")).drop("_row")
 
 
 def assemble(fragments: DataFrame, doc: str, order: str, page: str | None = None) -> DataFrame:

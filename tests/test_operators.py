@@ -282,3 +282,12 @@ def test_title_name_cut(spark):
         "url string, crawl_date date, html string")
     assert tt.parse_titles(pages).first().cn_name == "庆余年 第二季"
     assert tt.parse_titles(pages, cut_name=True).first().cn_name == "庆余年"
+
+
+def test_paged_documents_have_bounded_pages(spark):
+    df = spark.range(0, 1234).select(F.format_string("u%05d", "id").alias("url"), F.lit("<p>x</p>").alias("fragment"))
+    pages = pb.paged(df, "url", 500)
+    sizes = sorted((r.page, r["count"]) for r in pages.groupBy("page").count().collect())
+    assert sizes == [(1, 500), (2, 500), (3, 234)]
+    first = pages.filter("page = 1").agg(F.max("url").alias("m")).first().m
+    assert first == "u00499"
