@@ -9,7 +9,8 @@ a distributed sort does:
    group is cut into several partitions, and rows are sorted within each;
 2. ``monotonically_increasing_id`` gives each row its partition and local
    position; the sorted rows are checkpointed (reliably, to the session's
-   checkpoint folder) so the ids are fixed and the upstream plan runs once;
+   checkpoint folder), because the counts and the rows both read them and
+   must see the same cuts between partitions;
 3. a small table of per-(partition, group) counts (at most partitions x
    groups rows) yields each partition's offset within its group;
 4. the rows are joined to their offsets; the number is offset + position
@@ -33,17 +34,12 @@ def number_rows(
     name: str = "rank",
     start: int = 1,
     type: str = "bigint",
-    materialize: bool = True,
 ) -> DataFrame:
     """Add ``name``: ``start, start+1, …`` within each group by ``order``.
 
     ``order`` holds sort expressions (``F.col('x').asc_nulls_last()``); it
     must make the order total within a group (end with a unique column) for
     the numbers to be deterministic.  NULL group keys form their own group.
-    ``materialize=False`` skips the checkpoint and lets the counts and the
-    rows each evaluate the input; use it when the input is a cheap scan
-    (the range bounds are sampled deterministically and the order within a
-    partition is total, so both evaluations give every row the same id).
     """
     group = list(group)
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
@@ -52,10 +48,8 @@ def number_rows(
         .sortWithinPartitions(*keys)
         .withColumn("_row_id", F.monotonically_increasing_id())
     )
-    if materialize:
-        ensure_checkpoint_dir(df.sparkSession)
-        ided = ided.checkpoint(eager=True)
-    ided = ided.withColumns({
+    ensure_checkpoint_dir(df.sparkSession)
+    ided = ided.checkpoint(eager=True).withColumns({
         "_part": F.shiftright(F.col("_row_id"), _LOCAL_BITS),
         "_local": F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
     })
