@@ -39,11 +39,20 @@ CHUNK = 60_000  # stretches that are compared at a time
 
 _BASE = 0x9E3779B97F4A7C15
 _SYMBOLS = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64)
-_PLACE_BITS = 40
 
-#: A stretch: ``kind`` (see below), ``doc``, ``place`` (see _places), ``windows`` in it, and ``lead``, the bytes before its anchor.
-_STRETCH = "kind int, anchor long, stretch long, doc long, place long, windows int, lead int"
-_OPEN, _REPEATED = 0, 1
+# Stretches travel by the million, so where one lies is a single integer: from the top a tag of its text (rows that
+# share an id are told apart by it), its first byte, the bytes before its anchor, its windows, and whether it is
+# already known to repeat.  Places of a document sort by position.
+_START, _LEAD, _WINDOWS = 15, 8, 1
+
+
+def _place(tag: np.ndarray, start: np.ndarray, lead: np.ndarray | int, windows: np.ndarray, known: np.ndarray | int = 0) -> np.ndarray:
+    return tag << 47 | start << _START | lead << _LEAD | windows << _WINDOWS | known
+
+
+def _read_place(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tag, first byte, bytes before the anchor, windows."""
+    return place >> 47, place >> _START & 0xFFFFFFFF, place >> _LEAD & 127, place >> _WINDOWS & 127
 
 
 @functools.lru_cache(maxsize=1)
@@ -58,11 +67,6 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _places(start: np.ndarray, text_tag: np.ndarray) -> np.ndarray:
-    """A position with a tag of its text above it, so that rows that share an id are told apart."""
-    return text_tag << _PLACE_BITS | start
-
-
 def _tag(text: bytes) -> int:
     return xxhash.xxh32_intdigest(text) & 0xFFFF
 
@@ -97,15 +101,15 @@ def stretches(docs: list[int], data: list[bytes]) -> dict[str, np.ndarray]:
     whole = (sums[start + windows + WINDOW - 1] - sums[start]) * inverse[start]
     stretch = _mix(whole + _mix(lead.astype(np.uint64) << np.uint64(20) | windows.astype(np.uint64)))
     doc = np.array(docs, np.int64)[owner]
-    place = _places(start - begins[owner], np.array([_tag(d) for d in data], np.int64)[owner])
+    place = _place(np.array([_tag(d) for d in data], np.int64)[owner], start - begins[owner], lead, windows)
     anchor = anchors[at]
     order = np.lexsort((place, doc, stretch, anchor))
-    again = np.zeros(len(order), bool)
-    again[order[1:]] = (stretch[order[1:]] == stretch[order[:-1]]) & (anchor[order[1:]] == anchor[order[:-1]])
-    return {
-        "kind": np.where(again, _REPEATED, _OPEN).astype(np.int32), "anchor": anchor.view(np.int64), "stretch": stretch.view(np.int64),
-        "doc": doc, "place": place, "windows": windows.astype(np.int32), "lead": lead.astype(np.int32),
-    }
+    same = (stretch[order[1:]] == stretch[order[:-1]]) & (anchor[order[1:]] == anchor[order[:-1]])
+    known = order[1:][same]
+    place[known] |= 1
+    # Known ones are only passed on: their place instead of the anchor spreads them and keeps them apart.
+    anchor[known] = _mix(place[known].astype(np.uint64) + doc[known].astype(np.uint64) * np.uint64(_BASE))
+    return {"anchor": anchor.view(np.int64), "stretch": stretch.view(np.int64), "doc": doc, "place": place}
 
 
 def repeated_windows(text: np.ndarray, begin: np.ndarray, end: np.ndarray, age: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,24 +162,22 @@ def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _compare(edges: DataFrame, chunk: int) -> DataFrame:
-    """Repeated runs of windows among stretches with texts, sorted by anchor in each partition.
+    """Runs of windows among stretches with texts, which are sorted by anchor in each partition.
 
-    Rows have ``doc``, ``place``, ``windows`` and ``window``: null for a run that repeats, else the hash of a single
-    window that other chunks may hold as well.
+    ``window`` is null for a run that repeats.  Otherwise it is the hash of a single window, the first of its
+    kind in its chunk, that other chunks may hold as well.
     """
-    schema = "doc long, place long, windows int, window binary"
 
     def judge(t: pa.Table, split: bool) -> pa.RecordBatch:
-        n = t.num_rows
-        doc, place, lead, windows = (t.column(c).to_numpy() for c in ("doc", "place", "lead", "windows"))
+        doc, place = (t.column(c).to_numpy() for c in ("doc", "place"))
         data = t.column("text").to_pylist()
-        begin = CHOICES - 1 - lead.astype(np.int64)  # anchors start in row CHOICES - 1
+        tag, start, lead, windows = _read_place(place)
+        begin = CHOICES - 1 - lead  # anchors start in row CHOICES - 1
         end = begin + windows + WINDOW - 1
-        text = np.zeros((n, COLUMNS), np.uint8)
-        inside = (np.arange(COLUMNS) >= begin[:, None]) & (np.arange(COLUMNS) < end[:, None])
-        text[inside] = np.frombuffer(b"".join(data), np.uint8)
-        age = np.empty(n, np.int64)
-        age[np.lexsort((place + lead, doc))] = np.arange(n)
+        text = np.zeros((len(doc), COLUMNS), np.uint8)
+        text[(np.arange(COLUMNS) >= begin[:, None]) & (np.arange(COLUMNS) < end[:, None])] = np.frombuffer(b"".join(data), np.uint8)
+        age = np.empty(len(doc), np.int64)
+        age[np.lexsort((start + lead, tag, doc))] = np.arange(len(doc))
         repeated, first = repeated_windows(np.ascontiguousarray(text.T), begin, end, age)
         who, at, run = _runs(repeated)
         hashes: list[bytes | None] = [None] * len(who)
@@ -183,10 +185,8 @@ def _compare(edges: DataFrame, chunk: int) -> DataFrame:
             single, row = np.nonzero(first.T)
             hashes += [xxhash.xxh3_128_digest(data[i][r - begin[i] : r - begin[i] + WINDOW]) for i, r in zip(single, row, strict=True)]
             who, at, run = np.append(who, single), np.append(at, row), np.append(run, np.ones(len(row), np.int64))
-        return pa.RecordBatch.from_pydict({
-            "doc": pa.array(doc[who]), "place": pa.array(place[who] + at - begin[who]),
-            "windows": pa.array(run.astype(np.int32)), "window": pa.array(hashes, pa.binary()),
-        })
+        found = _place(tag[who], start[who] + at - begin[who], 0, run)
+        return pa.RecordBatch.from_pydict({"doc": pa.array(doc[who]), "place": pa.array(found), "window": pa.array(hashes, pa.binary())})
 
     def run(batches):
         held = None
@@ -208,56 +208,55 @@ def _compare(edges: DataFrame, chunk: int) -> DataFrame:
             yield judge(held, split == held.column("anchor")[0].as_py())
 
     ship_package(edges.sparkSession)
-    return edges.mapInArrow(run, schema)
+    return edges.mapInArrow(run, "doc long, place long, window binary")
 
 
-def repeated_ranges(docs: DataFrame, chunk: int = CHUNK) -> DataFrame:
-    """Runs of windows that repeat earlier ones: ``doc``, ``place`` and ``windows``.  ``docs`` has ``doc`` and ``text``."""
+def _repeats(docs: DataFrame, chunk: int) -> DataFrame:
+    """``_doc`` and ``places``: the runs of windows in a document that repeat earlier ones.
+
+    ``docs`` has ``_doc``, the document's number, and ``text``.
+    """
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = stretches(batch.column("doc").to_pylist(), [t.encode() for t in texts(batch)])
-        return pa.RecordBatch.from_pydict(found)
+        return pa.RecordBatch.from_pydict(stretches(batch.column("_doc").to_pylist(), [t.encode() for t in texts(batch)]))
 
     ensure_checkpoint_dir(docs.sparkSession)
-    cuts = map_texts(docs, cut, _STRETCH)
-    # Stretches that are known to repeat only pass through; a key of their own keeps them apart.
-    key = F.when(F.col("kind") == _REPEATED, F.xxhash64("doc", "place")).otherwise(F.col("anchor"))
-    same = Window.partitionBy("kind", "key")
-    first = F.row_number().over(same.orderBy("stretch", "doc", "place"))
-    before = F.lag("stretch").over(same.orderBy("stretch", "doc", "place"))
-    after = F.max("stretch").over(same)
-    judged = cuts.withColumn("key", key).withColumns({"nth": first, "before": before, "last": after})
-    again = (F.col("kind") == _REPEATED) | F.coalesce(F.col("before") == F.col("stretch"), F.lit(False))
-    alone = (F.col("nth") == 1) & (F.col("last") == F.col("stretch"))
-    judged = judged.withColumn("again", again).filter(again | ~alone).select("again", "anchor", "doc", "place", "windows", "lead").checkpoint()
-
-    edges = judged.filter("not again").groupBy("doc").agg(F.collect_list(F.struct("anchor", "place", "windows", "lead")).alias("edges"))
+    cuts = map_texts(docs.select("_doc", "text"), cut, "anchor long, stretch long, doc long, place long")
+    same = Window.partitionBy("anchor")
+    by_age = same.orderBy("stretch", "doc", "place")
+    judged = cuts.withColumns({
+        "again": (F.col("place") % 2 == 1) | F.coalesce(F.lag("stretch").over(by_age) == F.col("stretch"), F.lit(False)),
+        "alone": (F.row_number().over(by_age) == 1) & (F.max("stretch").over(same) == F.col("stretch")),
+    })
+    judged = judged.filter("again or not alone").select("again", "anchor", "doc", "place").checkpoint()
+    edges = judged.filter("not again").groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("anchor", "place")).alias("_edges"))
 
     def fetch(batches):
         for batch in batches:
             for part in slices(batch, "text"):
-                rows: list[tuple] = []
-                for doc, text, found in zip(part.column("doc").to_pylist(), texts(part), part.column("edges").to_pylist(), strict=True):
+                anchors, docs_, places, found = [], [], [], []
+                for doc, text, edges_ in zip(part.column("_doc").to_pylist(), texts(part), part.column("_edges"), strict=True):
                     data = text.encode()
-                    tag = _tag(data)
-                    for e in found:
-                        at = e["place"] & ((1 << _PLACE_BITS) - 1)
-                        if e["place"] >> _PLACE_BITS == tag:
-                            rows.append((e["anchor"], doc, e["place"], e["windows"], e["lead"], data[at : at + e["windows"] + WINDOW - 1]))
-                if rows:
-                    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
-                    names = ("anchor", "doc", "place", "windows", "lead", "text")
-                    yield pa.RecordBatch.from_pydict({n: pa.array(v, k) for n, k, v in zip(names, kinds, zip(*rows, strict=True), strict=True)})
-
-    texts_ = docs.join(edges, "doc").select("doc", "text", "edges").mapInArrow(
-        fetch, "anchor long, doc long, place long, windows int, lead int, text binary"
-    )
-    compared = _compare(texts_.repartition("anchor").sortWithinPartitions("anchor"), chunk).checkpoint()
-    single = compared.filter("window is not null")
-    oldest = single.groupBy("window").agg(F.min(F.struct("doc", "place")).alias("oldest"))
-    later = single.join(oldest, "window").filter(F.struct("doc", "place") != F.col("oldest"))
-    columns = ["doc", "place", "windows"]
-    return judged.filter("again").select(columns).union(compared.filter("window is null").select(columns)).union(later.select(columns))
+                    anchor, place = (edges_.values.field(k).to_numpy() for k in (0, 1))
+                    tag, start, _, windows = _read_place(place)
+                    mine = tag == _tag(data)
+                    anchors.append(anchor[mine])
+                    places.append(place[mine])
+                    docs_.append(np.full(mine.sum(), doc))
+                    found += [data[a:b] for a, b in zip(start[mine].tolist(), (start + windows + WINDOW - 1)[mine].tolist(), strict=True)]
+                columns = {"anchor": np.concatenate(anchors), "doc": np.concatenate(docs_), "place": np.concatenate(places), "text": pa.array(found, pa.binary())}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    # All columns of docs go along here, so that Spark can use one shuffle of the texts for this join and for the
+    # caller's, which brings the results back to the same rows.
+    stretches_ = docs.join(edges, "_doc").mapInArrow(fetch, "anchor long, doc long, place long, text binary")
+    compared = _compare(stretches_.repartition("anchor").sortWithinPartitions("anchor"), chunk)
+    # A window of a very common edge comes once from each chunk; all but the oldest repeat.
+    key = F.coalesce("window", F.concat(F.bin("doc"), F.lit(" "), F.bin("place")).cast("binary"))
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("doc", "place"))
+    later = compared.withColumn("key", key).withColumn("nth", nth).filter("window is null or nth > 1")
+    found = judged.filter("again").select("doc", "place").union(later.select("doc", "place"))
+    return found.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("place").alias("_places"))
 
 
 def remove_repeats(docs: DataFrame, chunk: int = CHUNK) -> DataFrame:
@@ -269,24 +268,22 @@ def remove_repeats(docs: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """
     new = ["kept", "n_bytes", "n_removed", "n_spans"]
     others = [c for c in docs.columns if c not in new]
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)).cast("long"))
-    found = repeated_ranges(docs.select(doc.alias("doc"), "text"), chunk)
-    ranges = found.groupBy("doc").agg(F.collect_list(F.struct("place", "windows")).alias("_ranges"))
-    joined = docs.select(*others).withColumn("_doc", doc).join(ranges.withColumnRenamed("doc", "_doc"), "_doc", "left").drop("_doc")
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)).cast("long"))
+    docs = docs.select(*others).withColumn("_doc", number)
+    joined = docs.join(_repeats(docs, chunk), "_doc", "left")
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
-        for text, found in zip(texts(batch), batch.column("_ranges"), strict=True):
+        for text, found in zip(texts(batch), batch.column("_places"), strict=True):
             data = text.encode()
             if not found.is_valid:
                 rows.append((data, len(data), 0, 0))
                 continue
-            place, windows = (found.values.field(k).to_numpy() for k in (0, 1))
-            mine = place >> _PLACE_BITS == _tag(data)
-            start = place[mine] & ((1 << _PLACE_BITS) - 1)
+            tag, start, _, windows = _read_place(found.values.to_numpy())
+            mine = tag == _tag(data)
             marks = np.zeros(len(data) + 1, np.int32)
-            np.add.at(marks, start, 1)
-            np.add.at(marks, start + windows[mine] + WINDOW - 1, -1)
+            np.add.at(marks, start[mine], 1)
+            np.add.at(marks, (start + windows + WINDOW - 1)[mine], -1)
             gone = np.cumsum(marks)[:-1] > 0
             spans = int(np.count_nonzero(np.diff(np.append(0, gone.astype(np.int8))) == 1))
             rows.append((np.frombuffer(data, np.uint8)[~gone].tobytes(), len(data), int(gone.sum()), spans))
