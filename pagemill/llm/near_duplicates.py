@@ -172,6 +172,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     buckets = first.select(F.col("first").alias("id"), F.explode("bands").alias("key"))
     shared = buckets.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a != b").select("key")
     members = buckets.join(shared, "key").checkpoint()
+    # Texts are shuffled once: later rounds read those of the candidates alone.
+    candidates = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
 
     links = copies.filter("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     near = None
@@ -183,7 +185,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         centres = grouped.groupBy("key").agg(F.min_by(F.struct("id", "group"), draw).alias("c"), F.min("group").alias("g"), F.max("group").alias("h"))
         pairs = grouped.join(centres.filter("g != h"), "key").filter("group != c.group")
         pairs = pairs.select(F.greatest("id", "c.id").alias("a"), F.least("id", "c.id").alias("b")).distinct()
-        found = _links(pairs, docs).checkpoint()
+        found = _links(pairs, candidates).checkpoint()
         if found.isEmpty():
             break
         near = found if near is None else near.union(found)
