@@ -50,17 +50,17 @@ def multiset_hash(text: Column) -> Column:
     paragraphs and give zeros.
     """
     paragraphs = F.filter(F.split(F.trim(F.coalesce(text, F.lit(""))), PARAGRAPH_END), lambda p: p != "")
-    sums = [
-        F.aggregate(
-            F.transform(paragraphs, lambda p, seed=seed: F.xxhash64(p, F.lit(seed))),
+
+    def bit_sums(seed: int) -> Column:
+        return F.aggregate(
+            F.transform(paragraphs, lambda p: F.xxhash64(p, F.lit(seed))),
             F.array_repeat(_long(0), LANE_BITS),
             lambda total, h: F.transform(
                 total, lambda t, k: _plus(t, F.call_function("shiftright", h, k).bitwiseAND(_long(_ONES)))
             ),
         )
-        for seed in range(HASHES)
-    ]
-    return F.concat(F.array(F.size(paragraphs).cast("long")), *sums)
+
+    return F.concat(F.array(F.size(paragraphs).cast("long")), *map(bit_sums, range(HASHES)))
 
 
 def combine(a: Column, b: Column) -> Column:
