@@ -74,12 +74,12 @@ def auto_profile(df: DataFrame, key: str = "url", measures: list[str] | None = N
 
 
 def peer_relative_price(
-    rows: DataFrame, group: list[str], value: str, rank_partition: str, tiebreak: str
+    rows: DataFrame, group: list[str], value: str, rank_partition: list[str], tiebreak: str
 ) -> DataFrame:
     """Attach the peer-group mean of ``value`` and the ratio value ÷ mean, then rank.
 
     The listing counts among its own peers.  Rows with a NULL group key get no
-    mean.  The ratio is NULL when either side is NULL or the mean is 0.  The
+    mean.  ``peer_listings`` counts the peers that have a value.  The ratio is NULL when either side is NULL or the mean is 0.  The
     group means are an aggregate (tiny next to the rows), joined back; AQE
     broadcasts it when its measured size is under the broadcast threshold and
     falls back to a shuffle join otherwise.  Ranks are numbered with
@@ -90,15 +90,15 @@ def peer_relative_price(
     for g in group:
         keyed = keyed & F.col(g).isNotNull()
     means = (
-        rows.filter(keyed & F.col(value).isNotNull())
+        rows.filter(keyed)
         .groupBy(*group)
-        .agg(F.avg(value).alias("peer_mean"))
+        .agg(F.avg(value).alias("peer_mean"), F.count(value).alias("peer_listings"))
     )
     joined = rows.join(means, group, "left")
     ratio = F.when(F.col("peer_mean") != 0, F.try_divide(F.col(value), F.col("peer_mean")))
     out = joined.withColumn("peer_ratio", ratio)
     order = [F.col("peer_ratio").asc_nulls_last(), F.col(tiebreak).asc()]
-    return number_rows(out, order, [rank_partition], "rank")
+    return number_rows(out, order, rank_partition, "rank")
 
 
 def round_changes(df: DataFrame, key: str, order: str, value: str) -> DataFrame:

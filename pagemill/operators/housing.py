@@ -341,6 +341,12 @@ SALE_DEFAULTS = {
 }
 
 
+def total_price(missing: float | None = SALE_DEFAULTS["total_price"]) -> Column:
+    """The price on a sale page (``total_text``), or ``missing`` where it is no number."""
+    price = tx.strip_text(tx.ascii_digits(_first("total_text"))).try_cast("double")
+    return price if missing is None else F.coalesce(price, F.lit(float(missing)))
+
+
 def nearest_station_cols(missing: float | None = 99999.0) -> dict[str, Column]:
     """The first listed nearby station and its distance in metres (not the minimum).
 
@@ -375,20 +381,19 @@ def sale_records(fields: DataFrame, missing_distance: float | None = None,
     a = F.col("attrs")
     floor = F.try_element_at(a, F.lit(LABEL_FLOOR))
     st = nearest_station_cols(d["station_distance_m"])
-    price = tx.strip_text(tx.ascii_digits(_first("total_text"))).try_cast("double")
     base = {
         "listing_id": listing_id("url"),
-        "total_price": price if d["total_price"] is None else F.coalesce(price, F.lit(float(d["total_price"]))),
+        "total_price": total_price(d["total_price"]),
         "usable_area": sum_extracted(F.col("room_cells")),
-        "built_area": tx.parse_with_unit(F.try_element_at(a, F.lit(LABEL_BUILT_AREA)), "㎡"),
-        "inner_area": tx.parse_with_unit(F.try_element_at(a, F.lit(LABEL_INNER_AREA)), "㎡"),
+        "built_area": tx.parse_with_unit(tx.ascii_digits(F.try_element_at(a, F.lit(LABEL_BUILT_AREA))), "㎡"),
+        "inner_area": tx.parse_with_unit(tx.ascii_digits(F.try_element_at(a, F.lit(LABEL_INNER_AREA))), "㎡"),
         "community": _first("community_text"),
         "build_year": tx.build_year(tx.strip_text(_first("subinfo_text")), d["build_year"]),
         "followers": _count_text(_first("fav_text"), d["followers"]),
         "viewings": _count_text(_first("cart_text"), d["viewings"]),
         "listed_on": tx.parse_date(F.try_element_at(a, F.lit(LABEL_LISTED))),
         **st,
-        "total_floors": F.when(floor.isNotNull(), tx.extract_number(floor, "double", 0.0)),
+        "total_floors": F.when(floor.isNotNull(), tx.extract_number(floor, "double", None)),
         "floor_band": F.substring(floor, 1, 4),
     }
     for name, label in ATTRIBUTE_COLUMNS.items():

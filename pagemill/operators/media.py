@@ -1,4 +1,4 @@
-"""Image assets: listing, numbering, romanised slugs, conversion plans and conversion.
+"""Image assets: listing, numbering, romanised slugs and conversion plans.
 
 Raw images sit in one folder per title, named in Chinese.  Published images
 are named ``{slug}_{n}.webp`` where the slug is the romanised folder name.
@@ -8,16 +8,11 @@ word per row), not a per-row library call.
 
 from __future__ import annotations
 
-from typing import Callable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pagemill.functions import text as tx
 from pagemill.operators.ranking import number_rows
-from pagemill.session import ship_package
 
 IMAGE_EXTENSIONS = ("jpg", "jpeg", "png", "webp")
 TARGET_WIDTH = 1000
@@ -121,96 +116,3 @@ def asset_matching(titles: DataFrame, manifest: DataFrame, base_url: str) -> Dat
     return titles.filter(F.col("slug").isNotNull()).join(manifest, "slug").select(
         "url", "file_id", "destination", F.concat(F.lit(base_url), F.col("destination")).alias("public_url")
     )
-
-
-MAX_CONTAINS_TITLES = 100_000  # titles broadcast for a substring match; more is refused
-
-
-def match_assets(titles: DataFrame, manifest: DataFrame, base_url: str, mode: str = "exact") -> DataFrame:
-    """Attach images to titles by slug and build their public URLs.
-
-    ``titles``: url, slug; ``manifest``: slug, file_id, destination (see
-    ``image_manifest``).  ``mode='exact'`` is an equi-join on the slug.
-    ``mode='contains'`` attaches every image whose destination name contains
-    the title's slug, the looser rule that also lets a short slug match other
-    titles' images; it has no equi-key, so the titles side is broadcast, and
-    its size is checked first (more than ``MAX_CONTAINS_TITLES`` titles is an
-    error rather than a large broadcast).
-    Columns: url, file_id, destination, public_url.
-    """
-    if mode == "exact":
-        return asset_matching(titles, manifest, base_url)
-    if mode != "contains":
-        raise ValueError(f"unknown mode {mode!r}")
-    t = titles.filter(F.col("slug").isNotNull() & (F.col("slug") != "")).select("url", F.col("slug").alias("_slug"))
-    if t.limit(MAX_CONTAINS_TITLES + 1).count() > MAX_CONTAINS_TITLES:
-        raise ValueError(f"more than {MAX_CONTAINS_TITLES} titles for a substring match")
-    j = manifest.join(F.broadcast(t), F.contains(F.col("destination"), F.col("_slug")))
-    return j.select("url", "file_id", "destination",
-                    F.concat(F.lit(base_url), F.col("destination")).alias("public_url"))
-
-
-# Leading bytes that identify each image format.
-SIGNATURES = {b"\xff\xd8\xff": "jpeg", b"\x89PNG": "png", b"RIFF": "webp", b"GIF8": "gif"}
-
-
-def signature_check(content: bytes, width: int, height: int) -> bytes:
-    """Stand-in transcoder: verifies the image signature and returns the bytes unchanged.
-
-    No WebP encoder ships with this environment; pass a real transcoder
-    (bytes, width, height) -> bytes to ``resize_images`` to re-encode.
-    """
-    for sig in SIGNATURES:
-        if content.startswith(sig):
-            return content
-    raise ValueError("not a recognised image")
-
-
-def resize_images(planned: DataFrame, transcoder: Callable[[bytes, int, int], bytes] = signature_check) -> DataFrame:
-    """Run ``transcoder`` on every planned image inside Arrow batches.
-
-    ``planned``: file_id, destination, target_width, target_height, content.
-    A failing file gets ``ok = false`` and its error text; the job goes on.
-    Columns: file_id, destination, target_width, target_height, ok, error,
-    output_length, output.
-    """
-    schema = T.StructType([
-        T.StructField("file_id", T.LongType()),
-        T.StructField("destination", T.StringType()),
-        T.StructField("target_width", T.IntegerType()),
-        T.StructField("target_height", T.IntegerType()),
-        T.StructField("ok", T.BooleanType()),
-        T.StructField("error", T.StringType()),
-        T.StructField("output_length", T.LongType()),
-        T.StructField("output", T.BinaryType()),
-    ])
-
-    def run(batches):
-        for b in batches:
-            d = b.to_pydict()
-            ok, err, ln, out = [], [], [], []
-            for content, w, h in zip(d["content"], d["target_width"], d["target_height"]):
-                try:
-                    res = transcoder(content, w, h)
-                    error = None
-                except Exception as e:
-                    res = None
-                    error = f"{type(e).__name__}: {e}"
-                ok.append(error is None)
-                err.append(error)
-                ln.append(None if res is None else len(res))
-                out.append(res)
-            yield pa.RecordBatch.from_pydict({
-                "file_id": pa.array(d["file_id"], pa.int64()),
-                "destination": pa.array(d["destination"], pa.string()),
-                "target_width": pa.array(d["target_width"], pa.int32()),
-                "target_height": pa.array(d["target_height"], pa.int32()),
-                "ok": pa.array(ok, pa.bool_()),
-                "error": pa.array(err, pa.string()),
-                "output_length": pa.array(ln, pa.int64()),
-                "output": pa.array(out, pa.binary()),
-            })
-
-    cols = planned.select("file_id", "destination", "target_width", "target_height", "content")
-    ship_package(cols.sparkSession)
-    return cols.mapInArrow(run, schema)

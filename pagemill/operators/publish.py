@@ -136,8 +136,7 @@ def article_fragments(entries: DataFrame) -> DataFrame:
         parts.append(_when("embed", F.concat(
             F.lit('<iframe width="100%" height="315" src="'), _esc("embed"), F.lit('" title="'),
             F.coalesce(_esc("en_name"), cn, F.lit("")),
-            F.lit('" frameborder="0" allow="accelerometer; autoplay; clipboard-write; encrypted-media; '
-                  'gyroscope; picture-in-picture" allowfullscreen=""></iframe>'))))
+            F.lit('" allowfullscreen=""></iframe>'))))
     if "images" in df.columns:
         parts.append(F.array_join(F.transform(
             F.coalesce(F.col("images"), F.array().cast("array<string>")),
@@ -146,27 +145,16 @@ def article_fragments(entries: DataFrame) -> DataFrame:
     return df.select("list_name", "rank", F.concat_ws("", *parts).alias("fragment"))
 
 
-def paged(df: DataFrame, order: str, page_size: int = 500) -> DataFrame:
-    """Split rows into pages of ``page_size`` in the order of ``order`` (a unique column).
+def document(fragments: DataFrame, doc: str, order: str) -> DataFrame:
+    """Fragments of HTML documents with their opening and closing tags: doc, section, entry, html.
 
-    Rows are numbered with ``number_rows`` (checkpointed, so the input is
-    computed once), and row n goes to page n // page_size + 1; every page but
-    the last holds exactly ``page_size`` rows, so no task builds an
-    unbounded document.  Adds ``page`` (1-based).
+    In the order of ``section`` (0: opening, 1: entries, 2: closing) and ``entry`` they give each document.
+    Fragments stay rows of their own, so a document may be of any length.
     """
-    numbered = number_rows(df, [F.col(order).asc()], (), "_row", start=0)
-    return numbered.withColumn("page", (F.floor(F.col("_row") / F.lit(page_size)) + 1).cast("int")).drop("_row")
-
-
-def assemble(fragments: DataFrame, doc: str, order: str, page: str | None = None) -> DataFrame:
-    """Join ordered fragments into one HTML document per (doc, page).
-
-    Columns: doc, page, entries, html.
-    """
-    pg = F.col(page) if page else F.lit(1)
-    g = fragments.groupBy(F.col(doc).alias("doc"), pg.alias("page")).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col("fragment").alias("f")))).alias("fs"),
-        F.count(F.lit(1)).alias("entries"),
-    )
-    body = F.array_join(F.transform("fs", lambda x: x["f"]), "")
-    return g.select("doc", "page", "entries", F.concat(F.lit("<html><body>"), body, F.lit("</body></html>")).alias("html"))
+    order_text = F.lpad(F.col(order).cast("string"), 12, "0") if isinstance(fragments.schema[order].dataType, T.NumericType) else F.col(order)
+    body = fragments.select(F.col(doc).alias("doc"), F.lit(1).alias("section"), order_text.alias("entry"), F.col("fragment").alias("html"))
+    tags = [(0, "<html><body>"), (2, "</body></html>")]
+    frame = F.inline(F.array(*(
+        F.struct(F.lit(n).alias("section"), F.lit("").alias("entry"), F.lit(tag).alias("html")) for n, tag in tags
+    )))
+    return body.union(body.select("doc").distinct().select("doc", frame))

@@ -130,7 +130,7 @@ def title_id(url) -> F.Column:
 
 
 def _int_or_null(c):
-    return tx.extract_number(c, "bigint", None)
+    return tx.only_digits(c).try_cast("bigint")
 
 
 def title_records(pages: DataFrame, cut_name: bool = False) -> DataFrame:

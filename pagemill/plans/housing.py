@@ -14,9 +14,9 @@ from pagemill.functions import text as tx
 from pagemill.operators import analytics as an
 from pagemill.operators import housing as hs
 from pagemill.operators import tables as tb
+from pagemill.session import ensure_checkpoint_dir
 from pagemill.sources.snapshots import chosen_fetches, latest_snapshots, usable
 from pagemill.sources.tables import fetch_log
-from pagemill.sources.workbook import WORKBOOK_ROWS
 
 SALE_DIMENSIONS = [
     "station", "floor_band", "layout", "decoration", "elevator", "usage", "tenure",
@@ -51,6 +51,13 @@ def sale_details(spark: SparkSession, root: str) -> DataFrame:
     return sale_records_all_rounds(spark, root).select(*hs.SALE_DETAIL_COLUMNS)
 
 
+def total_prices(spark: SparkSession, root: str) -> DataFrame:
+    """``url``, ``crawl_date`` and ``total_price`` of every sale snapshot; nothing else is read from the pages."""
+    snaps = chosen_fetches(fetch_log(spark, root, ["sale"]))
+    fields = hs.extract(snaps, {"total_text": hs.SALE_FIELDS["total_text"]}, ["url", "crawl_date"])
+    return fields.select("url", "crawl_date", hs.total_price().alias("total_price"))
+
+
 def sale_attributes(spark: SparkSession, root: str) -> DataFrame:
     """All label/value attributes of each sale snapshot as one map, plus named columns."""
     snaps = chosen_fetches(fetch_log(spark, root, ["sale"]))
@@ -129,12 +136,26 @@ def latest_round_sale_records(spark: SparkSession, root: str, max_attempts: int
 
 def peer_relative_price(spark: SparkSession, root: str) -> DataFrame:
     """Usable unit price against the station mean, lowest ratio ranked first per city."""
-    rows = latest_round_sale_records(spark, root)
-    return an.peer_relative_price(rows, ["city", "station"], "usable_unit_price", "city", "url").select(
+    ensure_checkpoint_dir(spark)
+    # The means and the ranking both read these rows; the pages are parsed once.
+    rows = latest_round_sale_records(spark, root).select("city", "url", "station", "usable_unit_price").checkpoint()
+    return an.peer_relative_price(rows, ["city", "station"], "usable_unit_price", ["city"], "url").select(
         "city", "url", "station", "usable_unit_price", "peer_mean", "peer_ratio", "rank"
     )
 
 
+def sale_peer_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every round's detailed homes with their station's mean usable unit price, ranked within round and city.
+
+    Peers are the homes of one round, city and station.  The lowest ratio to their mean ranks first.
+    """
+    ensure_checkpoint_dir(spark)
+    columns = ["crawl_date", "url", "city", "district", "area", "community", "station", "total_price", "usable_area", "usable_unit_price"]
+    rows = sale_harvest(spark, root).filter(F.col("progress") == 1).select(*columns).checkpoint()
+    report = an.peer_relative_price(rows, ["crawl_date", "city", "station"], "usable_unit_price", ["crawl_date", "city"], "url")
+    return report.select(*columns, "peer_listings", "peer_mean", "peer_ratio", F.col("rank").cast("bigint").alias("rank"))
+
+
 def mean_by_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Mean unit prices per value of each listing dimension, all rounds."""
     rec = sale_records_all_rounds(spark, root)
@@ -158,7 +179,7 @@ def price_means(detailed: DataFrame) -> DataFrame:
 
 def sale_price_report(spark: SparkSession, root: str) -> DataFrame:
     """Per round and city, mean unit prices by the eleven listing dimensions."""
-    return price_means(sale_harvest_full(spark, root).filter(F.col("progress") == 1))
+    return price_means(sale_records_all_rounds(spark, root).withColumn("city", tx.host_label("url")))
 
 
 def station_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
@@ -202,7 +223,7 @@ def listing_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     out (sold or withdrawn) stand out.  One aggregate per listing and one
     small per-city aggregate joined back.
     """
-    rec = sale_details(spark, root).select("url", "crawl_date", "total_price").withColumn("city", tx.host_label("url"))
+    rec = total_prices(spark, root).withColumn("city", tx.host_label("url"))
     per = rec.groupBy("url", "city").agg(
         F.min("crawl_date").alias("first_crawl_date"),
         F.max("crawl_date").alias("last_crawl_date"),
@@ -218,8 +239,7 @@ def listing_lifecycle(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Total price per round and its change since the listing's previous round."""
-    rec = sale_details(spark, root).select("url", "crawl_date", "total_price")
-    return an.round_changes(rec, "url", "crawl_date", "total_price")
+    return an.round_changes(total_prices(spark, root), "url", "crawl_date", "total_price")
 
 
 def skip_completed_areas(spark: SparkSession, root: str) -> DataFrame:
@@ -251,34 +271,14 @@ def pending_listings(spark: SparkSession, root: str, offset: int = 0) -> DataFra
 def listing_upsert(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
     """The listing table with the latest round's details merged in (progress 1).
 
-    ``base`` (url, city, district, area) defaults to the listing index.
+    ``base`` is the listing table as it was, by default the listing index alone.  Its details and progress stay
+    where there is no newer page.
     """
     if base is None:
         base = listing_index(spark, root).select("url", "city", "district", "area")
-    rec = sale_details(spark, root)
-    latest = rec.groupBy("url").agg(F.max_by(F.struct(*[c for c in rec.columns if c != "url"]), "crawl_date").alias("r"))
-    updates = latest.select("url", "r.total_price", "r.usable_area", "r.built_area", "r.community",
-                            "r.usable_unit_price")
+    updates = hs.sale_records(hs.sale_page_fields(_latest(spark, root, "sale"))).select(
+        "url", "total_price", "usable_area", "built_area", "community", "usable_unit_price"
+    )
     merged = tb.keyed_upsert(base, updates, "url")
     return merged.select("url", "city", "district", "area", "progress", "total_price", "usable_area",
                          "built_area", "community", "usable_unit_price")
-
-
-def report_workbooks(spark: SparkSession, root: str, max_rows: int = WORKBOOK_ROWS) -> DataFrame:
-    """Sale detail rows and per-dimension means as one workbook per round and city (and part)."""
-    from pagemill.sources.workbook import report_workbooks as build
-
-    h = sale_harvest_full(spark, root).filter(F.col("progress") == 1)
-    detail = h.select(*hs.SALE_HARVEST_COLUMNS)
-    stats = an.mean_by_dimensions(
-        h, SALE_DIMENSIONS, {"mean_built_unit_price": "built_unit_price",
-                             "mean_usable_unit_price": "usable_unit_price"},
-        by=["crawl_date", "city"], count_name="listings", empty_is_null=True,
-    )
-    return build(detail, stats, ["crawl_date", "city"], max_rows)
-
-
-def report_export(spark: SparkSession, root: str) -> DataFrame:
-    """Workbook per crawl round and city: file name, sheet-row counts and size in bytes."""
-    wb = report_workbooks(spark, root)
-    return wb.select("crawl_date", "city", "part", "file_name", F.length("content").alias("bytes"))

@@ -42,18 +42,6 @@ def asset_matching(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_
     return md.asset_matching(slugs, m.select("slug", "file_id", "destination"), base_url)
 
 
-def resize_images(spark: SparkSession, root: str, transcoder=md.signature_check) -> DataFrame:
-    """Convert every planned image; failures are recorded, not fatal."""
-    files = read_table(spark, root, "image_files")
-    plan = md.image_manifest(files, read_table(spark, root, "readings")).select(
-        "file_id", "destination", "target_width", "target_height"
-    )
-    planned = plan.join(files.select("file_id", "content"), "file_id")
-    return md.resize_images(planned, transcoder).select(
-        "file_id", "destination", "target_width", "target_height", "ok", "error", "output_length"
-    )
-
-
 # Reference SQL (DuckDB dialect) stating the same results as the jobs above.
 ASSET_SCAN_SQL = """
 SELECT file_id,

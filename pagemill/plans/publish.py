@@ -10,6 +10,8 @@ from pagemill.operators import publish as pb
 from pagemill.operators import titles as tt
 from pagemill.plans import media as pm
 from pagemill.plans import titles as pt
+from pagemill.session import ensure_checkpoint_dir, scratch_path
+from pagemill.sources.sinks import html_sink
 from pagemill.sources.tables import read_table
 
 
@@ -51,20 +53,19 @@ def _title_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def render_digest(spark: SparkSession, root: str, page_size: int = 500) -> DataFrame:
-    """The flat HTML digest of all titles, split into pages of ``page_size`` titles."""
+def render_digest(spark: SparkSession, root: str) -> DataFrame:
+    """The flat HTML digest of all titles, as ordered fragments."""
     t = _title_table(spark, root).select(
         "url", "cn_name", "en_name", F.coalesce("summary_tr", "summary").alias("summary"),
         "youtube", "mangotv", "tencent", "iqiyi", "other", "imdb",
         tx.title_case_runs("genre_out").alias("genre"), "ep", "first_ep", "rating", "season",
     )
-    frags = pb.paged(pb.digest_fragments(t).withColumn("doc", F.lit("digest")), "sort_key", page_size)
-    return pb.assemble(frags, "doc", "sort_key", "page")
+    return pb.document(pb.digest_fragments(t).withColumn("doc", F.lit("digest")), "doc", "sort_key")
 
 
 def render_articles(spark: SparkSession, root: str, base_url: str = pm.DEFAULT_BASE_URL,
-                    marker: str = "A_", page_size: int = 500) -> DataFrame:
-    """One HTML article per curated list (pages of ``page_size`` entries)."""
+                    marker: str = "A_") -> DataFrame:
+    """One HTML article per curated list, as ordered fragments."""
     members = ranked_lists(spark, root, marker)
     titles = _title_table(spark, root)
     images = pm.asset_matching(spark, root, base_url).groupBy("url").agg(
@@ -80,18 +81,17 @@ def render_articles(spark: SparkSession, root: str, base_url: str = pm.DEFAULT_B
         tx.title_case_runs("genre_out").alias("genre_display"), "first_ep", "season", "ep",
         "actors", F.col("actors_tr").alias("actors_en"), "embed", "images",
     )
-    frags = pb.article_fragments(entries).withColumn(
-        "page", (F.floor((F.col("rank") - 1) / page_size) + 1).cast("int")
-    )
-    return pb.assemble(frags, "list_name", "rank", "page")
+    return pb.document(pb.article_fragments(entries), "list_name", "rank")
 
 
-def html_export(spark: SparkSession, root: str) -> DataFrame:
-    """Every rendered document (list articles and the digest) ready to write as files."""
-    from pagemill.sources.sinks import html_file_name
+def html_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every list article and the digest as HTML below ``out``; one row per document.
 
-    docs = render_articles(spark, root).unionByName(render_digest(spark, root))
-    return docs.select("doc", "page", html_file_name(F.col("doc"), F.col("page")).alias("file_name"), "entries", "html")
+    Without ``out`` they go to a new folder below the session's checkpoint folder.
+    """
+    ensure_checkpoint_dir(spark)
+    docs = render_articles(spark, root).unionByName(render_digest(spark, root)).checkpoint()
+    return html_sink(docs, out or scratch_path(spark, "html"))
 
 
 # Reference SQL (DuckDB dialect) stating the same result as ``ranked_lists``.

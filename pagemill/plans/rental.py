@@ -69,8 +69,10 @@ def rental_price_report(spark: SparkSession, root: str) -> DataFrame:
 def rent_auto_profile(spark: SparkSession, root: str) -> DataFrame:
     """Means of price, size and rent per area by every text column of the rental table."""
     lw = rental_last_write(spark, root)
-    table = lw.select(
-        "url", "station", "line", tx.host_label("url").alias("city"),
+    # A station name can stand on several lines, so its city is looked up by both.
+    cities = station_index(spark, root).groupBy("station", "line").agg(F.min("city").alias("city"))
+    table = lw.join(cities, ["station", "line"], "left").select(
+        "url", "station", "line", "city",
         "price", "size", rt.rent_per_area("price", "size").alias("rent_per_area"),
     )
     return an.auto_profile(table, key="url", measures=["price", "size", "rent_per_area"])

@@ -94,16 +94,19 @@ def write_rental_price_report(spark: SparkSession, root: str, out: str) -> str:
 def publish_listing_upsert(spark: SparkSession, root: str, table: str) -> str:
     """Merge the latest details into the listing table and publish it as a new version.
 
-    When ``table`` already holds a published version, that version is the
-    base; otherwise the listing index is.  The merge is written to a new
+    The base is the newest published version with the listings that only the
+    index has, so details stay when their pages leave the log and new listings
+    come in.  The merge is written to a new
     version folder and a pointer file is switched afterwards, so readers see
     the old table or the new one, never a mix, and the path being read is
     never overwritten.
     """
+    index = ph.listing_index(spark, root).select("url", "city", "district", "area")
     try:
-        base = read_current(spark, table).select("url", "city", "district", "area")
+        known = read_current(spark, table)
+        base = known.unionByName(index.join(known, "url", "left_anti"), allowMissingColumns=True)
     except FileNotFoundError:
-        base = None
+        base = index
     merged = ph.listing_upsert(spark, root, base)
     return publish_version(merged, table)
 

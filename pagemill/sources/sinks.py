@@ -1,4 +1,4 @@
-"""Sinks: partitioned stage tables, atomic table versions and per-row files.
+"""Sinks: partitioned stage tables, atomic table versions and HTML documents.
 
 * ``stage_sink`` writes a Parquet table partitioned by round and city and,
   with dynamic partition overwrite, replaces only the partitions present in
@@ -6,24 +6,16 @@
 * ``publish_version`` writes a complete new version of a table next to the
   old ones and then switches a small pointer file, so a job never overwrites
   the path it is reading and readers never see half a table.
-* ``write_files`` writes one file per row (HTML documents, workbooks,
-  converted images) from the executors through ``pyarrow.fs``, so file
-  contents never pass through the Spark driver.
+* ``html_sink`` writes HTML documents of any length as ordered text parts.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 from datetime import datetime, timezone
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from pagemill.session import ship_package
-from pagemill.sources.workbook import WORKBOOK_ROWS
 
 POINTER = "_CURRENT"  # pointer files are named _CURRENT.{version}
 
@@ -91,78 +83,30 @@ def _write_pointer(spark: SparkSession, path: str, version: str) -> None:
     fs.rename(tmp, final)
 
 
-def html_file_name(doc: Column, page: Column) -> Column:
-    """``{doc}.html`` for a single page, ``{doc}_p{n}.html`` for later pages; unsafe characters removed."""
-    safe = F.regexp_replace(doc, r"[\\/:*?\"<>|\s]+", "_")
-    return F.when(page <= 1, F.concat(safe, F.lit(".html"))).otherwise(
-        F.concat(safe, F.lit("_p"), page.cast("string"), F.lit(".html"))
-    )
+def html_sink(fragments: DataFrame, path: str) -> DataFrame:
+    """Write documents of ordered HTML fragments and return ``doc``, ``path`` and ``entries`` of each.
 
+    ``fragments``: doc, section, entry, html, in the order of section and entry.  A document becomes the folder
+    ``path/doc=NAME`` of UTF-8 text parts that give the document when joined in the order of their names, so one
+    of any length is written by many tasks.  Spark commits the parts, on any file system that it writes.
+    """
+    order = ["doc", "section", "entry"]
+    parts = fragments.repartitionByRange(*order).sortWithinPartitions(*order)
+    parts.select("doc", "html").write.mode("errorifexists").partitionBy("doc").option("lineSep", "\n").text(path)
+    counts = fragments.filter("section = 1").groupBy("doc").agg(F.count(F.lit(1)).alias("entries"))
+    return counts.select("doc", F.lit(path).alias("path"), "entries")
 
-def write_files(df: DataFrame, root: str, name_col: str, content_col: str) -> DataFrame:
-    """Write each row's content (string as UTF-8, or binary) to ``root/name``.
 
-    Runs on the executors; returns one row per file: name, path, bytes.
-    Existing files of the same name are replaced.
-    """
-    out_schema = T.StructType([
-        T.StructField("name", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("bytes", T.LongType()),
-    ])
-    base = root.rstrip("/")
-
-    def run(batches):
-        from pyarrow import fs as pafs
-
-        filesystem, prefix = pafs.FileSystem.from_uri(base if "://" in base else os.path.abspath(base))
-        filesystem.create_dir(prefix, recursive=True)
-        for b in batches:
-            names = b.column(name_col).to_pylist()
-            contents = b.column(content_col).to_pylist()
-            paths, sizes = [], []
-            for name, content in zip(names, contents):
-                data = content.encode("utf-8") if isinstance(content, str) else (content or b"")
-                target = f"{prefix}/{name}"
-                with filesystem.open_output_stream(target) as f:
-                    f.write(data)
-                paths.append(f"{base}/{name}")
-                sizes.append(len(data))
-            yield pa.RecordBatch.from_pydict(
-                {"name": names, "path": paths, "bytes": pa.array(sizes, pa.int64())}
-            )
-
-    ship_package(df.sparkSession)
-    return df.select(name_col, content_col).mapInArrow(run, out_schema)
-
-
-def html_sink(docs: DataFrame, root: str) -> DataFrame:
-    """Write rendered documents (doc, page, html) as UTF-8 HTML files, one per (doc, page)."""
-    named = docs.withColumn("_name", html_file_name(F.col("doc"), F.col("page")))
-    return write_files(named, root, "_name", "html")
-
-
-def report_sink(detail: DataFrame, stats: DataFrame, path: str, by: list[str], format: str = "parquet",
-                order_by: str | None = None, max_rows: int = WORKBOOK_ROWS) -> dict[str, str] | DataFrame:
+def report_sink(detail: DataFrame, stats: DataFrame, path: str, by: list[str], order_by: str | None = None) -> dict[str, str]:
     """Write a detail table and its per-dimension statistics, one report per group of ``by``.
 
-    ``format='parquet'``: ``path/detail`` partitioned by ``by`` and
-    ``path/stats`` partitioned by ``by`` and dimension, each part ordered by
-    ``order_by`` with missing values last, then by value.  ``format='xlsx'``: one
-    workbook per group (and part of at most ``max_rows`` detail rows), built
-    on the executors and written as files under ``path``; returns the
-    written files.
+    ``path/detail`` is partitioned by ``by`` and ``path/stats`` by ``by`` and dimension, each part ordered by
+    ``order_by`` with missing values last, then by value.
     """
-    if format == "parquet":
-        detail_path, stats_path = f"{path.rstrip('/')}/detail", f"{path.rstrip('/')}/stats"
-        stage_sink(detail, detail_path, by)
-        keys = [*by, "dimension"]
-        order = [F.col(order_by).asc_nulls_last()] if order_by else []
-        ordered = stats.repartition(*keys).sortWithinPartitions(*keys, *order, F.col("value"))
-        stage_sink(ordered, stats_path, keys)
-        return {"detail": detail_path, "stats": stats_path}
-    if format == "xlsx":
-        from pagemill.sources.workbook import report_workbooks
-
-        return write_files(report_workbooks(detail, stats, by, max_rows), path, "file_name", "content")
-    raise ValueError(f"unknown format {format!r}")
+    detail_path, stats_path = f"{path.rstrip('/')}/detail", f"{path.rstrip('/')}/stats"
+    stage_sink(detail, detail_path, by)
+    keys = [*by, "dimension"]
+    order = [F.col(order_by).asc_nulls_last()] if order_by else []
+    ordered = stats.repartition(*keys).sortWithinPartitions(*keys, *order, F.col("value"))
+    stage_sink(ordered, stats_path, keys)
+    return {"detail": detail_path, "stats": stats_path}

@@ -13,16 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def table_path(root: str, name: str) -> str:
-    path = os.path.join(root, f"{name}.parquet")
-    if os.path.exists(path) or "://" in root:
-        return path
-    return os.path.join(root, name)
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """``root/name.parquet`` if it is there, else the folder ``root/name``, on any file system that Spark reads."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    return path if _exists(spark, path) else f"{root.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored under ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(spark, root, name))
 
 
 def fetch_log(spark: SparkSession, root: str, kinds: list[str] | None = None) -> DataFrame:
@@ -74,3 +73,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory())

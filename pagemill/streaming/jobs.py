@@ -6,8 +6,8 @@ overwrite, so a replayed batch (after a restart from the checkpoint)
 replaces its own output instead of adding to it.  Readers then reduce the
 batch outputs to the current answer:
 
-* page snapshots: a stateful streaming aggregate keeps the best usable fetch
-  per (url, crawl_date); the newest batch's row of a key is current;
+* page snapshots: each batch's best usable fetch per (url, crawl_date); the best
+  of all batches is current, so the stream keeps no state;
 * crawl counts: a streaming de-duplication by ``fetch_id`` within a lateness
   bound, then per-batch count deltas that readers sum;
 * sale details: each new usable sale fetch is parsed once, in the batch where
@@ -16,14 +16,13 @@ batch outputs to the current answer:
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagemill.operators import housing as hs
 from pagemill.sources.snapshots import usable
+from pagemill.sources.tables import is_folder, table_path
 
 BATCH = "batch_id"
 
@@ -31,17 +30,15 @@ BATCH = "batch_id"
 def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,
                  max_files: int | None = None) -> DataFrame:
     """A table under ``root`` read as a file stream (a ``name.parquet`` file or a folder)."""
-    file_path = os.path.join(root, f"{name}.parquet")
+    path = table_path(spark, root, name)
     if schema is None:
-        schema = spark.read.parquet(file_path if os.path.exists(file_path) else os.path.join(root, name)).schema
+        schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(file_path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    if os.path.isdir(file_path):
-        return reader.parquet(file_path)
-    return reader.parquet(os.path.join(root, name))
+    return reader.parquet(path)
 
 
 def _batch_writer(out_path: str, partition_by: tuple[str, ...] = ()):
@@ -67,7 +64,7 @@ def _run(query_df: DataFrame, fn, checkpoint: str, output_mode: str = "update",
 
 
 def snapshot_updates(log: DataFrame, max_attempts: int = 10) -> DataFrame:
-    """Streaming aggregate: current best usable fetch per (url, crawl_date)."""
+    """The best usable fetch per (url, crawl_date) among some log lines."""
     best = F.min_by(
         F.struct(F.col("fetch_id").alias("chosen_fetch_id"), F.col("attempt")),
         F.when(usable(max_attempts), F.struct("attempt", "fetch_id")),
@@ -83,14 +80,20 @@ def start_page_snapshots(spark: SparkSession, root: str, out_path: str, checkpoi
     log = stream_table(spark, root, "fetch_log", max_files=max_files).select(
         "url", "crawl_date", "fetch_id", "attempt", "ok", "html"
     )
-    return _run(snapshot_updates(log), _batch_writer(out_path), checkpoint, "update", available_now)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _batch_writer(out_path)(snapshot_updates(batch), batch_id)
+
+    return _run(log, write, checkpoint, "append", available_now)
 
 
 def read_page_snapshots(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current snapshots: for every key, the row of its newest batch."""
+    """Current snapshots: for every key, the best fetch of all batches; pending while there is none."""
     out = spark.read.parquet(out_path)
-    best = F.max_by(F.struct("chosen_fetch_id", "attempt", "pending"), F.col(BATCH))
-    return out.groupBy("url", "crawl_date").agg(best.alias("s")).select("url", "crawl_date", "s.*")
+    best = F.min_by(F.struct("chosen_fetch_id", "attempt"), F.when(~F.col("pending"), F.struct("attempt", "chosen_fetch_id")))
+    return out.groupBy("url", "crawl_date").agg(best.alias("s")).select(
+        "url", "crawl_date", "s.chosen_fetch_id", "s.attempt", F.col("s.chosen_fetch_id").isNull().alias("pending")
+    )
 
 
 # ---------------------------------------------------------------- crawl counts

@@ -76,7 +76,7 @@ def test_provider_priority(spark):
 def test_peer_mean_with_a_missing_price(spark):
     df = spark.createDataFrame([("c", "s", "u1", 2.0), ("c", "s", "u2", 4.0), ("c", "s", "u3", None)],
                                "city string, station string, url string, p double")
-    got = {r.url: (r.peer_mean, r.peer_ratio) for r in an.peer_relative_price(df, ["city", "station"], "p", "city", "url").collect()}
+    got = {r.url: (r.peer_mean, r.peer_ratio) for r in an.peer_relative_price(df, ["city", "station"], "p", ["city"], "url").collect()}
     assert got["u1"][0] == 3.0 and abs(got["u1"][1] - 2 / 3) < 1e-12 and abs(got["u2"][1] - 4 / 3) < 1e-12
     assert got["u3"] == (3.0, None)
 

@@ -16,8 +16,7 @@ from pagemill.operators import publish as pb
 from pagemill.operators import tables as tb
 from pagemill.operators import titles as tt
 from pagemill.operators.extract import custom_extractor, extract_fields, extract_links
-from pagemill.sources.sinks import report_sink
-from pagemill.sources.workbook import workbook_scan
+from pagemill.sources.sinks import html_sink, report_sink
 
 
 def test_small_table_helpers(spark):
@@ -84,7 +83,7 @@ def test_peer_relative_price_brute_force(spark):
              rnd.choice([None, 0.0, round(rnd.uniform(1, 9), 3)])) for i in range(120)]
     df = spark.createDataFrame(rows, "city string, station string, url string, p double")
     got = {r.url: (r.peer_mean, r.peer_ratio, r.rank) for r in
-           an.peer_relative_price(df, ["city", "station"], "p", "city", "url").collect()}
+           an.peer_relative_price(df, ["city", "station"], "p", ["city"], "url").collect()}
     means = {}
     for c, s, _, p in rows:
         if s is not None and p is not None:
@@ -190,16 +189,6 @@ def test_truncate_summary_matches_python(spark):
     assert got == {i: brute(s) for i, s in enumerate(summaries)}
 
 
-def test_match_assets_modes(spark):
-    titles = spark.createDataFrame([("t1", "lang-ya"), ("t2", "ya")], "url string, slug string")
-    manifest = spark.createDataFrame([("lang-ya", 1, "lang-ya_0.webp"), ("ya", 2, "ya_0.webp")],
-                                     "slug string, file_id long, destination string")
-    exact = sorted((r.url, r.file_id) for r in md.match_assets(titles, manifest, "B/").collect())
-    assert exact == [("t1", 1), ("t2", 2)]
-    loose = sorted((r.url, r.file_id, r.public_url) for r in md.match_assets(titles, manifest, "B/", "contains").collect())
-    assert loose == [("t1", 1, "B/lang-ya_0.webp"), ("t2", 1, "B/lang-ya_0.webp"), ("t2", 2, "B/ya_0.webp")]
-
-
 def test_list_rank(spark):
     df = spark.createDataFrame([("A_top", "u2", 1.0), ("A_top", "u1", 1.0), ("A_top", "u3", 0.5)],
                                "list_name string, title_url string, sort_key double")
@@ -229,15 +218,9 @@ def test_report_sink_round_trips(spark, scratch):
                                    "city string, url string, price double")
     stats = spark.createDataFrame([("zq", "station", "s1", 2, 10.0), ("bj", "station", "s2", 1, 2.5)],
                                   "city string, dimension string, value string, listings long, mean double")
-    paths = report_sink(detail, stats, os.path.join(scratch, "pq"), ["city"], "parquet", order_by="mean")
+    paths = report_sink(detail, stats, os.path.join(scratch, "pq"), ["city"], order_by="mean")
     assert spark.read.parquet(paths["detail"]).count() == 3
     assert sorted(n for n in os.listdir(paths["stats"]) if n.startswith("city=")) == ["city=bj", "city=zq"]
-    files = report_sink(detail, stats, os.path.join(scratch, "xl"), ["city"], "xlsx").collect()
-    assert sorted(r.name for r in files) == ["bj.xlsx", "zq.xlsx"]
-    schema = T.StructType([T.StructField("city", T.StringType()), T.StructField("url", T.StringType()),
-                           T.StructField("price", T.DoubleType())])
-    back = workbook_scan(spark, os.path.join(scratch, "xl"), schema, sheet="data")
-    assert sorted((r.city, r.url, r.price) for r in back.collect()) == sorted(tuple(r) for r in detail.collect())
 
 
 def test_translate_columns_with_a_translator(spark):
@@ -284,10 +267,14 @@ def test_title_name_cut(spark):
     assert tt.parse_titles(pages, cut_name=True).first().cn_name == "庆余年"
 
 
-def test_paged_documents_have_bounded_pages(spark):
-    df = spark.range(0, 1234).select(F.format_string("u%05d", "id").alias("url"), F.lit("<p>x</p>").alias("fragment"))
-    pages = pb.paged(df, "url", 500)
-    sizes = sorted((r.page, r["count"]) for r in pages.groupBy("page").count().collect())
-    assert sizes == [(1, 500), (2, 500), (3, 234)]
-    first = pages.filter("page = 1").agg(F.max("url").alias("m")).first().m
-    assert first == "u00499"
+def test_html_documents_are_written_in_order(spark, scratch):
+    """499 and 501 entries alike give one document, whose parts join to the fragments in order."""
+    for n in (499, 501):
+        rows = spark.range(1, n + 1).select(F.lit("A_list").alias("doc"), F.col("id").cast("int").alias("rank"), F.format_string("<p>%d</p>", "id").alias("fragment"))
+        path = os.path.join(scratch, str(n))
+        (written,) = html_sink(pb.document(rows.repartition(7), "doc", "rank"), path).collect()
+        assert (written.doc, written.entries) == ("A_list", n)
+        folder = os.path.join(path, "doc=A_list")
+        text = "".join(open(os.path.join(folder, f), encoding="utf-8").read() for f in sorted(os.listdir(folder)) if f.startswith("part-"))
+        want = "".join(f"<p>{i}</p>" for i in range(1, n + 1))
+        assert text.replace("\n", "") == f"<html><body>{want}</body></html>"
