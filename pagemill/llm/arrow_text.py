@@ -11,7 +11,23 @@ from pyspark.sql import DataFrame
 from pagemill.session import ship_package
 
 #: Bytes of text handled at a time inside a task; bounds a worker's memory whatever the batch size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+
+_held: dict = {}
+
+
+def held(make: Callable, *args):
+    """``make(*args)``, kept by the worker process until another operator asks for something of its own.
+
+    Vocabularies, tables and remembered words serve many tasks, but those of operators that follow each other in
+    one worker must not add up.
+    """
+    key = (make, args)
+    if key not in _held:
+        _held.clear()
+        _held[key] = make(*args)
+    return _held[key]
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

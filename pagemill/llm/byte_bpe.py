@@ -9,11 +9,12 @@ library.  The result equals encoding the whole text.
 
 from __future__ import annotations
 
-import functools
 import os
 
 import numpy as np
 
+from pagemill.llm.arrow_text import held
+
 #: Pieces a worker remembers before it starts afresh (about 150 bytes each).
 REMEMBERED = 1_000_000
 
@@ -70,10 +71,9 @@ class ByteBpe:
         return [h + b"".join(map(known.__getitem__, r)) for h, r in zip(self._whole(heads), rests, strict=True)]
 
 
-@functools.lru_cache(maxsize=2)
 def byte_bpe(path: str) -> ByteBpe:
-    """One encoder per worker process and vocabulary file."""
-    return ByteBpe(path)
+    """The worker's encoder for a vocabulary file."""
+    return held(ByteBpe, path)
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:

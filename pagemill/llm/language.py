@@ -11,18 +11,16 @@ texts and all languages are stepped side by side as one array.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagemill.llm.arrow_text import map_texts, texts
+from pagemill.llm.arrow_text import held, map_texts, texts
 from pagemill.sources.tables import read_table
 
 #: The sample of a language: this many labelled documents, and characters from each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 60, 1000
+SAMPLE_DOCUMENTS, SAMPLE_CHARS = 50, 800
 #: Long texts are parsed in stretches; each may cut one phrase in two, for every language alike.
 STRETCH = 512
 UNKNOWN = "und"
@@ -136,12 +134,6 @@ class CrossParser:
         )
 
 
-@functools.lru_cache(maxsize=2)
-def cross_parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    """One parser per worker process and set of samples."""
-    return CrossParser(samples)
-
-
 def language_samples(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     """(language, text) of every value of ``lang``, from a bounded number of its documents.
 
@@ -167,7 +159,7 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame
         return docs.select(*others, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        languages, scores = cross_parser(samples).classify(texts(batch))
+        languages, scores = held(CrossParser, samples).classify(texts(batch))
         arrays = [*(batch.column(c) for c in others), pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
         return pa.RecordBatch.from_arrays(arrays, names=[*others, "lang_pred", "score"])
 

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.llm.arrow_text import map_texts, texts
+from pagemill.llm.arrow_text import held, map_texts, texts
 from pagemill.operators.graph import connected_groups
 from pagemill.session import ensure_checkpoint_dir
 from pagemill.sources.tables import read_table
@@ -51,9 +51,6 @@ class _Words(dict):
         return found
 
 
-_words = _Words()
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: every input bit changes every output bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -69,7 +66,8 @@ def elements(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """
     words = [_WORD.findall(t.lower()) for t in texts]
     counts = np.array([len(w) for w in words], np.int64)
-    flat = np.array([_words[w] for row in words for w in row] + [0] * SHINGLE_WORDS, np.uint64)
+    hashes_of = held(_Words)
+    flat = np.array([hashes_of[w] for row in words for w in row] + [0] * SHINGLE_WORDS, np.uint64)
     runs = np.where(counts > 0, np.maximum(1, counts - SHINGLE_WORDS + 1), 0)
     owner = np.repeat(np.arange(len(texts)), runs)
     ends = np.cumsum(counts)

@@ -12,7 +12,6 @@ its own.
 
 from __future__ import annotations
 
-import functools
 import heapq
 import re
 import struct
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.llm.arrow_text import map_texts, texts
+from pagemill.llm.arrow_text import held, map_texts, texts
 from pagemill.llm.byte_bpe import REMEMBERED, vocabulary
 from pagemill.sources.tables import read_table
 
@@ -208,10 +207,9 @@ class PieceBpe:
         return out
 
 
-@functools.lru_cache(maxsize=2)
 def piece_bpe(path: str) -> PieceBpe:
-    """One model per worker process and file."""
-    return PieceBpe(path)
+    """The worker's model of a file."""
+    return held(PieceBpe, path)
 
 
 def encode_pieces(docs: DataFrame, model: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:

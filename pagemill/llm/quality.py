@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.llm.arrow_text import map_texts, texts
+from pagemill.llm.arrow_text import held, map_texts, texts
 from pagemill.session import ensure_checkpoint_dir
 from pagemill.sources.tables import read_table
 
@@ -58,16 +58,13 @@ class _Shapes(dict):
         return found
 
 
-_shapes = _Shapes()
-
-
 def describe(text: str) -> tuple[list[int], list[int], list[float]]:
     """A text's votes, and the buckets and shares of its token shapes; the last bucket counts repeated tokens."""
     tokens = text.split()
     n = len(tokens)
     if not n:
         return [BAD] * len(LABELLERS), [], []
-    found = list(map(_shapes.__getitem__, tokens))
+    found = list(map(held(_Shapes).__getitem__, tokens))
     buckets, letters, upper, symbols = zip(*found, strict=True)
     same = sum(a == b for a, b in zip(tokens, tokens[1:]))
     counts = np.bincount(buckets, minlength=BUCKETS)

@@ -20,15 +20,13 @@ documents pair by pair:
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagemill.llm.arrow_text import map_texts, slices, texts
+from pagemill.llm.arrow_text import held, map_texts, slices, texts
 from pagemill.session import ensure_checkpoint_dir, ship_package
 from pagemill.sources.tables import read_table
 
@@ -55,7 +53,6 @@ def _read_place(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return place >> 47, place >> _START & 0xFFFFFFFF, place >> _LEAD & 127, place >> _WINDOWS & 127
 
 
-@functools.lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2^64."""
     grow = lambda b: np.multiply.accumulate(np.append(np.uint64(1), np.full((1 << bits) - 1, b, np.uint64)))
@@ -76,7 +73,7 @@ def stretches(docs: list[int], data: list[bytes]) -> dict[str, np.ndarray]:
     sizes = np.array([len(d) for d in data], np.int64)
     text = np.frombuffer(b"".join(data) + bytes(WINDOW), np.uint8)
     n = len(text)
-    powers, inverse = _powers(max(22, n.bit_length()))
+    powers, inverse = held(_powers, max(21, n.bit_length()))
     sums = np.append(np.uint64(0), np.cumsum(_SYMBOLS[text] * powers[:n], dtype=np.uint64))
     anchors = _mix((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[: n + 1 - ANCHOR])
     # The smallest of CHOICES neighbouring hashes, the first of equal ones: its place is kept in the low bits.
