@@ -168,8 +168,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     first = signed.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
     copies = signed.select("doc_id", "text_key").join(first.select("text_key", "first"), "text_key").select("doc_id", "first")
     buckets = first.select(F.col("first").alias("id"), F.explode("bands").alias("key"))
-    shared = buckets.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a != b").select("key")
-    members = buckets.join(shared, "key").checkpoint()
+    shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    members = buckets.join(shared, "key")
+    # Who meets the most others in its buckets lies in the middle of its group and makes the best first centre.
+    middle = members.groupBy("id").agg(F.sum("size").alias("met"))
+    members = members.select("id", "key").join(middle, "id").checkpoint()
     # Texts are shuffled once: later rounds read those of the candidates alone.
     candidates = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
 
@@ -178,8 +181,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     grouped = members.withColumn("group", F.col("id"))
     round_ = 0
     while True:
-        # The first centre is the smallest id, later ones are drawn anew for each bucket and round.
-        draw = F.col("id") if round_ == 0 else F.xxhash64("id", "key", F.lit(round_))
+        # Later centres are drawn anew for each bucket and round.
+        draw = F.struct(-F.col("met"), "id") if round_ == 0 else F.struct(F.xxhash64("id", "key", F.lit(round_)))
         centres = grouped.groupBy("key").agg(F.min_by(F.struct("id", "group"), draw).alias("c"), F.min("group").alias("g"), F.max("group").alias("h"))
         pairs = grouped.join(centres.filter("g != h"), "key").filter("group != c.group")
         pairs = pairs.select(F.greatest("id", "c.id").alias("a"), F.least("id", "c.id").alias("b")).distinct()
