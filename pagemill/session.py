@@ -67,7 +67,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers.
 
-    Jobs that run Python on executors (page parsing, workbooks, file writes)
+    Jobs that run Python on executors (such as page parsing)
     call this first.  The package's modules are zipped once per application
     and handed to ``addPyFile``, which copies the archive to every executor,
     so a cluster needs no separate install.  The archive is built on the

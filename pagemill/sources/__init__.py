@@ -1 +1 @@
-"""Readers and writers: table scans, page snapshots, workbooks, image files and sinks."""
+"""Readers and writers: table scans, page snapshots, image files and sinks."""
