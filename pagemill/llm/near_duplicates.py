@@ -14,6 +14,8 @@ weighted Jaccard similarity, common weight over all weight.
 * **Links.**  In each band's bucket every document is compared with one other, the bucket's centre, by exact
   similarity.  Buckets whose members are not yet in one group get other centres, chosen afresh, until a round
   finds no new link.  So a bucket costs as many comparisons as it has members, never all pairs.
+* **Loners.**  A document that shares less than 80 % of its elements with all other open documents together can't
+  be similar enough to any one of them.  It takes part in the first round only.
 
 Equal texts are joined first by a hash of the text and take part as one.
 """
@@ -142,6 +144,29 @@ def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return map_texts(both.select("a", "b", "text_a", "text_b"), run, "a long, b long", "text_a")
 
 
+def _sociable(docs: DataFrame) -> DataFrame:
+    """``id`` of the documents that may be similar enough to another one of ``docs``.
+
+    Similarity is at most the share of a document's elements that some other document holds too.
+    """
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        owner, element = elements(texts(batch))
+        sizes = np.bincount(owner, minlength=batch.num_rows)
+        return pa.RecordBatch.from_pydict({
+            "id": batch.column("doc_id").take(pa.array(owner)), "text_hash": batch.column("text_hash").take(pa.array(owner)),
+            "size": pa.array(sizes[owner]), "element": pa.array(element.view(np.int64)),
+        })
+
+    docs = docs.select(F.col("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
+    held_by = map_texts(docs, run, "id long, text_hash long, size long, element long").groupBy("element")
+    holder = F.struct("id", "text_hash")
+    own = held_by.agg(F.min(holder).alias("a"), F.max(holder).alias("b"), F.max("size").alias("size")).filter("a = b")
+    lone = own.groupBy("a.id", "a.text_hash").agg(F.count(F.lit(1)).alias("own"), F.max("size").alias("size"))
+    lone = lone.filter(F.col("own") > (1 - LEAST_SIMILARITY) * F.col("size") + 1e-6).select("id", "text_hash")
+    return docs.select(F.col("doc_id").alias("id"), "text_hash").join(lone, ["id", "text_hash"], "left_anti").select("id").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``group_id`` and ``keep`` of every row.
 
@@ -192,6 +217,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         near = found if near is None else near.union(found)
         groups = connected_groups(near).withColumnRenamed("node", "id")
         grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")).checkpoint()
+        if round_ == 0:
+            open_ = grouped.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g != h").select("key")
+            open_ = grouped.join(open_, "key", "left_semi").select(F.col("id").alias("doc_id")).distinct()
+            may_link = _sociable(candidates.join(open_, "doc_id", "left_semi"))
+            members = members.join(may_link, "id", "left_semi").checkpoint()
+            grouped = grouped.join(may_link, "id", "left_semi").checkpoint()
         round_ += 1
     groups = connected_groups(links if near is None else links.union(near))
     found = docs.select("doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")

@@ -46,6 +46,15 @@ def test_near_duplicates_are_grouped(spark):
     assert all(r.keep == (r.doc_id == r.group_id) for r in found)
 
 
+def test_only_documents_without_a_partner_are_loners(spark):
+    base = prose(1, 200)
+    texts = [edited(base, k, k % 12) for k in range(60)]
+    near = {i for i, a in enumerate(texts) for j, b in enumerate(texts) if i != j and nd.similarity([(a, b)])[0] >= nd.LEAST_SIMILARITY}
+    rows = [(i, t) for i, t in enumerate(texts)] + [(0, prose(7, 50)), (60, prose(8, 50)), (61, "")]
+    found = {r.id for r in nd._sociable(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert near <= found and 60 not in found
+
+
 def test_odd_documents_are_grouped(odd_docs, no_docs):
     found = sorted((r.doc_id, r.group_id) for r in nd.near_duplicate_groups(odd_docs).collect())
     assert found == [(0, 0), (1, 0), (2, 2), (3, 3), (4, 4), (5, 5), (5, 5), (6, 5), (7, 7), (8, 8), (9, 8), *((i, i) for i in range(10, 15))]
