@@ -245,21 +245,12 @@ def alternating_pairs(spans: Column) -> Column:
     return F.transform(_pairs(labels, values), lambda p: F.struct(p["k"].alias("k"), p["v"].alias("v")))
 
 
-def attributes_to_columns(df: DataFrame, attrs: str, keys: dict[str, str] | list[str] | None = None,
-                          max_keys: int = 200) -> DataFrame:
-    """Turn the entries of a label → value map into columns; absent labels are NULL.
+def attributes_to_columns(df: DataFrame, attrs: str, keys: dict[str, str] | list[str]) -> DataFrame:
+    """Turn the chosen entries of a label → value map into columns; absent labels are NULL.
 
     ``keys`` maps column names to labels (or lists labels used as names).
-    Without ``keys`` the labels are discovered: only the distinct label
-    names reach the driver, and more than ``max_keys`` of them is an error
-    rather than an unbounded pivot.
+    Other labels stay in the map.
     """
-    if keys is None:
-        found = (df.select(F.explode(F.map_keys(attrs)).alias("k")).distinct()
-                 .orderBy("k").limit(max_keys + 1).collect())
-        if len(found) > max_keys:
-            raise ValueError(f"more than {max_keys} distinct labels in {attrs}")
-        keys = [r.k for r in found]
     pairs = keys.items() if isinstance(keys, dict) else [(k, k) for k in keys]
     return df.withColumns({name: F.try_element_at(F.col(attrs), F.lit(label)) for name, label in pairs})
 

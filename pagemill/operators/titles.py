@@ -219,26 +219,29 @@ def provider_links(titles: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-MAX_RULES = 10_000  # substring rules are broadcast; a rule table above this size is refused
+PIECE_LENGTH = 3  # characters of a needle that rules and results are joined on
 
 
 def match_link_rules(results: DataFrame, rules: DataFrame, key: str = "title_id", pos: str = "pos",
                      href: str = "href") -> DataFrame:
     """Per (key, site): the latest-positioned result whose href contains the rule's needle.
 
-    ``rules`` (site, needle) is a small hand-kept table; a substring test has
-    no equi-key, so the rules are broadcast and tested against every result.
-    Their number is checked first: more than ``MAX_RULES`` is an error, never
-    a large broadcast.  Every matching rule fires, so one result can fill
-    several sites.  Columns: key, site, href, pos.
+    ``rules`` has site and needle.  A substring test has no equi-key, so both
+    sides are joined on the needle's first characters, which a matching href
+    holds somewhere, and the whole needle is tested after that.  The rule
+    table may have any size: Spark broadcasts or shuffles it as it sees fit.
+    Every matching rule fires, so one result can fill several sites.
+    Columns: key, site, href, pos.
     """
-    r = rules.select("site", "needle")
-    n = r.limit(MAX_RULES + 1).count()
-    if n > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} link rules")
-    j = results.join(F.broadcast(r), F.contains(F.col(href), F.col("needle")))
+    r = rules.select("site", "needle", F.substring("needle", 1, PIECE_LENGTH).alias("piece"))
+    # Needles shorter than a piece, down to the empty one, are joined on their whole text.
+    starts = F.sequence(F.lit(1), F.greatest(F.length(href), F.lit(1)))
+    lengths = F.sequence(F.lit(0), F.lit(PIECE_LENGTH))
+    pieces = F.flatten(F.transform(lengths, lambda n: F.transform(starts, lambda i: F.substring(F.col(href), i, n))))
+    cut = results.select(key, F.col(pos).alias("_pos"), F.col(href).alias("_href"), F.explode(F.array_distinct(pieces)).alias("piece"))
+    j = cut.join(r, "piece").filter(F.contains("_href", "needle"))
     return j.groupBy(key, "site").agg(
-        F.max_by(F.struct(F.col(href).alias("href"), F.col(pos).alias("pos")), F.col(pos)).alias("m")
+        F.max_by(F.struct(F.col("_href").alias("href"), F.col("_pos").alias("pos")), F.col("_pos")).alias("m")
     ).select(key, "site", "m.href", F.col("m.pos").cast("int").alias("pos"))
 
 

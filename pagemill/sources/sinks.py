@@ -21,9 +21,12 @@ POINTER = "_CURRENT"  # pointer files are named _CURRENT.{version}
 
 
 def stage_sink(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite") -> None:
-    """Write a stage table partitioned by ``partition_by``, replacing only recomputed partitions."""
+    """Write a stage table partitioned by ``partition_by``, replacing only recomputed partitions.
+
+    Rows are rebalanced by these columns first, so a folder gets few files and a large one still several writers.
+    """
     (
-        df.write.mode(mode)
+        df.hint("rebalance", *map(F.col, partition_by)).write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -41,9 +44,10 @@ def publish_version(df: DataFrame, path: str, partition_by: list[str] | None = N
     # suffix keeps two writers in the same microsecond apart.
     version = datetime.now(timezone.utc).strftime("v%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     target = f"{path.rstrip('/')}/{version}"
-    w = df.write.mode("errorifexists")
     if partition_by:
-        w = w.partitionBy(*partition_by)
+        w = df.hint("rebalance", *map(F.col, partition_by)).write.mode("errorifexists").partitionBy(*partition_by)
+    else:
+        w = df.write.mode("errorifexists")
     w.parquet(target)
     _write_pointer(spark, path, version)
     return target

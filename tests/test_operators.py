@@ -60,7 +60,7 @@ def test_attributes_to_columns(spark):
     df = spark.createDataFrame([({"a": "1", "b": "2"},), ({"a": "3"},)], "attrs map<string,string>")
     named = tb_rows(hs.attributes_to_columns(df, "attrs", {"x": "a", "y": "b"}).select("x", "y"))
     assert named == [("1", "2"), ("3", None)]
-    found = hs.attributes_to_columns(df, "attrs")
+    found = hs.attributes_to_columns(df, "attrs", ["a", "b"])
     assert found.columns == ["attrs", "a", "b"]
 
 
@@ -163,6 +163,15 @@ def test_match_link_rules_fires_every_rule(spark):
                    (2, "Any"): ("https://other.example.com/", 0)}
 
 
+def test_match_link_rules_with_short_and_missing_texts(spark):
+    hrefs = ["abab", "ab", "b", "", None]
+    needles = ["", "a", "ba", "bab", "abab", "ababa", None]
+    results = spark.createDataFrame([(i, 0, h) for i, h in enumerate(hrefs)], "title_id long, pos int, href string")
+    rules = spark.createDataFrame([(str(n), n) for n in needles], "site string, needle string")
+    got = {(r.title_id, r.site) for r in tt.match_link_rules(results, rules).collect()}
+    assert got == {(i, n) for i, h in enumerate(hrefs) for n in needles if h is not None and n is not None and n in h}
+
+
 def test_truncate_summary_matches_python(spark):
     rnd = random.Random(2)
     words = ["river", "stone", "light", "old"]
