@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pagemill.session import ship_package
 
@@ -68,3 +69,8 @@ def map_texts(
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The column's texts, with null as the empty text."""
     return [t or "" for t in batch.column(column).to_pylist()]
+
+
+def text_key(column: str = "text") -> Column:
+    """A 128-bit hash that stands for the text; null counts as the empty text."""
+    return F.unhex(F.md5(F.coalesce(F.col(column), F.lit(""))))

@@ -11,11 +11,14 @@ weighted Jaccard similarity, common weight over all weight.
   doubled.  Weights are counts, so a region is cut into strips one wide.
 * **Bands.**  Documents that agree on all coordinates of a band are candidates.  With 26 bands of 5, a pair at
   similarity 0.8 is missed once in 30,000 times.
-* **Links.**  In each band's bucket every document is compared with one other, the bucket's centre, by exact
-  similarity.  Buckets whose members are not yet in one group get other centres, chosen afresh, until a round
-  finds no new link.  So a bucket costs as many comparisons as it has members, never all pairs.
-* **Loners.**  A document that shares less than 80 % of its elements with all other open documents together can't
-  be similar enough to any one of them.  It takes part in the first round only.
+* **Centres.**  In each band's bucket every document is compared with one other, the bucket's centre, by exact
+  similarity.  This joins most copies at a cost that grows with the bucket, not with its pairs.
+* **Loners.**  Buckets whose members are not in one group after that are open.  A document that shares less than
+  80 % of its elements with all other open documents together can't be similar enough to any one of them.
+* **Rare elements.**  All other open documents are searched without a miss.  Of two sets at similarity 0.8, each
+  has at most a fifth of its elements for itself, so the rarest fifth of its elements and one more hold one that
+  both share.  Documents are laid in blocks, and two blocks meet with those documents that share such an element
+  with the other block.  There all are compared with all at once.
 
 Equal texts are joined first by a hash of the text and take part as one.
 """
@@ -30,14 +33,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.llm.arrow_text import held, map_texts, texts
+from pagemill.llm.arrow_text import held, map_texts, text_key, texts
 from pagemill.operators.graph import connected_groups
+from pagemill.operators.ranking import number_rows
 from pagemill.session import ensure_checkpoint_dir
 from pagemill.sources.tables import read_table
 
 SHINGLE_WORDS, LEAST_SIMILARITY = 5, 0.8
 BANDS, BAND_ROWS = 26, 5
 COORDINATES = BANDS * BAND_ROWS
+#: A block has at most this many documents, and about this many elements unless one document has more.
+BLOCK_DOCUMENTS, BLOCK_ELEMENTS = 512, 1 << 18
 
 _WORD = re.compile(r"\w+")
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -167,15 +173,90 @@ def _sociable(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").alias("id"), "text_hash").join(lone, ["id", "text_hash"], "left_anti").select("id").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``group_id`` and ``keep`` of every row.
+def joining_pairs(owner: np.ndarray, element: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that join whichever of ``n`` documents are linked by similarity, directly or over others.
 
-    ``group_id`` is the smallest id of the group, and that document is the one to keep.  A null text counts
-    as empty; texts without a word are only grouped with equal texts.  Rows that share an id count as one
-    document, which belongs with the duplicates of all its texts.  Rows without an id are left out.
+    All documents are compared with all; a document comes with at most one pair.
     """
+    sizes = np.bincount(owner, minlength=n)
+    order = np.lexsort((owner, element))
+    owner, element = owner[order], element[order]
+    _, column, holders = np.unique(element, return_inverse=True, return_counts=True)
+    common = np.zeros((n, n))
+    # Elements with few holders are counted pair by pair, the others as a matrix product.
+    few = holders[column] <= 32
+    who, what = owner[few], column[few]
+    for k in range(1, 32):
+        same = what[k:] == what[:-k]
+        if not same.any():
+            break
+        common += np.bincount(who[:-k][same] * n + who[k:][same], minlength=n * n).reshape(n, n)
+    common += common.T
+    who, what = owner[~few], np.unique(column[~few], return_inverse=True)[1]
+    for k in range(0, what.max(initial=-1) + 1, 2048):
+        now = (what >= k) & (what < k + 2048)
+        has = np.zeros((n, 2048), np.float32)
+        has[who[now], what[now] - k] = 1
+        common += has @ has.T
+    near = common / np.maximum(1, sizes[:, None] + sizes - common) >= LEAST_SIMILARITY
+    np.fill_diagonal(near, True)
+    least = np.arange(n)
+    while True:
+        new = np.where(near, least, n).min(axis=1)
+        if (new == least).all():
+            joined = np.flatnonzero(least != np.arange(n))
+            return joined, least[joined]
+        least = new
+
+
+def _rare_element_links(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of ids that join all groups of ``docs`` (``doc_id``, ``text``) with similar members.
+
+    ``places`` has each document's present ``group`` and its ``home``: documents of one home are likely to be
+    similar and share blocks.  Pairs within a group may be left out.
+    """
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        owner, element = elements(texts(batch))
+        sizes = np.bincount(owner, minlength=batch.num_rows)
+        offsets = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+        found = pa.ListArray.from_arrays(offsets, pa.array(element.view(np.int64)))
+        return pa.RecordBatch.from_pydict({"id": batch.column("doc_id"), "size": pa.array(sizes), "elements": found})
+
+    sets = map_texts(docs.select("doc_id", "text"), run, "id long, size long, elements array<long>").dropDuplicates(["id"])
+    sets = sets.join(places, "id").checkpoint()
+    # Similar documents differ in size by a quarter at most, so they are in one class of sizes or in neighbours.
+    sized = sets.select("id", "home", F.floor(F.log2("size")).cast("int").alias("class"))
+    room = F.greatest(F.lit(1), F.least(F.lit(BLOCK_DOCUMENTS), F.floor(BLOCK_ELEMENTS / F.pow(F.lit(2.0), "class"))))
+    blocks = number_rows(sized, [F.col("home"), F.col("id")], ["class"], "nth", start=0)
+    blocks = blocks.select("id", F.struct("class", F.floor(F.col("nth") / room).alias("part")).alias("block"))
+
+    held_by = sets.select("id", "group", "size", F.explode("elements").alias("element"))
+    known = held_by.groupBy("element").agg(F.count(F.lit(1)).alias("holders"), (F.min("group") != F.max("group")).alias("mixed"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "element", "mixed")))
+    rare = held_by.join(known, "element").groupBy("id").agg(by_rarity.alias("found"), F.max("size").alias("size"))
+    most = F.col("size") - F.ceil(F.col("size") * LEAST_SIMILARITY - 1e-6) + 1
+    rare = rare.select("id", F.explode(F.slice("found", 1, most.cast("int"))).alias("found")).filter("found.mixed")
+    rare = rare.select("id", "found.element").join(blocks, "id").checkpoint()
+    met = rare.groupBy("element").agg(F.collect_set("block").alias("others"))
+    others = F.array_distinct(F.flatten(F.collect_set("others")))
+    met = rare.join(met, "element").groupBy("id", "block").agg(others.alias("others")).select("id", "block", F.explode("others").alias("other"))
+    met = met.filter(F.abs(F.col("block.class") - F.col("other.class")) <= 1)
+    met = met.select("id", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, found = table.column("id").to_numpy(), table.column("elements").combine_chunks()
+        owner = np.repeat(np.arange(len(ids)), found.value_lengths().to_numpy())
+        a, b = joining_pairs(owner, found.flatten().to_numpy(), len(ids))
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    return met.join(sets.select("id", "elements"), "id").groupBy("x", "y").applyInArrow(compare, "a long, b long")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``group_id`` and ``keep`` of every row."""
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).filter("doc_id is not null")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = texts(batch)
@@ -184,50 +265,51 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         some = np.bincount(owner, minlength=len(found)) > 0
         offsets = np.append(0, np.cumsum(some * BANDS)).astype(np.int32)
         return pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"),
-            "text_key": pa.array([xxhash.xxh3_128_digest(t) for t in found], pa.binary()),
+            "doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"),
             "bands": pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[some].ravel())),
         })
 
-    signed = map_texts(docs, sign, "doc_id long, text_key binary, bands array<long>").checkpoint()
-    first = signed.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
-    copies = signed.select("doc_id", "text_key").join(first.select("text_key", "first"), "text_key").select("doc_id", "first")
-    buckets = first.select(F.col("first").alias("id"), F.explode("bands").alias("key"))
+    signed = map_texts(docs, sign, "doc_id long, text_key binary, bands array<long>")
+    # From here on a document is a distinct text, with a number of its own.
+    first = signed.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
+    first = first.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    buckets = first.select("id", F.explode("bands").alias("key"))
     shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     members = buckets.join(shared, "key")
-    # Who meets the most others in its buckets lies in the middle of its group and makes the best first centre.
-    middle = members.groupBy("id").agg(F.sum("size").alias("met"))
+    # Who meets the most others in its buckets lies in the middle of its group and makes the best centre.
+    middle = members.groupBy("id").agg(F.sum("size").alias("met"), F.max(F.struct("size", "key"))["key"].alias("home"))
     members = members.select("id", "key").join(middle, "id").checkpoint()
-    # Texts are shuffled once: later rounds read those of the candidates alone.
-    candidates = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
+    # Texts are shuffled once: later steps read those of the candidates alone.
+    wanted = first.select("id", "first", F.col("text_key").alias("key")).join(members.select("id").distinct(), "id")
+    candidates = docs.join(wanted, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("first")))
+    candidates = candidates.select(F.col("id").alias("doc_id"), "text").checkpoint()
+
+    centres = members.groupBy("key").agg(F.min_by("id", F.struct(-F.col("met"), "id")).alias("c"))
+    pairs = members.join(centres, "key").filter("id != c").select(F.greatest("id", "c").alias("a"), F.least("id", "c").alias("b"))
+    near = _links(pairs.distinct(), candidates).checkpoint()
+    groups = connected_groups(near).withColumnRenamed("node", "id")
+    grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")).checkpoint()
+    open_ = grouped.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g != h").select("key")
+    places = grouped.join(open_, "key", "left_semi").select("id", "group", "home").distinct()
+    places = places.join(_sociable(candidates.join(places, F.col("doc_id") == F.col("id"), "left_semi")), "id", "left_semi").checkpoint()
+    left = candidates.join(places, F.col("doc_id") == F.col("id"), "left_semi")
+    groups = connected_groups(near.union(_rare_element_links(left, places)))
+
+    found = first.select("id", "first", "text_key").join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("group", "id"))
+    best = F.min(F.struct(F.col("first").isNull().alias("none"), "first", "text_key"))
+    found = found.join(found.groupBy("group").agg(best.alias("best")), "group").select("text_key", "best")
+    keep = (F.col("text_key") == F.col("best.text_key")) & F.col("doc_id").eqNullSafe(F.col("best.first"))
+    return docs.select("doc_id", "text_key").join(found, "text_key").select("doc_id", "text_key", F.col("best.first").alias("group_id"), keep.alias("keep"))
 
-    links = copies.filter("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    near = None
-    grouped = members.withColumn("group", F.col("id"))
-    round_ = 0
-    while True:
-        # Later centres are drawn anew for each bucket and round.
-        draw = F.struct(-F.col("met"), "id") if round_ == 0 else F.struct(F.xxhash64("id", "key", F.lit(round_)))
-        centres = grouped.groupBy("key").agg(F.min_by(F.struct("id", "group"), draw).alias("c"), F.min("group").alias("g"), F.max("group").alias("h"))
-        pairs = grouped.join(centres.filter("g != h"), "key").filter("group != c.group")
-        pairs = pairs.select(F.greatest("id", "c.id").alias("a"), F.least("id", "c.id").alias("b")).distinct()
-        found = _links(pairs, candidates).checkpoint()
-        if found.isEmpty():
-            break
-        near = found if near is None else near.union(found)
-        groups = connected_groups(near).withColumnRenamed("node", "id")
-        grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")).checkpoint()
-        if round_ == 0:
-            open_ = grouped.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g != h").select("key")
-            open_ = grouped.join(open_, "key", "left_semi").select(F.col("id").alias("doc_id")).distinct()
-            may_link = _sociable(candidates.join(open_, "doc_id", "left_semi"))
-            members = members.join(may_link, "id", "left_semi").checkpoint()
-            grouped = grouped.join(may_link, "id", "left_semi").checkpoint()
-        round_ += 1
-    groups = connected_groups(links if near is None else links.union(near))
-    found = docs.select("doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")
-    group = F.coalesce("group", "doc_id")
-    return found.select("doc_id", group.alias("group_id"), (group == F.col("doc_id")).alias("keep"))
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``group_id`` and ``keep`` of every row.
+
+    ``group_id`` is the smallest id of the group, and that document is the one to keep.  A null text counts
+    as empty; texts without a word are only grouped with equal texts.  Rows with the same id but different texts
+    are documents of their own.  A group in which no row has an id has none either, and keeps one of its texts.
+    """
+    return _grouped(docs).select("doc_id", "group_id", "keep")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -237,5 +319,7 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, with its columns as they were."""
-    kept = near_duplicate_groups(docs).filter("keep").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    kept = _grouped(docs).filter("keep").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    keyed = docs.withColumn("_text_key", text_key())
+    same = (F.col("_text_key") == F.col("_key")) & F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)

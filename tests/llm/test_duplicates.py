@@ -55,6 +55,36 @@ def test_only_documents_without_a_partner_are_loners(spark):
     assert near <= found and 60 not in found
 
 
+def linked_groups(texts: list[str]) -> dict[int, int]:
+    """The smallest number of each text's group, from all pairs."""
+    group = list(range(len(texts)))
+    pairs = [(a, b) for b in range(len(texts)) for a in range(b)]
+    for (a, b), near in zip(pairs, nd.similarity([(texts[a], texts[b]) for a, b in pairs]), strict=True):
+        if near >= nd.LEAST_SIMILARITY and group[a] != group[b]:
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = [new if g == old else g for g in group]
+    return dict(enumerate(group))
+
+
+def test_no_link_between_distant_copies_is_lost(spark):
+    base = prose(39, 200)
+    texts = [edited(base, k, 5) for k in range(150)]
+    want = linked_groups(texts)
+    assert len(set(want.values())) == 149  # one pair is similar enough, and no bucket has it alone
+    found = nd.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.group_id for r in found.collect()} == want
+
+
+def test_joining_pairs_equal_all_pairs():
+    base = prose(1, 200)
+    texts = [edited(base if k % 3 else prose(k % 2, 90), k, 1 + k % 6) for k in range(120)]
+    group = list(range(len(texts)))
+    for a, b in zip(*nd.joining_pairs(*nd.elements(texts), len(texts)), strict=True):
+        old, new = max(group[a], group[b]), min(group[a], group[b])
+        group = [new if g == old else g for g in group]
+    assert dict(enumerate(group)) == linked_groups(texts)
+
+
 def test_odd_documents_are_grouped(odd_docs, no_docs):
     found = sorted((r.doc_id, r.group_id) for r in nd.near_duplicate_groups(odd_docs).collect())
     assert found == [(0, 0), (1, 0), (2, 2), (3, 3), (4, 4), (5, 5), (5, 5), (6, 5), (7, 7), (8, 8), (9, 8), *((i, i) for i in range(10, 15))]
