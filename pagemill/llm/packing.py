@@ -6,7 +6,8 @@ many documents there are:
 1. all patterns of up to three lengths that fill a sequence exactly are enumerated;
 2. non-negative least squares fits how often each pattern should be repeated so that together they use
    up the histogram, with long pieces weighted higher because they are the hardest to place;
-3. the repeats are rounded to whole sequences that the histogram can still supply;
+3. the repeats are rounded to whole sequences that the histogram can still supply.  Their running sum is rounded,
+   so that many patterns with a small part of a repeat each give as many sequences as they add up to;
 4. what is left is packed best fit first, longest pieces first, still by length and count.
 
 The plan is then applied to the pieces: the n-th piece of a length goes to the n-th planned place for
@@ -70,20 +71,36 @@ def fit_patterns(histogram: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return patterns, x
 
 
+def full_sequences(left: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """(lengths, repeats) of sequences that fitted patterns fill exactly; their pieces are taken from ``left``."""
+    plan = []
+    patterns, repeats = fit_patterns(left, capacity)
+    before = 0
+    # Where rounding asks for more pieces of a length than there are, the patterns still possible get another turn.
+    while (total := int(left.sum())) and total != before:
+        before = total
+        possible = ((left[patterns] > 0) | (patterns == 0)).all(axis=1)
+        patterns, repeats = patterns[possible], repeats[possible]
+        used = repeats @ (patterns > 0).sum(axis=1)
+        if not used:
+            break
+        whole = np.diff(np.floor(np.cumsum(repeats * min(1, total / used)) + 0.5), prepend=0).astype(np.int64)
+        for k in np.argsort(-whole, kind="stable")[: np.count_nonzero(whole)]:
+            lengths = tuple(int(n) for n in patterns[k] if n)
+            n = min([int(whole[k]), *(int(left[m]) // lengths.count(m) for m in lengths)])
+            if n > 0:
+                plan.append((lengths, n))
+                for m in lengths:
+                    left[m] -= n
+    return plan
+
+
 def plan_sequences(histogram: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """(lengths, repeats) of sequences that together hold every piece of the histogram exactly once."""
     left = histogram.astype(np.int64).copy()
     plan: list[tuple[tuple[int, ...], int]] = [((capacity,), int(left[capacity]))] if left[capacity] else []
     left[capacity] = 0
-    patterns, repeats = fit_patterns(left, capacity)
-    whole = np.rint(repeats).astype(np.int64)
-    for k in np.argsort(-repeats, kind="stable")[: np.count_nonzero(whole)]:
-        lengths = tuple(int(n) for n in patterns[k] if n)
-        n = min([int(whole[k]), *(int(left[m]) // lengths.count(m) for m in lengths)])
-        if n > 0:
-            plan.append((lengths, n))
-            for m in lengths:
-                left[m] -= n
+    plan += full_sequences(left, capacity)
     # Best fit decreasing over the rest: open[space] has groups of equal sequences with that much room.
     open_: list[list[list]] = [[] for _ in range(capacity + 1)]
     for length in range(capacity, 0, -1):

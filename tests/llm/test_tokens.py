@@ -73,6 +73,15 @@ def test_plans_use_up_the_histogram_with_few_sequences():
         assert sum(n for _, n in plan) <= 1.02 * (histogram @ np.arange(capacity + 1)) / capacity + 1
 
 
+def test_fitted_patterns_pack_most_pieces_of_small_inputs():
+    rnd = np.random.default_rng(3)
+    left = np.bincount(np.clip(rnd.lognormal(6, 0.8, 10_000).astype(int), 1, 2047), minlength=2049)
+    before = left.copy()
+    plan = packing.full_sequences(left, 2048)
+    assert all(sum(lengths) == 2048 for lengths, _ in plan) and (left >= 0).all()
+    assert sum(len(lengths) * n for lengths, n in plan) == (before - left).sum() > 0.5 * before.sum()
+
+
 def test_pieces_equal_the_library():
     import sentencepiece
 
