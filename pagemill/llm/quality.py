@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.llm.arrow_text import held, map_texts, texts
+from pagemill.llm.arrow_text import held, map_texts, text_key, texts
 from pagemill.session import ensure_checkpoint_dir
 from pagemill.sources.tables import read_table
 
@@ -131,28 +131,25 @@ def train_scorer(rows: Iterable[tuple[list[int], list[float], float]], steps: in
     return w
 
 
-def score_quality(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``quality`` (0 to 1), ``keep``, and ``weak_quality``, the labellers' posterior, of each row.
-
-    A null, empty or blank text has quality 0 and isn't kept.  An empty table gives an empty result.
-    """
+def _scored(docs: DataFrame) -> DataFrame:
+    """The columns of ``score_quality`` and ``text_key`` of each row."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         votes, buckets, shares = zip(*map(describe, texts(batch)), strict=True)
         return pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"), "votes": pa.array(votes, pa.list_(pa.int32())),
+            "doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"), "votes": pa.array(votes, pa.list_(pa.int32())),
             "buckets": pa.array(buckets, pa.list_(pa.int32())), "shares": pa.array(shares, pa.list_(pa.float64())),
         })
 
     ensure_checkpoint_dir(docs.sparkSession)
     described = map_texts(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run,
-        "doc_id long, votes array<int>, buckets array<int>, shares array<double>",
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text"), run,
+        "doc_id long, text_key binary, votes array<int>, buckets array<int>, shares array<double>",
     ).checkpoint()
     blank = F.size("buckets") == 0
     found = described.filter(~blank).groupBy("votes").count().collect()  # at most 3^6 patterns
     if not found:
-        return described.select("doc_id", F.lit(0.0).alias("quality"), F.lit(False).alias("keep"), F.lit(0.0).alias("weak_quality"))
+        return described.select("doc_id", "text_key", F.lit(0.0).alias("quality"), F.lit(False).alias("keep"), F.lit(0.0).alias("weak_quality"))
     good = fit_labellers(np.array([r.votes for r in found]), np.array([r["count"] for r in found], float))
     posterior = {tuple(r.votes): float(p) for r, p in zip(found, good, strict=True)}
     sample = described.filter(~blank).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).collect()
@@ -165,11 +162,19 @@ def score_quality(docs: DataFrame) -> DataFrame:
     pattern = F.create_map(*(x for k, p in posterior.items() for x in (F.lit(",".join(map(str, k))), F.lit(p))))
     weak = F.element_at(pattern, F.array_join(F.col("votes").cast("array<string>"), ","))
     scored = described.select(
-        "doc_id",
+        "doc_id", "text_key",
         F.when(blank, 0.0).otherwise(1 / (1 + F.exp(-total))).alias("quality"),
         F.when(blank, 0.0).otherwise(weak).alias("weak_quality"),
     )
-    return scored.select("doc_id", "quality", (F.col("quality") >= LEAST_QUALITY).alias("keep"), "weak_quality")
+    return scored.select("doc_id", "text_key", "quality", (F.col("quality") >= LEAST_QUALITY).alias("keep"), "weak_quality")
+
+
+def score_quality(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``quality`` (0 to 1), ``keep``, and ``weak_quality``, the labellers' posterior, of each row.
+
+    A null, empty or blank text has quality 0 and isn't kept.  An empty table gives an empty result.
+    """
+    return _scored(docs).drop("text_key")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -178,6 +183,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """Documents of sufficient quality; rows with one id are kept or rejected by the best of them."""
-    kept = score_quality(docs).filter("keep").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Documents of sufficient quality.  Each row is judged by its own text, whether its id is missing or shared."""
+    kept = _scored(docs).filter("keep").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    same = (text_key() == F.col("_key")) & F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
+    return docs.join(kept, same, "left_semi").select(*docs.columns)

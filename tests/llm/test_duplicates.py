@@ -93,6 +93,13 @@ def test_odd_documents_are_grouped(odd_docs, no_docs):
     assert nd.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_kept(spark):
+    a, b, c = (prose(k, 60) for k in (11, 12, 13))
+    rows = [(None, a), (None, a), (None, b), (1, b), (2, a + " end"), (3, b + " end"), (3, c), (None, c + " end"), (None, prose(14, 60))]
+    kept = nd.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(2, a + " end"), (1, b), (3, c), (0, prose(14, 60))])
+
+
 def brute_force(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int, int, str]]:
     seen: set[bytes] = set()
     out = {}

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from pagemill.llm import language, quality, url_filter, vector_search
 
+from .conftest import prose
+
 
 def test_languages_of_held_out_documents(spark, small_dir):
     root = os.path.join(os.path.dirname(small_dir), "sf0.01")
@@ -48,6 +50,13 @@ def test_quality_of_odd_documents(odd_docs, no_docs):
     assert quality.keep_good_documents(odd_docs).columns == odd_docs.columns
 
 
+def test_quality_judges_rows_without_an_id_of_their_own(spark):
+    good, junk = [prose(k, 80) for k in range(40)], ["### 12 $$ %% 9 == " * 20 + str(k) for k in range(10)]
+    rows = [*enumerate(good), *((100 + k, t) for k, t in enumerate(junk)), (None, good[0]), (None, junk[0]), (1, junk[1])]
+    kept = quality.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {*enumerate(good), (None, good[0])}
+
+
 def test_nearest_equals_brute_force(spark):
     rnd = np.random.default_rng(2)
     x = rnd.normal(size=(700, 12)).astype("f4").astype(float)
