@@ -14,12 +14,16 @@ from __future__ import annotations
 
 import html as _html
 import re
+from bisect import bisect_left
 
+# The repeats never give back what they took, so that a tag without an end is read once.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>"
-    r"|<(/?)([A-Za-z][A-Za-z0-9:_-]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
+    r"|<(/?)([A-Za-z][A-Za-z0-9:_-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(>?)",
     re.S,
 )
+_START = re.compile(r"<(?:[!?]|/?([A-Za-z][A-Za-z0-9:_-]*+))")
+_MARK = re.compile("[>\"']")
 _ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
@@ -151,6 +155,50 @@ class Document(Element):
         return [el for el in cands if _matches(el, steps, last, self)]
 
 
+def _closed_tags(markup: str) -> tuple[list[int], list[bool]]:
+    """Places of all quotes and ``>``, and whether a tag that reaches each of them outside quotes has an end.
+
+    Worked out from the back: a quote swaps what lies outside quotes with what lies inside quotes of its kind.
+    """
+    marks = [m.start() for m in _MARK.finditer(markup)]
+    closed = [False] * (len(marks) + 1)
+    plain = single = double = False
+    for i in range(len(marks) - 1, -1, -1):
+        mark = markup[marks[i]]
+        if mark == ">":
+            plain = True
+        elif mark == '"':
+            plain, double = double, plain
+        else:
+            plain, single = single, plain
+        closed[i] = plain
+    return marks, closed
+
+
+def _tokens(markup: str):
+    """A function that finds the first comment or whole tag from a position on.
+
+    A tag without an end is text.  Reading on for the end of each such tag could take the whole page every time, so
+    the first one has the ends of all tags looked up at once.
+    """
+    marks: list[int] | None = None
+    closed: list[bool] = []
+
+    def find(pos: int):
+        nonlocal marks, closed
+        if marks is None:
+            m = _TOKEN.search(markup, pos)
+            if m is None or m.group(4) != "":
+                return m
+            marks, closed = _closed_tags(markup)
+        for start in _START.finditer(markup, pos):
+            if start.group(1) is None or closed[bisect_left(marks, start.end())]:
+                return _TOKEN.match(markup, start.start())
+        return None
+
+    return find
+
+
 _RAW_END: dict = {}
 
 
@@ -173,7 +221,7 @@ def parse(markup: str | None) -> Document:
         return doc
     stack = [doc]
     open_tags: dict = {}
-    search = _TOKEN.search
+    find = _tokens(markup)
     pos = 0
     n = len(markup)
 
@@ -183,7 +231,7 @@ def parse(markup: str | None) -> Document:
         del stack[i:]
 
     while pos < n:
-        m = search(markup, pos)
+        m = find(pos)
         if m is None:
             stack[-1].children.append(_unescape(markup[pos:]))
             break
@@ -374,7 +422,7 @@ def select_all(markup: str | None, selectors) -> list[list]:
     stack = [_Open("#document", {}, 0, _NO_STATES, _NO_STATES)]
     active: list = []  # text buffers of matched elements that are open, in stack order
     open_tags: dict = {}
-    search = _TOKEN.search
+    find = _tokens(markup)
     pos = 0
     n = len(markup)
 
@@ -390,7 +438,7 @@ def select_all(markup: str | None, selectors) -> list[list]:
                 buf.append(text)
 
     while pos < n:
-        m = search(markup, pos)
+        m = find(pos)
         if m is None:
             add_text(_unescape(markup[pos:]))
             break

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -89,3 +91,19 @@ def test_one_pass_on_broken_page():
     doc = parse(BROKEN)
     sels = ["p", "div.a.b span.x", ".base span", "a", "ul[data-role=f] > li", "[data-role]"]
     assert select_all(BROKEN, sels) == [[(e.attrs, e.text) for e in doc.select(s)] for s in sels]
+
+
+def test_tags_without_an_end_take_linear_time():
+    cases = ["<a " + "x" * 100_000, "<a " * 20_000, "<a '" * 20_001 + '"', "<a b='" * 20_000 + ">" + "<a \"" * 20_001, "<!" * 50_000, "<!-- " * 50_000, "<p " * 20_000 + "'>"]
+    for markup in cases:
+        began = time.perf_counter()
+        parse("<b>1</b>" + markup)
+        assert [text for _, text in select_all("<b>1</b>" + markup, ["b"])[0]] == ["1"]
+        assert time.perf_counter() - began < 2
+
+
+def test_tags_around_one_without_an_end_are_read():
+    markup = "<i>1</i><a href='x><i>2</i>\"<i>3</i>"
+    assert [e.text for e in parse(markup).select("i")] == ["1", "2", "3"]
+    assert [text for _, text in select_all(markup, ["i"])[0]] == ["1", "2", "3"]
+    assert parse("<i>1</i> a < b <i").text == "1 a < b <i"
