@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagemill.functions.text import strip_text
 from pagemill.operators.ranking import number_rows
+from pagemill.session import ensure_checkpoint_dir
 
 
 def mean_by_dimensions(
@@ -52,6 +54,44 @@ def mean_by_dimensions(
     return out
 
 
+def mean_by_values(df: DataFrame, dims: dict[str, Column], measures: dict[str, Column], counts: dict[str, Column]) -> DataFrame:
+    """Means of ``measures`` for each value of dimensions of which a row can hold several.
+
+    ``dims`` maps a dimension's name to an array of texts.  White space around values is stripped, and missing and
+    empty ones are dropped; a row counts once for each of its different values.  NULL measures don't count, and
+    ``counts`` give the number of rows where they aren't NULL.  One scan and one shuffle for all dimensions.
+    Columns: dimension, value, *counts, *measures.
+    """
+    def pairs(name: str, values: Column) -> Column:
+        clean = F.array_distinct(F.filter(F.transform(values, strip_text), lambda v: v.isNotNull() & (v != "")))
+        return F.transform(F.coalesce(clean, F.array().cast("array<string>")), lambda v: F.struct(F.lit(name).alias("dimension"), v.alias("value")))
+
+    long = df.select(F.explode(F.concat(*(pairs(k, v) for k, v in dims.items()))).alias("d"), *(c.alias(k) for k, c in (counts | measures).items()))
+    return long.groupBy("d.dimension", "d.value").agg(*(F.count(c).alias(c) for c in counts), *(F.avg(m).alias(m) for m in measures))
+
+
+def fill_rates(pages: DataFrame, filled: Column, by: str) -> DataFrame:
+    """How many rows of each ``by`` fill each field, also where none does: ``by, field, pages, filled, fill_rate, rate_change``.
+
+    ``filled`` is an array of the row's filled fields among all that it has, as structs of ``field`` and ``filled``.
+    A field found anywhere has a row for every value of ``by`` (a crawl round, of which there are few), so one that
+    vanished shows as 0.  ``rate_change`` is the difference from the value of ``by`` before.
+    """
+    ensure_checkpoint_dir(pages.sparkSession)
+    found = pages.select(by, F.explode(filled).alias("f")).groupBy(by, "f.field").agg(F.count(F.when(F.col("f.filled"), 1)).alias("filled"))
+    # One narrow row per round beside each field's: rounds count once where the array is empty, too.
+    totals = pages.groupBy(by).agg(F.count(F.lit(1)).alias("pages"))
+    rounds = [(r[by], r.pages) for r in totals.collect()]
+    if not rounds:
+        return found.select(by, "field", *(F.lit(0).cast("long").alias(c) for c in ("pages", "filled")), *(F.lit(None).cast("double").alias(c) for c in ("fill_rate", "rate_change")))
+    grid = F.inline(F.array(*(F.struct(F.lit(b).alias(by), F.lit(n).cast("long").alias("pages")) for b, n in rounds)))
+    every = found.select("field").distinct().select("field", grid)
+    rate = F.col("filled") / F.col("pages")
+    rows = every.join(found, [by, "field"], "left").withColumn("filled", F.coalesce("filled", F.lit(0))).withColumn("fill_rate", rate)
+    before = F.lag("fill_rate").over(Window.partitionBy("field").orderBy(by))
+    return rows.select(by, "field", "pages", "filled", "fill_rate", (F.col("fill_rate") - before).alias("rate_change"))
+
+
 def auto_profile(df: DataFrame, key: str = "url", measures: list[str] | None = None) -> DataFrame:
     """For every text column except the key, the mean of every numeric column by value.
 

@@ -1,19 +1,19 @@
-"""Publishing: ranked lists and rendered HTML documents.
+"""Publishing: ranked lists, their changes, the links they publish, and rendered HTML documents.
 
 Each title's HTML fragment is one native string expression (escaped
 ``concat_ws`` of the parts that exist), computed in parallel for all titles.
-Documents are assembled per (document, page): a page holds at most
-``page_size`` entries, so no task ever builds an unbounded document.
+Documents stay rows of ordered fragments, so no task ever holds a whole one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagemill.functions import text as tx
 from pagemill.operators.ranking import number_rows
+from pagemill.session import ensure_checkpoint_dir
 
 
 def ranked_lists(curated: DataFrame, marker: str = "A_") -> DataFrame:
@@ -41,6 +41,61 @@ def list_rank(members: DataFrame, list_col: str = "list_name", key: str = "sort_
     return number_rows(members, order, [list_col], "rank", type="int")
 
 
+def list_changes(edits: DataFrame, from_time: str, to_time: str, marker: str = "A_") -> DataFrame:
+    """Members that were added to, removed from or moved within a list between two times.
+
+    ``edits``: edit_id, list_name, title_url, sort_key, edited_at.  At either time the last edit of a (list, title) up
+    to then counts (ties: highest edit_id), and the title is a member if its sort key is not NULL.  Ranks are as in
+    ``ranked_lists``.  A member that only other edits shifted didn't change.  Columns: list_name, title_url, change,
+    old_sort_key, new_sort_key, old_rank, new_rank, last_edited_at.
+    """
+    ensure_checkpoint_dir(edits.sparkSession)
+    order, state = F.struct("edited_at", "edit_id"), F.struct("sort_key", "edited_at")
+    last = lambda time: F.max_by(state, F.when(F.col("edited_at") <= F.lit(time).cast(edits.schema["edited_at"].dataType), order))
+    states = edits.filter(F.contains(F.col("list_name"), F.lit(marker))).groupBy("list_name", "title_url").agg(
+        last(from_time).alias("old"), last(to_time).alias("new")
+    ).checkpoint()
+    # Both states' lists are numbered at once.
+    both = F.explode(F.array(F.struct(F.lit("old").alias("at"), "old.sort_key"), F.struct(F.lit("new").alias("at"), "new.sort_key"))).alias("s")
+    members = states.select("list_name", "title_url", both).select("list_name", "title_url", "s.at", "s.sort_key").filter("sort_key is not null")
+    ranked = number_rows(members, [F.col("sort_key").asc(), F.col("title_url").asc()], ["list_name", "at"], "rank", type="int")
+    ranks = ranked.groupBy("list_name", "title_url").agg(
+        *(F.max(F.when(F.col("at") == at, F.col("rank"))).alias(f"{at}_rank") for at in ("old", "new"))
+    )
+    old, new = F.col("old.sort_key"), F.col("new.sort_key")
+    change = F.when(old.isNull(), F.when(new.isNotNull(), F.lit("added"))).when(new.isNull(), F.lit("removed")).when(old != new, F.lit("moved"))
+    return states.withColumn("change", change).filter("change is not null").join(ranks, ["list_name", "title_url"]).select(
+        "list_name", "title_url", "change", old.alias("old_sort_key"), new.alias("new_sort_key"), "old_rank", "new_rank",
+        F.col("new.edited_at").cast("timestamp").alias("last_edited_at"),
+    )
+
+
+def link_check(links: DataFrame, redirects: DataFrame) -> DataFrame:
+    """Add ``status``, ``checked_at`` and ``last_url`` to links with an ``href``.
+
+    ``redirects`` is the log of link checks: redirect_id, url, final_url (NULL for a dead link), resolved_at.  The last
+    check decides: ``dead`` without a final URL, ``moved`` if it differs from that of the last earlier check that has
+    one, else ``alive``; a link without a check is ``unchecked``.  ``last_url`` is the last final URL of any check.
+    """
+    order = [F.desc("resolved_at"), F.desc("redirect_id")]
+    # The last two checks with a final URL and the last one without tell all; Spark drops the others before the shuffle.
+    kind = F.col("final_url").isNull()
+    nth = F.row_number().over(Window.partitionBy("url", kind).orderBy(*order))
+    recent = redirects.withColumn("nth", nth).filter("nth <= 2")
+    url_of = lambda n: F.max(F.when(F.col("final_url").isNotNull() & (F.col("nth") == n), F.col("final_url")))
+    checks = recent.groupBy(F.col("url").alias("href")).agg(
+        F.max_by(F.struct("final_url", "resolved_at"), F.struct("resolved_at", "redirect_id")).alias("last"),
+        url_of(1).alias("last_url"), url_of(2).alias("earlier_url"),
+    )
+    status = (
+        F.when(F.col("last").isNull(), "unchecked").when(F.col("last.final_url").isNull(), "dead")
+        .when(F.col("last_url") != F.col("earlier_url"), "moved").otherwise("alive")
+    )
+    return links.join(checks, "href", "left").select(
+        *links.columns, status.alias("status"), F.col("last.resolved_at").cast("timestamp").alias("checked_at"), "last_url"
+    )
+
+
 def _esc(c) -> Column:
     return tx.html_escape(F.col(c) if isinstance(c, str) else c)
 

@@ -15,6 +15,7 @@ from pagemill.operators import analytics as an
 from pagemill.operators import housing as hs
 from pagemill.operators import tables as tb
 from pagemill.session import ensure_checkpoint_dir
+from pagemill.sources.archive import fetch_lines
 from pagemill.sources.snapshots import chosen_fetches, latest_snapshots, usable
 from pagemill.sources.tables import fetch_log
 
@@ -73,6 +74,25 @@ def sale_attributes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+NO_DATA = "暂无数据"  # "no data yet", shown in place of a value
+
+
+def sale_field_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl round, how many sale pages fill each field, to notice a changed page layout.
+
+    Fields are all labels found on pages and six typed ones, whose defaults count as not filled.
+    """
+    ensure_checkpoint_dir(spark)
+    typed = {"total_price": "total_price != 0", "usable_area": "usable_area != 0", "build_year": "build_year != 0",
+             "community": "community is not null", "listed_on": "listed_on is not null", "station": "station is not null"}
+    value = lambda v: F.coalesce(tx.strip_text(v), F.lit(""))
+    labels = F.transform(F.map_entries("attrs"), lambda e: F.struct(
+        e["key"].alias("field"), ((value(e["value"]) != "") & (value(e["value"]) != NO_DATA)).alias("filled")))
+    fields = F.array(*(F.struct(F.lit(name).alias("field"), F.coalesce(F.expr(test), F.lit(False)).alias("filled")) for name, test in typed.items()))
+    pages = sale_records_all_rounds(spark, root).select("crawl_date", F.concat(labels, fields).alias("fields")).checkpoint()
+    return an.fill_rates(pages, F.col("fields"), "crawl_date")
+
+
 def nearest_station(spark: SparkSession, root: str, missing: float = 99999.0) -> DataFrame:
     """Nearby station count and the first listed station with its distance."""
     snaps = chosen_fetches(fetch_log(spark, root, ["sale"]))
@@ -123,12 +143,13 @@ def latest_round_sale_records(spark: SparkSession, root: str, max_attempts: int
     cross the shuffle and get parsed.  The per-city table is tiny, and AQE
     turns the semi join into a broadcast when its measured size allows.
     """
-    log = fetch_log(spark, root, ["sale"]).withColumn("city", tx.host_label("url"))
+    lines = fetch_lines(spark, root, ["sale"]).withColumn("city", tx.host_label("url"))
     latest = (
-        log.filter(usable(max_attempts))
+        lines.filter(usable(max_attempts, F.col("has_html")))
         .groupBy("city")
         .agg(F.max("crawl_date").alias("crawl_date"))
     )
+    log = fetch_log(spark, root, ["sale"]).withColumn("city", tx.host_label("url"))
     snaps = chosen_fetches(log.join(latest, ["city", "crawl_date"], "left_semi"), max_attempts)
     rec = hs.sale_records(hs.sale_page_fields(snaps))
     return rec.withColumn("city", tx.host_label("url"))
@@ -244,7 +265,7 @@ def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def skip_completed_areas(spark: SparkSession, root: str) -> DataFrame:
     """Areas of the hierarchy with no usable result page captured yet."""
-    log = fetch_log(spark, root, ["results"]).filter(F.col("ok") & F.col("html").isNotNull())
+    log = fetch_lines(spark, root, ["results"]).filter("ok and has_html")
     key = hs.results_page_key("url")
     done = log.filter(hs.is_results_url("url")).select(key["city"].alias("city"), key["area"].alias("area"))
     return tb.skip_completed(area_hierarchy(spark, root), done, ["city", "area"]).select("city", "area", "district")
@@ -252,7 +273,7 @@ def skip_completed_areas(spark: SparkSession, root: str) -> DataFrame:
 
 def page_frontier(spark: SparkSession, root: str, max_page: int = 100, token: str = "l2bp0ep400") -> DataFrame:
     """Result-page URLs to fetch for every area, marked when already captured."""
-    fetched = fetch_log(spark, root, ["results"]).filter(F.col("ok") & F.col("html").isNotNull()).select("url")
+    fetched = fetch_lines(spark, root, ["results"]).filter("ok and has_html").select("url")
     return hs.page_frontier(area_hierarchy(spark, root), fetched, max_page, token)
 
 
@@ -260,7 +281,7 @@ def pending_listings(spark: SparkSession, root: str, offset: int = 0) -> DataFra
     """Index listings with no sale snapshot in any round, resuming after ``offset`` rows."""
     idx = listing_index(spark, root)
     seq = tb.global_position(idx, ["city", "area"], ["first_page", "url"], "seq")
-    detailed = fetch_log(spark, root, ["sale"]).filter(usable()).select("url")
+    detailed = fetch_lines(spark, root, ["sale"]).filter(usable(page=F.col("has_html"))).select("url")
     return (
         seq.filter(F.col("seq") >= offset)
         .join(detailed, "url", "left_anti")

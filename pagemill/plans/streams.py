@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagemill.session import scratch_path
+from pagemill.sources.archive import lines_folder
 from pagemill.streaming import jobs
 
 
@@ -29,7 +30,9 @@ def stream_page_snapshots(spark: SparkSession, root: str) -> DataFrame:
 def stream_crawl_health(spark: SparkSession, root: str) -> DataFrame:
     """Running per-round crawl counts from the fetch log read as a stream."""
     out, ckpt = _paths(spark, "crawl-health")
-    jobs.start_crawl_health(spark, root, out, ckpt).awaitTermination()
+    archive = lines_folder(spark, root)
+    source = (archive, "lines") if archive else (root, "fetch_log")
+    jobs.start_crawl_health(spark, source[0], out, ckpt, table=source[1]).awaitTermination()
     return jobs.read_crawl_health(spark, out).select("crawl_date", "page_kind", "attempts", "usable", "blocked")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagemill.functions import text as tx
+from pagemill.operators import analytics as an
 from pagemill.operators import titles as tt
 from pagemill.operators.extract import Custom, extract
 from pagemill.sources.snapshots import chosen_fetches, latest_snapshots
@@ -183,6 +184,19 @@ def title_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return assemble_catalogue(t, prov, search_link_matches(spark, root), tr)
 
 
+def title_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean rating, votes and comments of titles by genre, actor, provider and year; a rating of 0 means unrated."""
+    titles = parsed_titles(spark, root)
+    rated = F.when(F.col("rating") > 0, F.col("rating"))
+    return an.mean_by_values(
+        titles,
+        {"genre": F.array("genre"), "actor": F.split("actors", ","), "provider": F.transform("buttons", lambda b: tt.classify_provider(b["text"])),
+         "year": F.array(F.col("year").cast("string"))},
+        {"mean_rating": rated, "mean_votings": F.col("votings"), "mean_comments": F.col("comments")},
+        {"titles": F.lit(1), "rated_titles": rated},
+    )
+
+
 def title_crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per title, which stages have data: search page, matched sites, providers, images, lists."""
     from pagemill.operators import media as md

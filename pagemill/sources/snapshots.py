@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 KEY = ["url", "crawl_date"]
 
 
-def usable(max_attempts: int = 10) -> Column:
-    """True for a fetch that can serve as a snapshot."""
-    return (
-        F.col("ok")
-        & F.col("html").isNotNull()
-        & F.col("attempt").between(1, max_attempts)
-    )
+def has_page(log: DataFrame) -> Column:
+    """Whether a fetch has a page text, for the log itself and for its lines without texts (``has_html``)."""
+    return F.col("has_html") if "has_html" in log.columns else F.col("html").isNotNull()
+
+
+def usable(max_attempts: int = 10, page: Column | None = None) -> Column:
+    """True for a fetch that can serve as a snapshot; ``page`` tells whether it has a page text."""
+    page = F.col("html").isNotNull() if page is None else page
+    return F.col("ok") & page & F.col("attempt").between(1, max_attempts)
 
 
 def chosen_fetches(fetch_log: DataFrame, max_attempts: int = 10) -> DataFrame:

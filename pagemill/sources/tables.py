@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 def table_path(spark: SparkSession, root: str, name: str) -> str:
     """``root/name.parquet`` if it is there, else the folder ``root/name``, on any file system that Spark reads."""
     path = f"{root.rstrip('/')}/{name}.parquet"
-    return path if _exists(spark, path) else f"{root.rstrip('/')}/{name}"
+    return path if exists(spark, path) else f"{root.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,14 +61,15 @@ def preferred_scan(spark: SparkSession, paths: list[str], fallback=None) -> Data
     When none exists, ``fallback()`` rebuilds it.  The choice is per table, not per row.
     """
     for p in paths:
-        if _exists(spark, p):
+        if exists(spark, p):
             return spark.read.parquet(p)
     if fallback is None:
         raise FileNotFoundError(f"none of {paths} exists")
     return fallback()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

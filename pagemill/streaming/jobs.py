@@ -8,8 +8,8 @@ batch outputs to the current answer:
 
 * page snapshots: each batch's best usable fetch per (url, crawl_date); the best
   of all batches is current, so the stream keeps no state;
-* crawl counts: a streaming de-duplication by ``fetch_id`` within a lateness
-  bound, then per-batch count deltas that readers sum;
+* crawl counts: a narrow row per line, which readers reduce to one per ``fetch_id``, so
+  that lines count once however late and however often they come;
 * sale details: each new usable sale fetch is parsed once, in the batch where
   it arrives; readers keep the latest snapshot per listing.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagemill.operators import housing as hs
-from pagemill.sources.snapshots import usable
+from pagemill.sources.snapshots import has_page, usable
 from pagemill.sources.tables import is_folder, table_path
 
 BATCH = "batch_id"
@@ -100,31 +100,27 @@ def read_page_snapshots(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def start_crawl_health(spark: SparkSession, root: str, out_path: str, checkpoint: str,
-                       lateness: str = "20 days", available_now: bool = True, max_files: int | None = None):
-    """Start (or resume) the running crawl counts; repeated lines count once."""
-    log = stream_table(spark, root, "fetch_log", max_files=max_files).select(
-        "fetch_id", "crawl_date", "page_kind", F.col("fetched_at").cast("timestamp").alias("event_time"),
-        "http_status", (F.col("ok") & F.col("html").isNotNull()).alias("is_usable"),
-    )
-    unique = log.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["fetch_id"])
+                       available_now: bool = True, max_files: int | None = None, table: str = "fetch_log"):
+    """Start (or resume) the running crawl counts.
+
+    ``table`` below ``root`` is the log or the lines of its archive.  However late a line comes, it counts.
+    """
+    log = stream_table(spark, root, table, max_files=max_files)
+    lines = log.select("fetch_id", "crawl_date", "page_kind", (F.col("ok") & has_page(log)).alias("usable"),
+                       F.coalesce(F.col("http_status").isin(403, 503), F.lit(False)).alias("blocked"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("crawl_date", "page_kind").agg(
-            F.count(F.lit(1)).alias("attempts"),
-            F.count(F.when(F.col("is_usable"), 1)).alias("usable"),
-            F.count(F.when(F.col("http_status").isin(403, 503), 1)).alias("blocked"),
-        )
-        _batch_writer(out_path)(deltas, batch_id)
+        _batch_writer(out_path)(batch.dropDuplicates(["fetch_id"]), batch_id)
 
-    return _run(unique, write, checkpoint, "append", available_now)
+    return _run(lines, write, checkpoint, "append", available_now)
 
 
 def read_crawl_health(spark: SparkSession, out_path: str) -> DataFrame:
-    """Running totals: the sum of every batch's count deltas."""
-    return spark.read.parquet(out_path).groupBy("crawl_date", "page_kind").agg(
-        F.sum("attempts").cast("bigint").alias("attempts"),
-        F.sum("usable").cast("bigint").alias("usable"),
-        F.sum("blocked").cast("bigint").alias("blocked"),
+    """Running totals over the narrow rows of all batches; repeated lines count once."""
+    return spark.read.parquet(out_path).dropDuplicates(["fetch_id"]).groupBy("crawl_date", "page_kind").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(F.col("usable"), 1)).alias("usable"),
+        F.count(F.when(F.col("blocked"), 1)).alias("blocked"),
     )
 
 
