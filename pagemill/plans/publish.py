@@ -105,7 +105,7 @@ def render_articles(spark: SparkSession, root: str, base_url: str = pm.DEFAULT_B
 
 
 def html_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write every list article and the digest as HTML below ``out``; one row per document.
+    """Write every list article and the digest as an HTML file below ``out``; one row per document.
 
     Without ``out`` they go to a new folder below the session's checkpoint folder.
     """

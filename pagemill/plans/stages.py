@@ -64,13 +64,23 @@ def write_sale_price_report(spark: SparkSession, root: str, out: str) -> dict[st
     cols = hs.SALE_HARVEST_COLUMNS + [d for d in ph.SALE_DIMENSIONS if d not in hs.SALE_HARVEST_COLUMNS]
     stage_sink(detail.select(*cols), detail_path, ["crawl_date", "city"])
     means = ph.price_means(spark.read.parquet(detail_path))
-    keys = ["crawl_date", "city", "dimension"]
-    ordered = means.repartition(*keys).sortWithinPartitions(
-        *keys, F.col("mean_built_unit_price").asc_nulls_last(), F.col("value"))
-    stage_sink(ordered, means_path, keys)
+    stage_sink(means, means_path, ["crawl_date", "city", "dimension"],
+               order_by=[F.col("mean_built_unit_price").asc_nulls_last(), F.col("value")])
     return {"detail": detail_path, "means": means_path}
 
 
+def write_sale_peer_report(spark: SparkSession, root: str, out: str) -> str:
+    """One report per round and city: detailed homes, cheapest against their station's mean first."""
+    stage_sink(ph.sale_peer_report(spark, root), out, ["crawl_date", "city"], order_by=[F.col("rank")])
+    return out
+
+
+def write_title_profile(spark: SparkSession, root: str, out: str) -> str:
+    """The title profile with one part per dimension, ordered by value."""
+    stage_sink(pt.title_profile(spark, root), out, ["dimension"], order_by=[F.col("value")])
+    return out
+
+
 def write_rental_harvest(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """The station table and the rental table (cards with a missing size are kept).
 
@@ -87,24 +97,36 @@ def write_rental_harvest(spark: SparkSession, root: str, out: str) -> dict[str,
 def write_rental_price_report(spark: SparkSession, root: str, out: str) -> str:
     """The rental report with one part per dimension, each ordered by rank."""
     report = pr.rental_price_report(spark, root)
-    stage_sink(report.repartition("dimension").sortWithinPartitions("dimension", "rank"), out, ["dimension"])
+    stage_sink(report, out, ["dimension"], order_by=[F.col("rank")])
     return out
 
 
+def with_places(known: DataFrame, index: DataFrame) -> DataFrame:
+    """Listings (``known``) with the places of ``index`` and those they had: one row per url, city and area.
+
+    All rows of a url share its details.  A listing without any place keeps a row without one.
+    """
+    place = ["url", "city", "area"]
+    # A place whose district the index doesn't know keeps the one it had.
+    had = known.filter("area is not null").select(*place, F.col("district").alias("had"))
+    places = index.select(*place, "district").join(had, place, "full").groupBy(*place).agg(F.coalesce(F.max("district"), F.max("had")).alias("district"))
+    details = known.drop("city", "district", "area").dropDuplicates(["url"])
+    return places.join(details, "url", "full").select("url", "city", "district", "area", *[c for c in details.columns if c != "url"])
+
+
 def publish_listing_upsert(spark: SparkSession, root: str, table: str) -> str:
     """Merge the latest details into the listing table and publish it as a new version.
 
-    The base is the newest published version with the listings that only the
-    index has, so details stay when their pages leave the log and new listings
-    come in.  The merge is written to a new
+    The base is the newest published version with the places (city, district
+    and area) that the index has now: new listings come in, known ones get
+    places they lacked, and details stay when their pages leave the log.  The merge is written to a new
     version folder and a pointer file is switched afterwards, so readers see
     the old table or the new one, never a mix, and the path being read is
     never overwritten.
     """
     index = ph.listing_index(spark, root).select("url", "city", "district", "area")
     try:
-        known = read_current(spark, table)
-        base = known.unionByName(index.join(known, "url", "left_anti"), allowMissingColumns=True)
+        base = with_places(read_current(spark, table), index)
     except FileNotFoundError:
         base = index
     merged = ph.listing_upsert(spark, root, base)

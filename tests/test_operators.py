@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import random
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -276,14 +278,36 @@ def test_title_name_cut(spark):
     assert tt.parse_titles(pages, cut_name=True).first().cn_name == "庆余年"
 
 
-def test_html_documents_are_written_in_order(spark, scratch):
-    """499 and 501 entries alike give one document, whose parts join to the fragments in order."""
-    for n in (499, 501):
-        rows = spark.range(1, n + 1).select(F.lit("A_list").alias("doc"), F.col("id").cast("int").alias("rank"), F.format_string("<p>%d</p>", "id").alias("fragment"))
-        path = os.path.join(scratch, str(n))
-        (written,) = html_sink(pb.document(rows.repartition(7), "doc", "rank"), path).collect()
-        assert (written.doc, written.entries) == ("A_list", n)
-        folder = os.path.join(path, "doc=A_list")
-        text = "".join(open(os.path.join(folder, f), encoding="utf-8").read() for f in sorted(os.listdir(folder)) if f.startswith("part-"))
-        want = "".join(f"<p>{i}</p>" for i in range(1, n + 1))
-        assert text.replace("\n", "") == f"<html><body>{want}</body></html>"
+def test_html_documents_are_files_in_order(spark, scratch):
+    names = ["A_list", "other: 50% / é"]
+    rows = spark.range(1, 3001).select(
+        F.element_at(F.array(*map(F.lit, names)), (F.col("id") % 2 + 1).cast("int")).alias("doc"), F.col("id").cast("int").alias("rank"),
+        F.format_string("<p>%d é</p>", "id").alias("fragment"))
+    written = html_sink(pb.document(rows.repartition(7), "doc", "rank"), scratch).collect()
+    assert sorted((r.doc, r.entries) for r in written) == [(n, 1500) for n in names]
+    assert sorted(os.path.join(scratch, f) for f in os.listdir(scratch) if not f.endswith(".crc")) == sorted(r.path for r in written)
+    for r in written:
+        lines = [f"<p>{i} é</p>" for i in range(1 + (r.doc == names[0]), 3001, 2)]
+        assert open(r.path, encoding="utf-8").read().splitlines() == ["<html><body>", *lines, "</body></html>"]
+    with pytest.raises(FileExistsError):
+        html_sink(pb.document(rows, "doc", "rank"), scratch)
+
+
+def folder_rows(path: str) -> list:
+    """Rows of a folder's files in the order of their names."""
+    files = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    return [r for f in files for r in pq.read_table(os.path.join(path, f), partitioning=None).to_pylist()]
+
+
+def test_written_reports_are_ordered(spark, scratch):
+    stats = spark.range(30_000).select(
+        F.when(F.col("id") % 3 > 0, F.lit("zq")).alias("city"), F.when(F.col("id") % 7 > 0, F.lit("station")).otherwise(F.lit("area")).alias("dimension"),
+        F.col("id").cast("string").alias("value"), F.when(F.col("id") % 5 > 0, F.xxhash64("id") / 7).alias("mean"))
+    paths = report_sink(stats.limit(3), stats.repartition(6), scratch, ["city"], order_by="mean")
+    total = 0
+    for city in ("zq", "__HIVE_DEFAULT_PARTITION__"):
+        for dimension in ("station", "area"):
+            found = folder_rows(os.path.join(paths["stats"], f"city={city}", f"dimension={dimension}"))
+            assert found == sorted(found, key=lambda r: (r["mean"] is None, r["mean"] or 0, r["value"]))
+            total += len(found)
+    assert total == 30_000 and spark.read.parquet(paths["stats"]).filter("city is null").count() == 10_000

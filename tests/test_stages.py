@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from pagemill.plans import crawl as pc
 from pagemill.plans import housing as ph
@@ -12,6 +12,8 @@ from pagemill.plans import stages
 from pagemill.plans import titles as pt
 from pagemill.sources.sinks import read_current
 
+from test_operators import folder_rows
+
 
 def rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
@@ -42,9 +44,37 @@ def test_price_report_parts_are_ordered(spark, small_dir, scratch):
     want = ph.sale_price_report(spark, small_dir)
     cols = ["crawl_date", "city", "dimension", "value", "listings"]
     assert rows(means.select(*cols)) == rows(want.select(*cols))
-    part = [r.mean_built_unit_price for r in spark.read.parquet(
-        paths["means"]).filter(F.col("dimension") == "station").collect()]
-    assert len(part) > 0
+    folders = [os.path.join(d, "") for d, _, files in os.walk(paths["means"]) if d.endswith("dimension=station") and files]
+    for folder in folders:
+        found = [(r["mean_built_unit_price"] is None, r["mean_built_unit_price"] or 0, r["value"]) for r in folder_rows(folder)]
+        assert found and found == sorted(found)
+
+
+def test_peer_reports_are_written_by_round_and_city(spark, small_dir, scratch):
+    out = stages.write_sale_peer_report(spark, small_dir, os.path.join(scratch, "peers"))
+    report = spark.read.parquet(out)
+    assert report.count() == ph.sale_harvest(spark, small_dir).filter("progress = 1").count()
+    groups = report.select("crawl_date", "city").distinct().collect()
+    assert len(groups) > 1
+    for g in groups:
+        found = folder_rows(os.path.join(out, f"crawl_date={g.crawl_date}", f"city={g.city}"))
+        assert [r["rank"] for r in found] == list(range(1, len(found) + 1))
+        ratios = [r["peer_ratio"] for r in found if r["peer_ratio"] is not None]
+        assert ratios == sorted(ratios) and all(r["peer_ratio"] is None for r in found[len(ratios):])
+        for r in found:
+            peers = [p["usable_unit_price"] for p in found if p["station"] == r["station"] and p["usable_unit_price"] is not None and r["station"]]
+            assert (r["peer_listings"] or 0) == len(peers) and r["peer_mean"] == (pytest.approx(sum(peers) / len(peers)) if peers else None)
+
+
+def test_known_listings_get_new_places(spark):
+    schema = "url string, city string, district string, area string, progress int, total_price double"
+    known = spark.createDataFrame([("seen first", None, None, None, 1, 5.0), ("moved", "c", "d", "a", 1, 7.0), ("gone", "c", "old", "z", None, None), ("never", None, None, None, 1, 2.0)], schema)
+    index = spark.createDataFrame([("seen first", "c", "d", "a"), ("moved", "c", "d2", "a"), ("moved", "c", None, "b"), ("gone", "c", None, "z"), ("new", "c", "d", "a")], "url string, city string, district string, area string")
+    found = stages.with_places(known, index)
+    assert found.columns == known.columns
+    assert rows(found) == sorted([
+        ("seen first", "c", "d", "a", 1, 5.0), ("moved", "c", "d2", "a", 1, 7.0), ("moved", "c", None, "b", 1, 7.0),
+        ("gone", "c", "old", "z", None, None), ("new", "c", "d", "a", None, None), ("never", None, None, None, 1, 2.0)], key=repr)
 
 
 def test_listing_upsert_versions(spark, small_dir, scratch):
