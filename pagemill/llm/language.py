@@ -26,6 +26,11 @@ STRETCH = 512
 UNKNOWN = "und"
 #: Documents with a lower score are rejected as not clearly of one language.
 LEAST_SCORE = 0.3
+#: Documents of each language, outside its sample, that show how many bits a letter takes in a known language.
+CHECKED_DOCUMENTS = 20
+#: A text in a language without a sample takes about twice as many bits.  A document may take so many times the usual ones,
+#: and some more, as a few names are much of a short text.
+MOST_BITS, SPARE_BITS = 1.5, 60
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -123,6 +128,10 @@ class CrossParser:
         The score is the language's share when each language weighs 2^-bits.  Ties go to the first language
         by name.  A text without a letter gets ``und`` and 0.
         """
+        return self.measure(texts)[:2]
+
+    def measure(self, texts: list[str]) -> tuple[list[str], list[float], np.ndarray, np.ndarray]:
+        """As ``classify``, with the bits that each text takes in its language and its number of letters."""
         codes = [self.codes(t) for t in texts]
         bits = self.phrases(codes) * np.array(self.bits)[:, None]
         best = bits.argmin(axis=0)
@@ -131,21 +140,37 @@ class CrossParser:
         return (
             [self.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)],
             [float(s) if k else 0.0 for s, k in zip(share, known, strict=True)],
+            bits.min(axis=0),
+            np.array([np.count_nonzero(c) for c in codes]),
         )
 
 
+def _drawn(labelled: DataFrame, documents: int) -> dict[str, list[str]]:
+    """The starts of so many documents of every value of ``lang``, drawn by a hash of their ids."""
+    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = {r.lang: r["count"] for r in labelled.filter("lang is not null").groupBy("lang").count().collect()}  # one row a language
+    if not counts:
+        return {}
+    # A hash limit for each language lets a few times as many documents pass as are drawn, so few leave their tasks.
+    limits = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1, 8 * documents / n) * 2**32))))
+    few = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) < F.element_at(limits, F.col("lang")))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "start")
+    starts = few.select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("start"))
+    starts = starts.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= documents)
+    rows = starts.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("n", "start"))).alias("found")).collect()
+    return {r.lang: [x.start for x in r.found] for r in sorted(rows)}
+
+
+def _samples(drawn: dict[str, list[str]]) -> tuple[tuple[str, str], ...]:
+    return tuple((lang, "\n".join(starts[:SAMPLE_DOCUMENTS])) for lang, starts in drawn.items())
+
+
 def language_samples(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     """(language, text) of every value of ``lang``, from a bounded number of its documents.
 
-    Documents are drawn by a hash of their id.  At most ``SAMPLE_DOCUMENTS`` x ``SAMPLE_CHARS`` characters of
-    a language reach the driver.
+    At most ``SAMPLE_DOCUMENTS`` x ``SAMPLE_CHARS`` characters of a language reach the driver.
     """
-    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "start")
-    starts = usable.select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("start"))
-    few = starts.withColumn("n", F.row_number().over(drawn)).filter(F.col("n") <= SAMPLE_DOCUMENTS)
-    rows = few.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("n", "start"))).alias("found")).collect()
-    return tuple(sorted((r.lang, "\n".join(x.start for x in r.found)) for r in rows))
+    return _samples(_drawn(labelled, SAMPLE_DOCUMENTS))
 
 
 def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
@@ -181,10 +206,22 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """Documents whose language is clear; the columns stay as they are."""
-    samples = language_samples(docs.filter(~held_out(F.col("doc_id"))))
-    if not samples:
-        return docs  # nothing to learn from, so nothing to reject by
-    kept = identify(docs.withColumnsRenamed({"score": "score_", "lang_pred": "lang_pred_"}), samples)
-    kept = kept.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).drop("lang_pred", "score")
-    return kept.withColumnsRenamed({"score_": "score", "lang_pred_": "lang_pred"})
+    """Documents whose language is clear and known from labelled ones; the columns stay as they are.
+
+    A text counts as known if it takes about as few bits a letter as other labelled documents do.  Null texts and
+    those without letters go.  Without labelled documents there is nothing to reject by, and all stay.
+    """
+    drawn = _drawn(docs.filter(~held_out(F.col("doc_id"))), SAMPLE_DOCUMENTS + CHECKED_DOCUMENTS)
+    if not drawn:
+        return docs
+    samples = _samples(drawn)
+    checked = [t for starts in drawn.values() for t in starts[SAMPLE_DOCUMENTS:]]
+    _, _, bits, letters = CrossParser(samples).measure(checked)
+    usual = float(np.median(bits / np.maximum(1, letters))) if checked else np.inf  # too few documents to tell
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        _, scores, bits, letters = held(CrossParser, samples).measure(texts(batch))
+        known = (letters > 0) & (bits <= MOST_BITS * usual * np.maximum(1, letters) + SPARE_BITS)
+        return batch.filter(pa.array(known & (np.array(scores) >= LEAST_SCORE)))
+
+    return map_texts(docs, run, docs.schema)

@@ -7,7 +7,8 @@ are mined by partitioning, after the words themselves were counted:
    support that is lowered in proportion to its share of the language's words.  A phrase that is frequent overall
    reaches that support in one shard at least.
 2. **Union.**  What is frequent in some shard is a candidate.  Candidates become bits of a map of a fixed size, so
-   what tasks are sent doesn't grow with their number.  Two phrases on one bit only cost a needless count.
+   neither what a shard sends nor what tasks are sent grows with their number.  Two phrases on one bit only cost a
+   needless count.
 3. **Counts.**  All shards count the candidates in full, and their sums are exact.
 
 Phrases of two words come first.  Longer ones are mined only where all their pairs are frequent, which keeps their
@@ -30,8 +31,8 @@ from pagemill.sources.tables import read_table
 
 #: Occurrences that make a phrase a candidate, words of the longest phrase, and phrases reported for a language.
 SUPPORT, LONGEST, REPORTED = 100, 5, 2000
-#: Words of a shard, and bits of the map of candidates (8 MB).
-SHARD_WORDS, MAP_BITS = 8_000_000, 1 << 26
+#: Words of a shard, bits of the map of candidates (8 MB), and 64-bit words of the pages that it travels in.
+SHARD_WORDS, MAP_BITS, PAGE_WORDS = 8_000_000, 1 << 26, 1024
 UNKNOWN = "und"
 
 # A-Z become lower case by bytes.lower.  What ends a piece becomes a full stop, which no word can hold.
@@ -44,19 +45,25 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class _Numbers(dict):
+    """word -> its number, in the order of first use.  0 stands between pieces."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = n = len(self)
+        return n
+
+
 class Words:
     """The words of one language in a shard, as numbers.  0 stands between pieces, which no phrase crosses."""
 
     def __init__(self, language: str):
         self.language = language
-        self.number = {b".": 0}
+        self.number = _Numbers({b".": 0})
         self.parts: list[np.ndarray] = []
         self.count = 0
 
     def add(self, found: list[str]) -> None:
         tokens = "\n".join([*found, ""]).encode().lower().translate(_ENDS).replace(b".", b" . ").split()
-        for word in dict.fromkeys(tokens):
-            self.number.setdefault(word, len(self.number))
         part = np.fromiter(map(self.number.__getitem__, tokens), np.int32, len(tokens))
         self.parts.append(part)
         self.count += int(np.count_nonzero(part))
@@ -72,6 +79,54 @@ def marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (marks[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+_PAGES = "page int, bits binary"
+
+
+def pages(hashes: np.ndarray) -> pa.RecordBatch:
+    """The parts of a map that have bits of these hashes."""
+    place = np.unique(hashes & np.uint64(MAP_BITS - 1))
+    word = (place >> np.uint64(6)).astype(np.int64)
+    starts = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
+    marks = np.zeros(MAP_BITS // 64, np.uint64)
+    if len(place):
+        marks[word[starts]] = np.bitwise_or.reduceat(np.uint64(1) << (place & np.uint64(63)), starts)
+    rows = marks.reshape(-1, PAGE_WORDS)
+    used = np.flatnonzero(rows.any(axis=1))
+    return pa.RecordBatch.from_pydict({"page": pa.array(used, pa.int32()), "bits": pa.array([rows[k].tobytes() for k in used], pa.binary())})
+
+
+def _joined(pages_: DataFrame) -> np.ndarray:
+    """The map with the bits of all pages.  Only whole pages, each once, reach the driver."""
+
+    def join(batches):
+        held: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for page, bits in zip(*(batch.column(c).to_pylist() for c in ("page", "bits")), strict=True):
+                found = np.frombuffer(bits, np.uint64)
+                held[page] = held[page] | found if page in held else found
+        yield pa.RecordBatch.from_pydict({"page": pa.array(list(held), pa.int32()), "bits": pa.array([x.tobytes() for x in held.values()], pa.binary())})
+
+    marks = np.zeros((MAP_BITS // 64 // PAGE_WORDS, PAGE_WORDS), np.uint64)
+    for row in pages_.repartition("page").mapInArrow(join, _PAGES).collect():
+        marks[row.page] = np.frombuffer(row.bits, np.uint64)
+    return marks.ravel()
+
+
+def _map_of(phrases: DataFrame) -> np.ndarray:
+    """The map of phrases with a ``hash``."""
+
+    def run(batches):
+        held = [np.zeros(0, np.uint64)]
+        for batch in batches:
+            held.append(batch.column("hash").to_numpy().view(np.uint64))
+            if sum(map(len, held)) > SHARD_WORDS:
+                yield pages(np.concatenate(held))
+                held = held[:1]
+        yield pages(np.concatenate(held))
+
+    return _joined(phrases.select("hash").mapInArrow(run, _PAGES))
+
+
 def mine(words: Words, maps: dict[int, np.ndarray], least: int, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Phrases of 2 to ``longest`` words that occur ``least`` times in a shard, shorter ones first.
 
@@ -106,15 +161,11 @@ def mine(words: Words, maps: dict[int, np.ndarray], least: int, longest: int) ->
 
 
 def _over_shards(docs: DataFrame, judge, schema: str, shard_words: int) -> DataFrame:
-    """``judge(words)`` over each language of each shard of ``docs`` (``lang``, ``text``); it yields record batches."""
+    """``judge(shard)`` over each shard of ``docs`` (``lang``, ``text``): its ``Words`` by language.  It yields record batches."""
 
     def run(batches):
         held: dict[str, Words] = {}
 
-        def judged():
-            for language in list(held):
-                yield from judge(held.pop(language))
-
         for batch in batches:
             for part in slices(batch, "text"):
                 by_language: dict[str, list[str]] = {}
@@ -123,8 +174,9 @@ def _over_shards(docs: DataFrame, judge, schema: str, shard_words: int) -> DataF
                 for language, found in by_language.items():
                     held.setdefault(language, Words(language)).add(found)
                 if sum(w.count for w in held.values()) >= shard_words:
-                    yield from judged()
-        yield from judged()
+                    yield from judge(list(held.values()))
+                    held.clear()
+        yield from judge(list(held.values()))
 
     ship_package(docs.sparkSession)
     return docs.mapInArrow(run, schema)
@@ -142,19 +194,10 @@ def _counts(words: Words, phrases: list[bytes], hashes: np.ndarray, counts: np.n
         })
 
 
-def _count_words(words: Words) -> Iterator[pa.RecordBatch]:
-    counts = sum(np.bincount(p, minlength=len(words.number)) for p in words.parts)
-    yield from _counts(words, list(words.number)[1:], words.hashes()[1:], counts[1:])
-
-
-def _map_of(hashes: DataFrame) -> np.ndarray:
-    """The map of candidates: one bit for each ``hash``.  At most MAP_BITS / 64 rows reach the driver."""
-    place = F.col("hash").bitwiseAND(F.lit(MAP_BITS - 1))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
-    rows = hashes.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    marks = np.zeros(MAP_BITS // 64, np.uint64)
-    marks[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
-    return marks
+def _count_words(shard: list[Words]) -> Iterator[pa.RecordBatch]:
+    for words in shard:
+        counts = sum(np.bincount(p, minlength=len(words.number)) for p in words.parts)
+        yield from _counts(words, list(words.number)[1:], words.hashes()[1:], counts[1:])
 
 
 def frequent_phrases(
@@ -178,21 +221,22 @@ def frequent_phrases(
         if last > longest:
             continue
 
-        def candidates(words: Words, maps=dict(maps), shortest=shortest, last=last):
-            least = max(1, -(-support * words.count // totals[words.language]))
-            for n, _, _, _, hashes in mine(words, maps, least, last):
-                if n >= shortest:
-                    yield pa.RecordBatch.from_pydict({"hash": pa.array(hashes.view(np.int64))})
-
-        maps |= dict.fromkeys(range(shortest, last + 1), _map_of(_over_shards(docs, candidates, "hash long", shard_words)))
-
-        def occurrences(words: Words, maps=dict(maps), shortest=shortest, last=last):
-            names = list(words.number)
-            phrases = names
-            for n, first, word, counts, hashes in mine(words, maps, 1, last):
-                phrases = [phrases[a] + b" " + names[b] for a, b in zip(first.tolist(), word.tolist(), strict=True)]
-                if n >= shortest:
-                    yield from _counts(words, phrases, hashes, counts)
+        def candidates(shard: list[Words], maps=dict(maps), shortest=shortest, last=last):
+            found = [np.zeros(0, np.uint64)]
+            for words in shard:
+                least = max(1, -(-support * words.count // totals[words.language])) if words.count else 1
+                found += [hashes for n, _, _, _, hashes in mine(words, maps, least, last) if n >= shortest]
+            yield pages(np.concatenate(found))
+
+        maps |= dict.fromkeys(range(shortest, last + 1), _joined(_over_shards(docs, candidates, _PAGES, shard_words)))
+
+        def occurrences(shard: list[Words], maps=dict(maps), shortest=shortest, last=last):
+            for words in shard:
+                phrases = names = list(words.number)
+                for n, first, word, counts, hashes in mine(words, maps, 1, last):
+                    phrases = [phrases[a] + b" " + names[b] for a, b in zip(first.tolist(), word.tolist(), strict=True)]
+                    if n >= shortest:
+                        yield from _counts(words, phrases, hashes, counts)
 
         found = summed(_over_shards(docs, occurrences, _COUNTS, shard_words)).filter(F.col("count") >= support)
         frequent.append(found.withColumn("words", F.size(F.split("phrase", " "))).checkpoint())

@@ -3,16 +3,16 @@
 The model file is read with a few lines of protobuf; the sentencepiece library is not needed.
 
 A piece never holds the space mark after another character, so a text can be cut before every run of
-space marks that follows one.  The words that a worker has not met yet are encoded together: their
-characters lie in one flat array of symbols, and each round finds the best-scored neighbouring pair of
-every word (the leftmost of equals), merges these pairs all at once, and closes the gaps.  Words without
-a mergeable pair leave the array.  Each word thus goes through the same merges, in the same order, as on
-its own.
+space marks that follows one.  Likewise no merge can cross two characters that stand side by side in no
+piece, which cuts long words, such as text without spaces, into short parts.  The parts of all words that a
+worker has not met yet are encoded together: their characters lie in one flat array of symbols, and each
+round finds the best-scored neighbouring pair of every part, merges all its occurrences from the left, and
+closes the gaps.  Parts without a mergeable pair leave the array.  One by one, the same merges would happen in
+the same order, unless a merge makes a pair that scores better still; then only the leftmost is merged.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
 import struct
 from collections.abc import Iterator
@@ -27,8 +27,6 @@ from pagemill.llm.byte_bpe import REMEMBERED, vocabulary
 from pagemill.sources.tables import read_table
 
 SPACE = "▁"
-#: Longer words, such as unbroken runs of data, are merged one by one from a queue, which takes n log n steps.
-LONG_WORD = 400
 _NONE = np.iinfo(np.int64).max
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6  # kinds of pieces in the model file
 
@@ -86,7 +84,9 @@ class PieceBpe:
                 if a is not None and b is not None:
                     merges[a << 32 | b] = (ranks[scores[i]], i)
         keys = sorted(merges)
-        self.merges = merges
+        code = self.symbols
+        #: Characters that stand side by side in some piece.
+        self.adjacent = np.array(sorted({code[a] << 32 | code[b] for piece in ids for a, b in zip(piece, piece[1:])} | {_NONE}))
         self.pair_keys = np.array([*keys, _NONE])
         self.pair_ranks = np.array([*(merges[k][0] for k in keys), _NONE >> 32])
         self.pair_ids = np.array([*(merges[k][1] for k in keys), 0])
@@ -102,30 +102,11 @@ class PieceBpe:
                 out += [self.byte_ids[b] for b in chars[s].encode()]
         return np.array(out, "<i4").tobytes()
 
-    def _long(self, symbols: list[int]) -> list[int]:
-        """The same merges for one long word, from a queue of pairs."""
-        after, before = [*range(1, len(symbols)), -1], [*range(-1, len(symbols) - 1)]
-        live: list[int | None] = list(symbols)
-        queue: list[tuple[int, int, int, int]] = []
-
-        def offer(i: int, j: int) -> None:
-            if i >= 0 and j >= 0 and (m := self.merges.get(live[i] << 32 | live[j])):
-                heapq.heappush(queue, (m[0], i, live[i], live[j]))
-
-        for i in range(len(symbols) - 1):
-            offer(i, i + 1)
-        while queue:
-            _, i, a, b = heapq.heappop(queue)
-            j = after[i]
-            if live[i] != a or j < 0 or live[j] != b:
-                continue
-            live[i], live[j] = self.merges[a << 32 | b][1], None
-            after[i] = after[j]
-            if after[i] >= 0:
-                before[after[i]] = i
-            offer(before[i], i)
-            offer(i, after[i])
-        return [s for s in live if s is not None]
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of each pair, or a very large one if it is no piece, and its place among the pairs."""
+        keys = left << 32 | right
+        found = np.searchsorted(self.pair_keys, keys)
+        return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], _NONE >> 32), found
 
     def _merge(self, words: list[str]) -> list[bytes]:
         """Ids of each word, all words in common merge rounds."""
@@ -134,44 +115,51 @@ class PieceBpe:
         symbols = [[s if (s := code(c)) is not None else base + ord(c) for c in w] for w in words]
         chars = {s: c for c, s in self.symbols.items() if s >= len(self.pieces)} if any(s >= len(self.pieces) for w in symbols for s in w) else {}
         chars |= {s: chr(s - base) for w in symbols for s in w if s >= base}
-        out: list[bytes] = [b""] * len(words)
-        short = [i for i, w in enumerate(symbols) if len(w) <= LONG_WORD]
-        for i, w in enumerate(symbols):
-            if len(w) > LONG_WORD:
-                out[i] = self._finish(self._long(w), chars)
-        owner = np.repeat(np.array(short, np.int64), [len(symbols[i]) for i in short])
-        flat = np.array([s for i in short for s in symbols[i]], np.int64)
+        word = np.repeat(np.arange(len(words)), [len(w) for w in symbols])
+        flat = np.array([s for w in symbols for s in w], np.int64)
+        if not len(flat):
+            return [b""] * len(words)
+        keys = flat[:-1] << 32 | flat[1:]
+        cut = (word[1:] != word[:-1]) | (self.adjacent[np.searchsorted(self.adjacent, keys)] != keys)
+        owner = np.append(0, np.cumsum(cut))  # numbers the parts
+        word = word[np.flatnonzero(np.append(True, cut))]
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(flat):
-            # The best pair of each word: smallest rank, then leftmost.
-            keys = np.append(flat[:-1] << 32 | flat[1:], _NONE - 1)
-            found = np.searchsorted(self.pair_keys, keys)
-            hit = self.pair_keys[found] == keys
-            hit[:-1] &= owner[:-1] == owner[1:]
-            order = np.where(hit, self.pair_ranks[found] << 32 | np.arange(len(flat)), _NONE)
-            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-            best = np.minimum.reduceat(order, starts)
-            live = best < _NONE
-            at = best[live] & 0xFFFFFFFF
-            flat[at] = self.pair_ids[found[at]]
-            keep = np.ones(len(flat), bool)
-            keep[at + 1] = False
-            active = np.repeat(live, np.diff(np.append(starts, len(flat))))
+            after = np.append(flat[1:], 0)
+            ranks, found = self._ranks(flat, after)
+            edge = np.append(owner[1:] != owner[:-1], True)
+            ranks[edge] = _NONE >> 32
+            starts = np.flatnonzero(np.append(True, edge[:-1]))
+            sizes = np.diff(np.append(starts, len(flat)))
+            best = np.minimum.reduceat(ranks, starts)
+            live = best < _NONE >> 32
+            # All occurrences of the best pair; where they overlap, every second one from the left.
+            hit = np.flatnonzero(ranks == np.repeat(np.where(live, best, -1), sizes))
+            fresh = np.append(True, hit[1:] != hit[:-1] + 1)[: len(hit)]
+            hit = hit[(np.arange(len(hit)) - np.maximum.accumulate(np.where(fresh, np.arange(len(hit)), 0))) % 2 == 0]
+            merged = self.pair_ids[found[hit]]
+            if len(hit) > np.count_nonzero(live):
+                # What a merge makes with its neighbours must not score better than the occurrences still to come.
+                close = np.append(False, hit[1:] == hit[:-1] + 2)
+                left = np.where(close, np.append(0, merged[:-1]), flat[hit - 1])
+                has_left, has_right = (hit > 0) & (owner[hit - 1] == owner[hit]), ~edge[hit + 1]
+                right = after[hit + 1]
+                better = has_left & (self._ranks(left, merged)[0] < ranks[hit]) | has_right & (self._ranks(merged, right)[0] < ranks[hit])
+                first = np.append(True, owner[hit[1:]] != owner[hit[:-1]])
+                alone = first | ~np.isin(owner[hit], owner[hit[better]])
+                hit, merged = hit[alone], merged[alone]
+            flat[hit] = merged
+            active = np.repeat(live, sizes)
             done.append((owner[~active], flat[~active]))
-            keep &= active
-            owner, flat = owner[keep], flat[keep]
-        if done:
-            owner, flat = (np.concatenate(x) for x in zip(*done, strict=True))
-            order = np.argsort(owner, kind="stable")
-            owner, flat = owner[order], flat[order]
-            edges = np.searchsorted(owner, np.arange(len(words) + 1))
-            plain = np.append(np.add.accumulate(flat >= len(self.pieces)), 0)
-            data = flat.astype("<i4").tobytes()
-            for i in short:
-                a, b = int(edges[i]), int(edges[i + 1])
-                odd = plain[b - 1] - (plain[a - 1] if a else 0) if b > a else 0
-                out[i] = self._finish(flat[a:b].tolist(), chars) if odd else data[4 * a : 4 * b]
-        return out
+            active[hit + 1] = False
+            owner, flat = owner[active], flat[active]
+        owner, flat = (np.concatenate(x) for x in zip(*done, strict=True))
+        order = np.argsort(owner, kind="stable")
+        owner, flat = word[owner[order]], flat[order]
+        edges = np.searchsorted(owner, np.arange(len(words) + 1)).tolist()
+        odd = np.append(0, np.cumsum(flat >= len(self.pieces)))
+        data = flat.astype("<i4").tobytes()
+        return [self._finish(flat[a:b].tolist(), chars) if odd[b] > odd[a] else data[4 * a : 4 * b] for a, b in zip(edges, edges[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit integers; an empty text has none."""

@@ -5,7 +5,8 @@
 2. Expectation-maximisation finds, from how all documents' votes agree, how accurate each labeller is and how
    common junk is.  It works on the counts of vote patterns, of which there are few whatever the corpus.
 3. The posterior of each pattern labels a bounded sample of documents, and these train a linear scorer on hashed
-   token shapes: what a word looks like with its letters replaced, and whether it repeats the word before.
+   token shapes: what a word looks like with its letters replaced, whether it repeats the word before, and whether
+   it lies in a stretch of text that repeats few words.
 4. The scorer judges every document.
 
 No hand-made quality labels are used.
@@ -31,6 +32,9 @@ GOOD, BAD, NOTHING = 1, 0, -1
 BUCKETS, TRAINING_DOCUMENTS = 1 << 10, 8000
 #: Added to a text's length where shares are taken, so that a few tokens are little evidence.
 FEW_TOKENS = 10
+#: Words are compared in stretches of this length, whatever the text's length; a stretch with a smaller share of
+#: different words loops.
+STRETCH, LEAST_VARIETY = 400, 0.2
 #: Documents with a lower score are rejected.
 LEAST_QUALITY = 0.5
 
@@ -53,13 +57,13 @@ class _Shapes(dict):
         s = shape(token)
         has = "x" in s or "X" in s
         upper = "X" in s and "x" not in s and len(token) > 1
-        found = (xxhash.xxh32_intdigest(s) % (BUCKETS - 1), has, upper, bool(re.search(r"[^\w\s.,;:'\"()\-?!]|!!", token)))
+        found = (xxhash.xxh32_intdigest(s) % (BUCKETS - 2), has, upper, bool(re.search(r"[^\w\s.,;:'\"()\-?!]|!!", token)))
         self[token] = found
         return found
 
 
 def describe(text: str) -> tuple[list[int], list[int], list[float]]:
-    """A text's votes, and the buckets and shares of its token shapes; the last bucket counts repeated tokens."""
+    """A text's votes, and the buckets and shares of its token shapes; the last two buckets count looped and repeated tokens."""
     tokens = text.split()
     n = len(tokens)
     if not n:
@@ -68,11 +72,15 @@ def describe(text: str) -> tuple[list[int], list[int], list[float]]:
     buckets, letters, upper, symbols = zip(*found, strict=True)
     same = sum(a == b for a, b in zip(tokens, tokens[1:]))
     counts = np.bincount(buckets, minlength=BUCKETS)
-    counts[BUCKETS - 1] = same
+    looped = 0
+    for k in range(0, n, STRETCH):
+        stretch = tokens[k : k + STRETCH] if k + STRETCH <= n else tokens[-STRETCH:]
+        looped += min(STRETCH, n - k) * (len(set(stretch)) < LEAST_VARIETY * len(stretch))
+    counts[BUCKETS - 2 :] = looped, same
     used = np.flatnonzero(counts)
     facts = {
-        "n": n, "letters": sum(letters) / n, "upper": sum(upper) / n, "symbols": sum(symbols) / n,
-        "same": same / n, "distinct": len(set(tokens)) / n, "length": len(text) / n,
+        "letters": sum(letters) / n, "upper": sum(upper) / n, "symbols": sum(symbols) / n,
+        "same": same / n, "looped": looped / n, "length": len(text) / n,
     }
     return [vote(facts) for vote in LABELLERS.values()], used.tolist(), (counts[used] / (n + FEW_TOKENS)).tolist()
 
@@ -87,7 +95,7 @@ LABELLERS = {
     "capitals": lambda f: _between(f["upper"] > 0.25, f["upper"] < 0.08),
     "repeats": lambda f: _between(f["same"] > 0.15, f["same"] < 0.05),
     "words": lambda f: _between(f["letters"] < 0.7, f["letters"] > 0.93),
-    "variety": lambda f: _between(f["distinct"] < 0.15 and f["n"] < 2000, f["distinct"] > 0.4),
+    "variety": lambda f: _between(f["looped"] > 0.5, f["looped"] < 0.1),
     "spacing": lambda f: _between(not 2 < f["length"] < 14, 4 < f["length"] < 9),
 }
 
@@ -152,7 +160,9 @@ def _scored(docs: DataFrame) -> DataFrame:
         return described.select("doc_id", "text_key", F.lit(0.0).alias("quality"), F.lit(False).alias("keep"), F.lit(0.0).alias("weak_quality"))
     good = fit_labellers(np.array([r.votes for r in found]), np.array([r["count"] for r in found], float))
     posterior = {tuple(r.votes): float(p) for r, p in zip(found, good, strict=True)}
-    sample = described.filter(~blank).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).collect()
+    # A hash limit that about so many documents pass: only they leave their tasks.
+    limit = int(min(1, TRAINING_DOCUMENTS / sum(r["count"] for r in found)) * 2**32)
+    sample = described.filter(~blank & (F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(2**32)) < limit)).collect()
     weights = train_scorer((r.buckets, r.shares, posterior[tuple(r.votes)]) for r in sample)
 
     w = F.array(*map(F.lit, weights.tolist()))

@@ -30,6 +30,19 @@ def test_language_of_odd_documents(odd_docs, no_docs):
     assert language.keep_known_languages(odd_docs).columns == odd_docs.columns
 
 
+def test_texts_in_unknown_languages_go_and_short_ones_stay(spark, small_dir):
+    docs = spark.read.parquet(os.path.join(os.path.dirname(small_dir), "sf0.01", "documents.parquet"))
+    learned = docs.filter("lang in ('en', 'de')")
+    known = [(-1, "The house was on the other side of the river."), (-2, "Das ist ein kleines Haus."), (-3, "Yes."), (-4, "In the morning, they went to the city")]
+    unknown = [(-5, "Сегодня утром мы поехали на рынок и купили свежий хлеб, молоко и яблоки для всей семьи."), (-6, "1234 !!"), (-7, None)]
+    added = spark.createDataFrame(known + unknown, "doc_id long, text string")
+    kept = language.keep_known_languages(learned.unionByName(added, allowMissingColumns=True).unionByName(docs.filter("lang = 'fr'").withColumn("lang", F.lit(None).cast("string"))))
+    ids = {r.doc_id for r in kept.select("doc_id").collect()}
+    assert {i for i in ids if i < 0} == {i for i, _ in known}
+    share = lambda lang: np.mean([r.doc_id in ids for r in docs.filter(F.col("lang") == lang).select("doc_id").collect()])
+    assert share("en") > 0.97 and share("de") > 0.97 and share("fr") < 0.1
+
+
 def test_phrases_are_longest_matches():
     parser = language.CrossParser((("a", "abcab"), ("b", "bca")))
     # "abcabca" is "abcab" + "ca" in the first sample and "a" + "bca" + "bca" in the second.
@@ -43,6 +56,24 @@ def test_quality_against_labels(spark, small_dir):
     assert np.mean([r.keep == (r.good == 1) for r in found]) > 0.97
 
 
+def test_looped_phrases_are_judged_alike_at_any_length():
+    loop = prose(1, 25) + " "
+    for repeats in (4, 40, 400):
+        votes, buckets, shares = quality.describe(loop * repeats)
+        assert votes[list(quality.LABELLERS).index("variety")] == (quality.BAD if repeats > 4 else quality.GOOD)
+        assert (quality.BUCKETS - 2 in buckets) == (repeats > 4)
+
+
+def test_fitted_accuracies_separate_made_up_labellers():
+    rnd = np.random.default_rng(3)
+    good = rnd.random(20_000) < 0.7
+    votes = np.stack([np.where(rnd.random(len(good)) < right, good, ~good) for right in (0.95, 0.9, 0.8, 0.85)], axis=1).astype(int)
+    votes[rnd.random(votes.shape) < 0.2] = quality.NOTHING
+    patterns, which, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    posterior = quality.fit_labellers(patterns, counts.astype(float))[which.ravel()]
+    assert np.mean((posterior > 0.5) == good) > 0.93 and abs(posterior.mean() - good.mean()) < 0.03
+
+
 def test_quality_of_odd_documents(odd_docs, no_docs):
     rows = {r.doc_id: r for r in quality.score_quality(odd_docs).collect()}
     assert not any(rows[i].keep for i in (0, 1, 2)) and all(0 <= r.quality <= 1 for r in rows.values())
