@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pagemill.llm.arrow_text import map_texts, texts
 from pagemill.llm.byte_bpe import byte_bpe, vocabulary
 from pagemill.operators.ranking import number_rows
-from pagemill.session import ensure_checkpoint_dir, ship_package
+from pagemill.session import ensure_checkpoint_dir, scratch_path, ship_package
 from pagemill.sources.tables import read_table
 
 CAPACITY = 2048
@@ -203,13 +203,37 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     return map_texts(docs.select("doc_id", "text"), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` (``doc_id``, ``text``) into sequences of 2048 tokens: one row a piece with its place."""
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` (``doc_id``, ``text``) with their places in sequences of 2048 tokens.
+
+    Instead of its ids, each piece has their checksum, ``ids_crc32``.  Null texts count as empty, rows that share an id
+    or have none are packed each on its own, an empty table gives no rows, and other columns don't come along.
+    """
     pieces = token_pieces(docs, vocabulary("byte_bpe_50k.json")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     ensure_checkpoint_dir(docs.sparkSession)
     return pack(pieces.checkpoint(), ["doc_id", "piece"])  # the sort in pack reads its input twice
 
 
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Training sequences of up to 2048 tokens from ``docs`` (``doc_id``, ``text``): one row a sequence.
+
+    ``ids`` holds the tokens as little-endian unsigned 32-bit integers.  ``doc_ids`` and ``lengths`` tell which
+    documents they come from, in order: each document ends with id 0.  Odd rows are treated as by ``packed_pieces``.
+    """
+    spark = docs.sparkSession
+    path = scratch_path(spark, "token-pieces")
+    token_pieces(docs, vocabulary("byte_bpe_50k.json")).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    pieces = spark.read.parquet(path).select("row", "doc_id", "length", "ids")
+    # The plan is made without the ids, which then join their places.
+    places = pack(pieces.select("row", "length"), ["row"]).select("row", "sequence_id", "offset")
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
+    sequences = pieces.join(places, "row").groupBy("sequence_id").agg(parts)  # at most 2048 pieces a sequence
+    return sequences.select(
+        "sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths"),
+        F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+    )
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All ``documents`` packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
-    return pack_documents(read_table(spark, root, "documents"))
+    return packed_pieces(read_table(spark, root, "documents"))

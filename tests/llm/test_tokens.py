@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -46,7 +47,12 @@ def test_token_store_round_trip(spark, tokenizer, odd_docs, odd_rows, no_docs, s
 
 
 def test_packing_places_every_piece_once(tokenizer, odd_docs, odd_rows, no_docs):
-    rows = packing.pack_documents(odd_docs).collect()
+    rows = packing.packed_pieces(odd_docs).collect()
+    ids = sorted([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for _, t in odd_rows)
+    want = sorted(zlib.crc32(np.array(x[max(0, e - 2048) : e], "<u4").tobytes()) for x in ids for e in range(len(x), 0, -2048))
+    assert sorted(r.ids_crc32 for r in rows) == want
+    ends = {(r.doc_id, r.start + r.length) for r in rows}
+    assert all(r.start == 0 or (r.doc_id, r.start) in ends for r in rows)
     held = defaultdict(list)
     for r in rows:
         held[r.sequence_id].append((r.offset, r.length))
@@ -56,7 +62,7 @@ def test_packing_places_every_piece_once(tokenizer, odd_docs, odd_rows, no_docs)
         assert sum(n for _, n in places) <= packing.CAPACITY
     total = sum(len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for _, t in odd_rows)
     assert sum(r.length for r in rows) == total
-    assert packing.pack_documents(no_docs).count() == 0
+    assert packing.packed_pieces(no_docs).count() == packing.pack_documents(no_docs).count() == 0
 
 
 def test_plans_use_up_the_histogram_with_few_sequences():
