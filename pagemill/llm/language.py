@@ -30,7 +30,7 @@ LEAST_SCORE = 0.3
 CHECKED_DOCUMENTS = 20
 #: A text in a language without a sample takes about twice as many bits.  A document may take so many times the usual ones,
 #: and some more, as a few names are much of a short text.
-MOST_BITS, SPARE_BITS = 1.5, 60
+MOST_BITS, SPARE_BITS = 1.7, 60
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.llm.arrow_text import held, map_texts, text_key, texts
-from pagemill.operators.graph import connected_groups
+from pagemill.llm.groups import connected_groups
 from pagemill.operators.ranking import number_rows
 from pagemill.session import ensure_checkpoint_dir
 from pagemill.sources.tables import read_table
@@ -287,13 +287,14 @@ def _grouped(docs: DataFrame) -> DataFrame:
     centres = members.groupBy("key").agg(F.min_by("id", F.struct(-F.col("met"), "id")).alias("c"))
     pairs = members.join(centres, "key").filter("id != c").select(F.greatest("id", "c").alias("a"), F.least("id", "c").alias("b"))
     near = _links(pairs.distinct(), candidates).checkpoint()
-    groups = connected_groups(near).withColumnRenamed("node", "id")
-    grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")).checkpoint()
+    joined = connected_groups(near)
+    grouped = members.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("group", "id")).checkpoint()
     open_ = grouped.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g != h").select("key")
     places = grouped.join(open_, "key", "left_semi").select("id", "group", "home").distinct()
     places = places.join(_sociable(candidates.join(places, F.col("doc_id") == F.col("id"), "left_semi")), "id", "left_semi").checkpoint()
     left = candidates.join(places, F.col("doc_id") == F.col("id"), "left_semi")
-    groups = connected_groups(near.union(_rare_element_links(left, places)))
+    # The groups found so far take the place of the links that made them.
+    groups = connected_groups(joined.select(F.col("node").alias("a"), F.col("group").alias("b")).union(_rare_element_links(left, places)))
 
     found = first.select("id", "first", "text_key").join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("group", "id"))
     best = F.min(F.struct(F.col("first").isNull().alias("none"), "first", "text_key"))
