@@ -10,6 +10,8 @@ from pagemill.functions import text as tx
 from pagemill.operators import analytics as an
 from pagemill.operators import titles as tt
 from pagemill.operators.extract import Custom, extract
+from pagemill.operators.related import most_shared
+from pagemill.session import ensure_checkpoint_dir
 from pagemill.sources.snapshots import chosen_fetches, latest_snapshots
 from pagemill.sources.tables import fetch_log, read_table
 
@@ -197,6 +199,16 @@ def title_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def related_titles(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
+    """For each title, the titles that share most actors with it, as further reading below its entry."""
+    ensure_checkpoint_dir(spark)
+    names = F.array_distinct(F.filter(F.transform(F.split("actors", ","), tx.strip_text), lambda n: n != ""))
+    titles = title_details(spark, root).select("url", "cn_name", "rating", names.alias("names")).checkpoint()
+    related = titles.select(F.col("url").alias("related_url"), F.col("cn_name").alias("related_name"))
+    return most_shared(titles, limit).join(related, "related_url").select(
+        "url", "rank", "related_url", "related_name", F.col("shared").alias("shared_actors"))
+
+
 def title_crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per title, which stages have data: search page, matched sites, providers, images, lists."""
     from pagemill.operators import media as md
