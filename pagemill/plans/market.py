@@ -42,6 +42,9 @@ def write_sale_quarantine(spark: SparkSession, root: str, out: str) -> dict[str,
 def sale_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every sale record with its faults, read back from a clean and a quarantine table written to the scratch folder."""
     paths = write_sale_quarantine(spark, root, scratch_path(spark, "sale-quarantine"))
+    schema = "url string, crawl_date date, total_price double, built_area double, usable_area double"
+    # Either table may be without files, so their columns are stated.
+    clean = spark.read.schema(schema).parquet(paths["clean"]).withColumn("faults", F.array().cast("array<string>"))
+    faulty = spark.read.schema(f"{schema}, faults array<string>").parquet(paths["quarantine"])
     columns = ["url", "crawl_date", "total_price", "built_area", "usable_area", "faults"]
-    clean = spark.read.parquet(paths["clean"]).withColumn("faults", F.array().cast("array<string>"))
-    return clean.select(*columns).unionByName(spark.read.parquet(paths["quarantine"]).select(*columns))
+    return clean.select(*columns).unionByName(faulty.select(*columns))
