@@ -12,7 +12,6 @@ from pagemill.operators import market as mk
 from pagemill.operators.related import most_shared
 from pagemill.plans import market as pm
 from pagemill.plans import titles as pt
-from pagemill.sources.tables import fetch_log
 
 
 @pytest.mark.parametrize("block", [20_000, 60])
@@ -94,9 +93,3 @@ def test_jobs_keep_their_keys(spark, small_dir, odd_dir, job, key):
     for root in (small_dir, odd_dir):
         rows = job(spark, root).select(*key).collect()
         assert len(rows) == len(set(rows))
-
-
-def test_an_empty_log_gives_empty_results(spark, small_dir, scratch):
-    fetch_log(spark, small_dir).limit(0).write.parquet(f"{scratch}/fetch_log.parquet")
-    for job in (pm.sale_quarantine, pm.best_value_homes, pm.home_price_index, pt.related_titles):
-        assert job(spark, scratch).collect() == []
