@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from pagemill.operators import crawl as cr
-from pagemill.sources.snapshots import chosen_fetches, latest_snapshots, page_snapshots
+from pagemill.sources.snapshots import chosen_fetches, latest_snapshots, page_snapshots, read_snapshots
 
 SCHEMA = ("fetch_id long, url string, page_kind string, crawl_date date, attempt int, "
           "fetched_at timestamp, logged_at timestamp, ok boolean, http_status int, html string")
@@ -117,3 +119,23 @@ def test_fetch_backlog_trims_and_keeps_case(spark):
     assert ("https://a.example.com/x/" in got) == ("https://a.example.com/x/" not in fetched_ok)
     assert got["https://A.EXAMPLE.com/x/"] == (1, 0)
     assert got["https://a.example.com/never/"] == (2, 0)
+
+
+def test_pages_are_read_before_snapshots_are_chosen(spark):
+    """Choosing sorts its rows, so page texts must not be among them; the choice is that of the whole fetches."""
+    columns = "fetch_id bigint, url string, crawl_date date, attempt int, ok boolean, html string"
+    days = [dt.date(2026, 1, d) for d in (1, 2)]
+    rows = [(1, "a", days[0], 2, True, "late"), (2, "a", days[0], 1, True, "first"), (2, "a", days[0], 1, True, "first"),
+            (3, "a", days[1], 1, True, "new"), (4, "b", days[0], 1, True, None), (5, "b", days[0], 11, True, "over"), (6, "c", days[0], 3, True, "c")]
+    log = spark.createDataFrame(rows, columns)
+    read = lambda pages: pages.withColumn("size", F.length("html")).drop("html")
+    every, latest = read_snapshots(log, read), read_snapshots(log, read, latest=True)
+    assert sorted(map(tuple, every.collect())) == [("a", days[0], 5), ("a", days[1], 3), ("c", days[0], 1)]
+    assert sorted(map(tuple, latest.collect())) == [("a", days[1], 3), ("c", days[0], 1)]
+
+
+def test_sale_details_do_not_sort_page_texts(spark, small_dir):
+    from pagemill.plans.housing import sale_details
+
+    plan = sale_details(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "html" in line]
