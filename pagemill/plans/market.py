@@ -16,7 +16,7 @@ def best_value_homes(spark: SparkSession, root: str) -> DataFrame:
     """Homes of each round and city that no other beats on price, size, station distance and age together."""
     ensure_checkpoint_dir(spark)
     columns = ["crawl_date", "city", "url", "total_price", "usable_area", "station", "station_distance_m", "build_year"]
-    homes = ph.sale_records_all_rounds(spark, root).withColumn("city", tx.host_label("url")).select(*columns)
+    homes = ph.sale_records_all_rounds(spark, root, [c for c in columns if c != "city"]).withColumn("city", tx.host_label("url")).select(*columns)
     # The result is joined back to the homes; the pages are parsed once.
     return mk.best_value_homes(homes.filter("total_price > 0 and usable_area > 0 and build_year > 0").checkpoint())
 
