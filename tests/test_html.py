@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import time
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pagemill.functions import html
 from pagemill.functions.html import parse, select_all
-from pagemill.operators.extract import Attrs, Count, Custom, Texts, extract
+from pagemill.operators.extract import Attrs, Count, Custom, Texts, extract, in_parts
 
 BROKEN = (
     '<html><head><script>var s = "</p><li>";</script><style>p{}</style></head><body>'
@@ -107,3 +109,19 @@ def test_tags_around_one_without_an_end_are_read():
     assert [e.text for e in parse(markup).select("i")] == ["1", "2", "3"]
     assert [text for _, text in select_all(markup, ["i"])[0]] == ["1", "2", "3"]
     assert parse("<i>1</i> a < b <i").text == "1 a < b <i"
+
+
+def test_equal_tags_are_worked_out_once():
+    selection = html._Selection(["li b"])
+    page = "<ul><li class=a><b>1</b><li class=a><b>2</b></ul>"
+    assert [text for _, text in selection.read(html._pieces(page))[0]] == ["1", "2"]
+    selection.tag = None  # calling it fails
+    assert [text for _, text in selection.read(html._pieces(page * 2))[0]] == ["1", "2"] * 2
+
+
+def test_pages_are_held_in_small_parts():
+    """A large batch, as tasks with many pages get it, must not be held as texts and trees all at once."""
+    batch = pa.RecordBatch.from_pydict({"n": list(range(1201))})
+    parts = list(in_parts([batch]))
+    assert [p.num_rows for p in parts] == [500, 500, 201]
+    assert [n for p in parts for n in p["n"].to_pylist()] == list(range(1201))
