@@ -119,6 +119,20 @@ def test_equal_tags_are_worked_out_once():
     assert [text for _, text in selection.read(html._pieces(page * 2))[0]] == ["1", "2"] * 2
 
 
+def test_tags_in_known_places_take_one_lookup():
+    selection = html._Selection(["li b"])
+    page = "<ul><li class=a><b>1</b><li class=a><b>2</b></ul>"
+    assert [text for _, text in selection.read_known(html._pieces(page))[0]] == ["1", "2"]
+    selection.move = None  # calling it fails
+    assert [text for _, text in selection.read_known(html._pieces(page * 2))[0]] == ["1", "2"] * 2
+
+
+def test_deeply_nested_pages_keep_no_places():
+    markup = "<b>" * 300 + "x" + "</b>" * 300 + "<i>y</i>"
+    assert html._Selection(["i"]).read_known(html._pieces(markup)) is None
+    assert [[text for _, text in found] for found in select_all(markup, ["i", "b"])] == [["y"], ["x"] * 300]
+
+
 def test_pages_are_held_in_small_parts():
     """A large batch, as tasks with many pages get it, must not be held as texts and trees all at once."""
     batch = pa.RecordBatch.from_pydict({"n": list(range(1201))})
