@@ -129,3 +129,14 @@ def test_sale_defaults_can_be_missing(spark):
     assert (cleared.total_price, cleared.build_year, cleared.followers, cleared.viewings, cleared.days_listed,
             cleared.station_distance_m) == (None, None, None, None, None, None)
     assert hs.sale_records(fields, missing_distance=-1.0).first().station_distance_m == -1.0
+
+
+def test_texts_that_are_no_numbers_are_not_cast(spark):
+    """A failed cast takes far longer than a good one, and most cells of a page are no numbers."""
+    cells = F.col("cells")
+    df = spark.createDataFrame([(["客厅", None, "１２.5㎡", "1.2.3", "."],), ([],), (None,)], "cells array<string>")
+    assert [r.a for r in df.select(hs.sum_extracted(cells).alias("a")).collect()] == [12.5, 0.0, None]
+    assert "filter" in str(hs.sum_extracted(cells))
+    for text, want in {"暂无数据": None, "": None, "88.5㎡": 88.5, "-3㎡": -3.0, "1e2㎡": 100.0, "x": None}.items():
+        assert one(spark, text, lambda c: tx.parse_with_unit(c, "㎡")) == want, text
+    assert "CASE WHEN" in str(tx.parse_with_unit("v", "㎡"))
