@@ -134,6 +134,19 @@ def test_pages_are_read_before_snapshots_are_chosen(spark):
     assert sorted(map(tuple, latest.collect())) == [("a", days[1], 3), ("c", days[0], 1)]
 
 
+def test_pages_are_read_by_many_small_tasks(spark):
+    """Every task sorts what it read from its pages, so a task must not get too many of them."""
+    log = spark.createDataFrame([(1, "a", dt.date(2026, 1, 1), 1, True, "x")], "fetch_id bigint, url string, crawl_date date, attempt int, ok boolean, html string")
+    tasks = []
+
+    def read(pages):
+        tasks.append(pages.rdd.getNumPartitions())
+        return pages.withColumnRenamed("html", "text")
+
+    assert [r.text for r in read_snapshots(log, read).collect()] == ["x"]
+    assert tasks[0] >= 8 * spark.sparkContext.defaultParallelism
+
+
 def test_sale_details_do_not_sort_page_texts(spark, small_dir):
     from pagemill.plans.housing import sale_details
 
