@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagemill.operators import housing as hs
-from pagemill.sources.snapshots import has_page, usable
+from pagemill.sources.snapshots import TASKS_PER_CORE, has_page, usable
 from pagemill.sources.tables import is_folder, table_path
 
 BATCH = "batch_id"
@@ -136,9 +136,11 @@ def incremental_enrich(pages_stream: DataFrame, target: str, checkpoint: str,
     """Extract details only from pages that are new, saving each micro-batch as it goes.
 
     ``pages_stream`` is a streaming DataFrame of usable pages (``key``,
-    ``order`` columns and ``html``).  In every micro-batch the first page per
-    key by ``order`` is kept and ``enrich(pages)`` turns it into detail rows,
-    which are written to ``target`` under the batch's own partition.  The
+    ``order`` columns and ``html``).  In every micro-batch ``enrich(pages)``
+    turns each page into a detail row that keeps the ``key`` and ``order``
+    columns.  The first row per key by ``order`` is written to ``target`` under
+    the batch's own partition.  Pages are read before that choice, which sorts
+    its rows: details are small and pages are large.  The
     checkpoint records which input files were read, so a restart neither
     repeats nor loses input, and a replayed batch replaces its own output.
     Returns the StreamingQuery.
@@ -146,10 +148,11 @@ def incremental_enrich(pages_stream: DataFrame, target: str, checkpoint: str,
     key, order = list(key), list(order)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        best = batch.groupBy(*key).agg(
-            F.min_by(F.struct(*order, "html"), F.struct(*order)).alias("_b")
-        ).select(*key, *[F.col(f"_b.{c}").alias(c) for c in order], F.col("_b.html").alias("html"))
-        _batch_writer(target)(enrich(best), batch_id)
+        parts = TASKS_PER_CORE * batch.sparkSession.sparkContext.defaultParallelism
+        rows = enrich(batch.repartition(parts, *order))
+        found = [c for c in rows.columns if c not in key]
+        best = rows.groupBy(*key).agg(F.min_by(F.struct(*found), F.struct(*order)).alias("_b"))
+        _batch_writer(target)(best.select(*(c if c in key else F.col(f"_b.{c}").alias(c) for c in rows.columns)), batch_id)
 
     return _run(pages_stream, write, checkpoint, "append", available_now)
 

@@ -6,6 +6,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from pagemill.plans import crawl, housing
 from pagemill.streaming import jobs
@@ -64,3 +65,20 @@ def test_two_part_stream_equals_batch(spark, small_dir, scratch, kind):
         got = got.select(*jobs.ENRICH_COLUMNS)
     assert first > 0
     assert rows(got) == rows(want)
+
+
+def test_new_pages_are_read_before_the_choice(spark, tmp_path):
+    """Choosing sorts its rows, so page texts must not be among them."""
+    rows = [("a", 2, 1, "late"), ("a", 1, 2, "first"), ("a", 1, 2, "first"), ("b", 1, 3, None)]
+    spark.createDataFrame(rows, "url string, attempt int, fetch_id bigint, html string").write.parquet(f"{tmp_path}/pages")
+    plans = []
+
+    def enrich(pages):
+        plans.append(pages._jdf.queryExecution().optimizedPlan().toString())
+        return pages.select("fetch_id", "url", "attempt", F.length("html").alias("size"))
+
+    stream = jobs.stream_table(spark, str(tmp_path), "pages")
+    jobs.incremental_enrich(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", enrich, key=("url",)).awaitTermination()
+    found = spark.read.parquet(f"{tmp_path}/out").select("url", "fetch_id", "attempt", "size").collect()
+    assert sorted(map(tuple, found)) == [("a", 2, 1, 5), ("b", 3, 1, None)]
+    assert plans and "Aggregate" not in plans[0]
