@@ -8,8 +8,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pagemill.functions import html
+from pagemill.functions import html, html_columns
 from pagemill.functions.html import parse, select_all
+from pagemill.functions.html_columns import select_texts
 from pagemill.operators.extract import Attrs, Count, Custom, Texts, extract, in_parts
 
 BROKEN = (
@@ -89,6 +90,27 @@ def test_one_pass_selection_equals_tree(markup):
     assert select_all(markup, ONE_PASS_SELECTORS) == want
 
 
+MARKUP = st.lists(st.sampled_from([
+    "<p>", "</p>", "<li>", "</li>", "<ul>", "</ul>", "<div class='a'>", "</div>", "<script>", "</script>", "</script >",
+    "<a href=x>", "</a>", "<br/>", "<td>", "<!-- x -->", "<!-->", "<!doctype x>", "&amp;", "&am", "p;", "<span class=a>",
+    "</span>", "<title>", "</title>", "</title x>", "<img src=y class=a>", "<table>", "<b id=q>", "é", "x", " ", ">", "<", "'"]), max_size=40).map("".join)
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.none() | MARKUP, max_size=6))
+def test_pages_read_together_equal_pages_read_alone(pages):
+    read = [None if page is None else [[text for _, text in found] for found in select_all(page, ONE_PASS_SELECTORS)] for page in pages]
+    column = pa.array(["<p>before", *pages, "after"], pa.string()).slice(1, len(pages))
+    found = select_texts(column, ONE_PASS_SELECTORS)
+    assert [texts.to_pylist() for texts in found] == [[page and page[k] for page in read] for k in range(len(ONE_PASS_SELECTORS))]
+
+
+def test_plain_pages_are_not_read_one_by_one(monkeypatch):
+    monkeypatch.setattr(html_columns, "select_all", None)  # calling it fails
+    pages = [f"<script>'<p>'</script><ul><li class=a><b>{n}</b> &lt;<li><b>x</b></ul><!-- {n} --><i>y" for n in range(9)]
+    assert select_texts(pa.array(pages), ["li", "i"])[0].to_pylist() == [[f"{n} <", "x"] for n in range(9)]
+
+
 def test_one_pass_on_broken_page():
     doc = parse(BROKEN)
     sels = ["p", "div.a.b span.x", ".base span", "a", "ul[data-role=f] > li", "[data-role]"]
