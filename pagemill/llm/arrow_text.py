@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pagemill.session import ship_package
 
 #: Bytes of text handled at a time inside a task; bounds a worker's memory whatever the batch size.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 _held: dict = {}

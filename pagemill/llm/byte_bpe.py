@@ -16,7 +16,7 @@ import numpy as np
 from pagemill.llm.arrow_text import held
 
 #: Pieces a worker remembers before it starts afresh (about 150 bytes each).
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 # Characters that some engines count as white space.  A text with one of them
 # before a space, or two spaces in a row, is encoded whole.

@@ -45,6 +45,9 @@ COORDINATES = BANDS * BAND_ROWS
 #: A block has at most this many documents, and about this many elements unless one document has more.
 BLOCK_DOCUMENTS, BLOCK_ELEMENTS = 512, 1 << 18
 
+#: Words that a worker remembers.  Frequent ones are soon met again, and most others never are.
+KNOWN_WORDS = 50_000
+
 _WORD = re.compile(r"\w+")
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -53,7 +56,7 @@ class _Words(dict):
     """word -> 64-bit hash, remembered by a worker."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) >= KNOWN_WORDS:
             self.clear()
         self[word] = found = xxhash.xxh3_64_intdigest(word)
         return found

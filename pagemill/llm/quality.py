@@ -38,6 +38,9 @@ STRETCH, LEAST_VARIETY = 400, 0.2
 #: Documents with a lower score are rejected.
 LEAST_QUALITY = 0.5
 
+#: Tokens that a worker remembers (about 250 bytes each).
+KNOWN_TOKENS = 100_000
+
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"\d+")
 
@@ -52,7 +55,7 @@ class _Shapes(dict):
     """token -> (bucket, has letters, is upper case, symbols beside . , ; : ' " ( ) -), remembered by a worker."""
 
     def __missing__(self, token: str) -> tuple[int, bool, bool, bool]:
-        if len(self) > 500_000:
+        if len(self) >= KNOWN_TOKENS:
             self.clear()
         s = shape(token)
         has = "x" in s or "X" in s

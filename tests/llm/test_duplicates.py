@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pagemill.llm import multiset_fingerprint as mf
 from pagemill.llm import near_duplicates as nd
 from pagemill.llm import repeated_passages as rp
+from pagemill.llm.arrow_text import held
 
 from .conftest import WORDS, prose
 
@@ -161,3 +162,10 @@ def test_next_row_wraps_around(spark, no_docs):
     found = {r.doc_id: r.next_text for r in mf.with_next(docs, ["text"]).collect()}
     assert found == {i: str(i + 3 if i < 996 else 0) for i in range(0, 999, 3)}
     assert mf.with_next(no_docs.select("doc_id", "text"), ["text"]).count() == 0
+
+
+def test_workers_remember_few_words():
+    """Most words of a large corpus are met once; remembering them all would fill a worker's memory."""
+    for k in range(4):
+        nd.elements([" ".join(f"w{k}x{i}" for i in range(50_000))])
+    assert len(held(nd._Words)) <= 100_000
