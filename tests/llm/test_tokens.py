@@ -32,6 +32,13 @@ def test_byte_bpe_equals_whole_texts(tokenizer):
     assert list(map(ids_of, ByteBpe(vocabulary("byte_bpe_50k.json")).encode(texts))) == want
 
 
+def test_words_are_remembered_without_the_marks_and_lines_around_them(tokenizer):
+    encoder = ByteBpe(vocabulary("byte_bpe_50k.json"))
+    text = "a house. A house, a house!\nhouse été? été"
+    assert ids_of(encoder.encode([text])[0]) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert set(encoder.known) == {"a", " a", " A", " house", "house", " été", ".", ",", "!\n", "?"}
+
+
 def test_token_store_round_trip(spark, tokenizer, odd_docs, odd_rows, no_docs, scratch):
     path = os.path.join(scratch, "store")
     token_store.write_token_store(odd_docs, path, vocabulary("byte_bpe_50k.json"))
