@@ -222,7 +222,8 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "token-pieces")
-    token_pieces(docs, vocabulary("byte_bpe_50k.json")).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = token_pieces(docs, vocabulary("byte_bpe_50k.json")).withColumn("row", F.monotonically_increasing_id())
+    numbered.write.parquet(path, compression="zstd")  # half of each id's bytes are zero
     pieces = spark.read.parquet(path).select("row", "doc_id", "length", "ids")
     # The plan is made without the ids, which then join their places.
     places = pack(pieces.select("row", "length"), ["row"]).select("row", "sequence_id", "offset")

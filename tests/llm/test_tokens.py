@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 import zlib
@@ -53,6 +54,15 @@ def test_token_store_round_trip(spark, tokenizer, odd_docs, odd_rows, no_docs, s
     assert token_store.read_token_store(spark, empty).count() == 0
 
 
+def test_pieces_on_their_way_to_sequences_are_stored_small(spark, odd_docs, odd_rows):
+    pattern = f"{spark.conf.get('spark.checkpoint.dir')}/token-pieces-*/*.parquet"
+    before = set(glob.glob(pattern))
+    rows = packing.pack_documents(odd_docs).collect()
+    assert sum(len(r.doc_ids) for r in rows) >= len(odd_rows)
+    files = set(glob.glob(pattern)) - before
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_packing_places_every_piece_once(tokenizer, odd_docs, odd_rows, no_docs):
     rows = packing.packed_pieces(odd_docs).collect()
     ids = sorted([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for _, t in odd_rows)
